@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators import metrics, reports
-from larder.sources.tables import Tables
+from larder import schemas
+from larder.operators import activity, changes, contacts, explore, metrics, quality, reports
+from larder.sinks.store import TableStore
+from larder.sources.tables import Tables, with_row_order
 
 # Default city of the contact report when a job runs without a user choice.
 DEFAULT_CONTACT_CITY = "ostravstad"
@@ -92,3 +94,206 @@ def top_city_by_claimed_quantity(spark: SparkSession, folder: str) -> DataFrame:
 def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return metrics.headline_metrics(t.providers, t.receivers, t.food_listings)
+
+
+# Sidebar, filters and the combined view -----------------------------------
+
+
+def sidebar_facets(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return explore.sidebar_facets(t.providers, t.food_listings)
+
+
+def filter_providers(
+    spark: SparkSession, folder: str, city: str | None = "Ostravstad", name: str | None = None
+) -> DataFrame:
+    return explore.filter_providers(Tables(spark, folder).providers, city, name)
+
+
+def filter_listings(
+    spark: SparkSession,
+    folder: str,
+    food_type: str | None = "Vegan",
+    meal_type: str | None = "Lunch",
+) -> DataFrame:
+    return explore.filter_listings(Tables(spark, folder).food_listings, food_type, meal_type)
+
+
+def filtered_donations(spark: SparkSession, folder: str, **filters: str | None) -> DataFrame:
+    t = Tables(spark, folder)
+    return explore.filtered_donations(t.food_listings, t.providers, **filters)
+
+
+# Contact picker -------------------------------------------------------------
+
+
+def provider_directory(spark: SparkSession, folder: str) -> DataFrame:
+    return contacts.name_directory(with_row_order(Tables(spark, folder).providers))
+
+
+def receiver_directory(spark: SparkSession, folder: str) -> DataFrame:
+    return contacts.name_directory(with_row_order(Tables(spark, folder).receivers))
+
+
+def provider_first_contact(spark: SparkSession, folder: str) -> DataFrame:
+    return contacts.first_contacts(with_row_order(Tables(spark, folder).providers))
+
+
+def receiver_first_contact(spark: SparkSession, folder: str) -> DataFrame:
+    return contacts.first_contacts(with_row_order(Tables(spark, folder).receivers))
+
+
+def contact_call_links(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return contacts.contact_call_links(
+        with_row_order(t.providers), with_row_order(t.receivers)
+    )
+
+
+# Provider changes: each writes a new providers version ---------------------
+
+
+def _save_providers(spark: SparkSession, df: DataFrame) -> DataFrame:
+    return TableStore(spark).save(df, "providers")
+
+
+def insert_providers(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _save_providers(spark, changes.insert_providers(t.providers, t.provider_edits))
+
+
+def delete_providers(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _save_providers(spark, changes.delete_providers(t.providers, t.provider_edits))
+
+
+def update_provider_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _save_providers(spark, changes.update_provider_contacts(t.providers, t.provider_edits))
+
+
+def apply_provider_edits(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _save_providers(spark, changes.apply_provider_edits(t.providers, t.provider_edits))
+
+
+def provider_edit_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return changes.provider_edit_audit(t.providers, t.provider_edits)
+
+
+def provider_contact_as_of_claim(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return changes.provider_contact_as_of_claim(
+        t.claims, t.food_listings, with_row_order(t.providers), t.provider_edits
+    )
+
+
+# Claim activity -------------------------------------------------------------
+
+
+def claims_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    enriched = activity.claims_enriched(t.claims, t.food_listings, t.providers, t.receivers)
+    return TableStore(spark).save(enriched, "claims_enriched")
+
+
+def provider_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return activity.provider_scorecard(t.food_listings, t.claims, t.providers)
+
+
+def receiver_activity(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return activity.receiver_activity(t.claims, t.food_listings)
+
+
+def city_supply_demand(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return activity.city_supply_demand(t.providers, t.receivers, t.food_listings, t.claims)
+
+
+def food_name_demand(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return activity.food_name_demand(t.food_listings, t.claims)
+
+
+def unclaimed_listings(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return activity.unclaimed_listings(t.food_listings, t.claims)
+
+
+def quantity_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.quantity_cube(Tables(spark, folder).food_listings)
+
+
+def top_receivers_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return activity.top_receivers_per_city(t.claims, t.receivers)
+
+
+def top_foods_per_location(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.top_foods_per_location(Tables(spark, folder).food_listings)
+
+
+def claim_status_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return activity.claim_status_by_city(t.claims, t.receivers)
+
+
+def daily_claims_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.daily_claims_by_status(Tables(spark, folder).claims)
+
+
+def cumulative_completed_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return activity.cumulative_completed_quantity(t.claims, t.food_listings)
+
+
+# Data quality ---------------------------------------------------------------
+
+
+def _domain(t: Tables) -> dict[str, DataFrame]:
+    return {name: t.get(name) for name in schemas.DOMAIN_TABLES}
+
+
+def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.orphan_key_report(
+        t.providers, t.receivers, t.food_listings, t.claims, t.provider_edits
+    )
+
+
+def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_key_report(_domain(Tables(spark, folder)))
+
+
+def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.exact_duplicate_rows({name: t.get(name) for name in schemas.TABLES})
+
+
+def claim_status_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.claim_status_variants(Tables(spark, folder).claims)
+
+
+def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.city_name_variants(t.providers, t.receivers, t.food_listings)
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_profile(_domain(Tables(spark, folder)))
+
+
+def listing_quantity_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.listing_quantity_checks(Tables(spark, folder).food_listings)
+
+
+def claim_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.claim_id_conflicts(Tables(spark, folder).claims)
+
+
+def multi_claimed_listings(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.multi_claimed_listings(t.food_listings, t.claims)
