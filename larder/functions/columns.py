@@ -106,10 +106,6 @@ def count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def sum_if(cond: Column, value: str | Column) -> Column:
-    return F.sum(F.when(cond, col(value)))
-
-
 def null_tokens_to_null(c: str | Column) -> Column:
     """NULL for a missing-value token, else the text unchanged."""
     c = col(c)
@@ -123,12 +119,13 @@ def is_integer_text(c: str | Column) -> Column:
 def integer_from_text(c: str | Column) -> Column:
     """Parse integer text such as ``-12`` or ``12.0`` to bigint.
 
-    Goes through decimal so that ``12.0`` gives 12 (a direct cast to bigint
-    would fail on the decimal point). Values that are not integer text, or do
-    not fit a bigint, give NULL; callers reject those records beforehand.
+    The decimal point and trailing zeros are removed before the cast, so
+    ``12.0`` gives 12 where a direct cast to bigint would fail. Values that
+    are not integer text, or do not fit a bigint, give NULL; callers reject
+    those records beforehand.
     """
     c = col(c)
-    return F.when(is_integer_text(c), F.try_cast(F.regexp_replace(c, r"\.0*$", ""), "bigint"))
+    return F.when(is_integer_text(c), F.regexp_replace(c, r"\.0*$", "").try_cast("bigint"))
 
 
 def trim_unicode(c: str | Column) -> Column:

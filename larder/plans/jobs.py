@@ -8,11 +8,14 @@ the session's workspace (see :mod:`larder.sinks.store`).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder import schemas
 from larder.operators import activity, changes, contacts, explore, metrics, quality, reports
 from larder.sinks.store import TableStore
+from larder.sources import uploads
 from larder.sources.tables import Tables, with_row_order
 
 # Default city of the contact report when a job runs without a user choice.
@@ -297,3 +300,63 @@ def claim_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def multi_claimed_listings(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return quality.multi_claimed_listings(t.food_listings, t.claims)
+
+
+# Loading uploaded CSV files --------------------------------------------------
+
+
+def _ingest_kind(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    t = Tables(spark, folder)
+    kind_uploads = uploads.distinct_uploads(
+        t.csv_uploads.filter(F.col("kind") == kind)
+    )
+    recs = uploads.records(kind_uploads).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        written = TableStore(spark).save_all(
+            {
+                kind: uploads.typed_records(recs, kind),
+                f"{kind}_quarantine": uploads.bad_fields(recs),
+            }
+        )
+    finally:
+        recs.unpersist()
+    return written[kind]
+
+
+def ingest_providers_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest_kind(spark, folder, "providers")
+
+
+def ingest_receivers_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest_kind(spark, folder, "receivers")
+
+
+def ingest_listings_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest_kind(spark, folder, "food_listings")
+
+
+def ingest_claims_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest_kind(spark, folder, "claims")
+
+
+def csv_reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    bad = uploads.quarantine(Tables(spark, folder).csv_uploads)
+    return TableStore(spark).save(bad, "csv_quarantine")
+
+
+def refresh_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the four tables and the quarantine from all uploads, publish
+    them together, then compute the headline metrics on the new tables."""
+    t = Tables(spark, folder)
+    recs = uploads.records(uploads.distinct_uploads(t.csv_uploads)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        tables = {kind: uploads.typed_records(recs, kind) for kind in uploads.KINDS}
+        tables["csv_quarantine"] = uploads.bad_fields(recs)
+        written = TableStore(spark).save_all(tables)
+    finally:
+        recs.unpersist()
+    return metrics.headline_metrics(
+        written["providers"], written["receivers"], written["food_listings"]
+    )
