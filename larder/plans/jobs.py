@@ -8,12 +8,15 @@ the session's workspace (see :mod:`larder.sinks.store`).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import schemas
 from larder.operators import activity, changes, contacts, explore, metrics, quality, reports
+from larder.plans import catalog
 from larder.sinks.store import TableStore
 from larder.sources import uploads
 from larder.sources.tables import Tables, with_row_order
@@ -360,3 +363,31 @@ def refresh_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.headline_metrics(
         written["providers"], written["receivers"], written["food_listings"]
     )
+
+
+# Reports by name, chart data and published snapshots ---------------------------
+
+
+def run_named_report(
+    spark: SparkSession,
+    folder: str,
+    name: str = "top_city_by_claimed_quantity",
+    city: str | None = DEFAULT_CONTACT_CITY,
+) -> DataFrame:
+    return catalog.run_report(Tables(spark, folder), name, city)
+
+
+def report_chart_series(
+    spark: SparkSession, folder: str, city: str | None = DEFAULT_CONTACT_CITY
+) -> DataFrame:
+    return catalog.report_chart_series(Tables(spark, folder), city)
+
+
+def publish_report_snapshots(
+    spark: SparkSession,
+    folder: str,
+    run_date: dt.date | None = None,
+    city: str | None = DEFAULT_CONTACT_CITY,
+) -> DataFrame:
+    day = run_date or dt.datetime.now(dt.timezone.utc).date()
+    return catalog.publish_report_snapshots(Tables(spark, folder), day, city, TableStore(spark))
