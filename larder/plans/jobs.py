@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import schemas
-from larder.operators import activity, changes, contacts, explore, metrics, quality, reports
+from larder.operators import (
+    activity,
+    changes,
+    contacts,
+    explore,
+    graph,
+    metrics,
+    quality,
+    reports,
+)
 from larder.plans import catalog
 from larder.sinks.store import TableStore
 from larder.sources import uploads
@@ -391,3 +400,15 @@ def publish_report_snapshots(
 ) -> DataFrame:
     day = run_date or dt.datetime.now(dt.timezone.utc).date()
     return catalog.publish_report_snapshots(Tables(spark, folder), day, city, TableStore(spark))
+
+
+# Network and duplicate groups -------------------------------------------------
+
+
+def provider_receiver_components(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return graph.provider_receiver_components(t.food_listings, t.claims)
+
+
+def provider_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.provider_duplicate_clusters(Tables(spark, folder).providers)
