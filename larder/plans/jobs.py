@@ -19,9 +19,11 @@ from larder.operators import (
     activity,
     changes,
     contacts,
+    estimates,
     explore,
     graph,
     metrics,
+    models,
     quality,
     reports,
 )
@@ -412,3 +414,40 @@ def provider_receiver_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def provider_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return graph.provider_duplicate_clusters(Tables(spark, folder).providers)
+
+
+# Estimates, samples and learned answers ---------------------------------------
+
+
+def approx_distinct_receivers_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return estimates.approx_distinct_receivers_by_location(t.claims, t.food_listings)
+
+
+def approx_quantity_percentiles_by_food_type(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_quantity_percentiles_by_food_type(Tables(spark, folder).food_listings)
+
+
+def approx_top_food_names(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return estimates.top_food_names(t.claims, t.food_listings)
+
+
+def sample_claims_by_status(
+    spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 17
+) -> DataFrame:
+    return estimates.sample_by_status(Tables(spark, folder).claims, fraction, seed)
+
+
+def food_type_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    return models.food_type_imputation(Tables(spark, folder).food_listings)
+
+
+def claim_completion_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return models.claim_completion_model(t.claims, t.food_listings)
+
+
+def daily_claims_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return models.daily_claims_forecast(t.claims, t.receivers)
