@@ -6,6 +6,8 @@ and Beyond" (SoCC 2014), with DataFrame joins and aggregations. Each round
 shrinks every component towards a star around its smallest node; it
 converges in O(log^2 n) rounds. The edge set is checkpointed every round, so
 the lineage stays short and a lost executor recomputes one round at most.
+The loop stops as soon as the edges form disjoint stars, which needs two
+small checks instead of a further round.
 
 Node values can be of any orderable type (numbers, or structs such as
 ``(kind, id)``). Groups that should all be linked to each other are linked
@@ -53,21 +55,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _oriented(neighbours.unionByName(itself))
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node has at most one outgoing edge and no edge ends
+    at a node that itself has one: the edges are then disjoint stars, one
+    per component, around the component's smallest node."""
+    multi = edges.groupBy("u").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    chained = edges.select("v").join(edges.select(F.col("u").alias("v")), "v", "left_semi")
+    return multi.isEmpty() and chained.isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of an edge list ``u, v``;
     ``component`` is the smallest node of the node's component."""
     current = _oriented(edges).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        following = _small_star(_large_star(current)).checkpoint()
-        same = following.count() == current.count() and (
-            following.join(current, ["u", "v"], "left_anti").isEmpty()
-        )
-        current = following
-        if same:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    # Converged: every edge links a node to the root of its star.
+    rounds = 0
+    while not _is_star_forest(current):
+        rounds += 1
+        if rounds > MAX_ROUNDS:
+            raise RuntimeError("connected components did not converge")
+        current = _small_star(_large_star(current)).checkpoint()
+    # Every edge now links a node to the root of its star.
     leaves = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = current.select(F.col("v").alias("node"), F.col("v").alias("component"))
     return leaves.unionByName(roots).distinct()
@@ -92,21 +99,44 @@ def provider_receiver_edges(listings: DataFrame, claims: DataFrame) -> DataFrame
 
 def provider_receiver_components(listings: DataFrame, claims: DataFrame) -> DataFrame:
     """``node_kind, node_id, component_id, component_size`` for every
-    provider and receiver with at least one link. Nodes are ``(kind, id)``
-    with providers ordered first, so the smallest node of a component is
-    its smallest provider, whose id names the component."""
-    pairs = provider_receiver_edges(listings, claims)
-    edges = pairs.select(
-        F.struct(F.lit(0).alias("kind"), F.col("Provider_ID").alias("id")).alias("u"),
-        F.struct(F.lit(1).alias("kind"), F.col("Receiver_ID").alias("id")).alias("v"),
+    provider and receiver with at least one link; ``component_id`` is the
+    smallest Provider_ID of the component.
+
+    Receivers link only to providers, so the graph is contracted first:
+    each receiver is anchored at its smallest provider and every other
+    provider of that receiver is linked to the anchor. Components are then
+    found on the provider graph alone, and each receiver takes its anchor's
+    component. A receiver claiming from most providers costs one row per
+    provider, as in the input, and no pair of providers is ever listed.
+    """
+    # Read three times below: computed once and cut from the claims lineage.
+    pairs = provider_receiver_edges(listings, claims).checkpoint()
+    anchors = pairs.groupBy("Receiver_ID").agg(F.min("Provider_ID").alias("anchor"))
+    links = (
+        pairs.join(anchors, "Receiver_ID")
+        .select(F.col("Provider_ID").alias("u"), F.col("anchor").alias("v"))
+        .filter(F.col("u") != F.col("v"))
+    )
+    linked = connected_components(links)
+    providers = (
+        pairs.select("Provider_ID")
+        .distinct()
+        .join(linked.withColumnRenamed("node", "Provider_ID"), "Provider_ID", "left")
+        .select("Provider_ID", F.coalesce("component", "Provider_ID").alias("component_id"))
+    )
+    receivers = anchors.join(
+        providers.withColumnRenamed("Provider_ID", "anchor"), "anchor"
+    ).select("Receiver_ID", "component_id")
+    nodes = providers.select(
+        F.lit("provider").alias("node_kind"), F.col("Provider_ID").alias("node_id"), "component_id"
+    ).unionByName(
+        receivers.select(
+            F.lit("receiver").alias("node_kind"), F.col("Receiver_ID").alias("node_id"), "component_id"
+        )
     )
-    components = connected_components(edges)
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return components.join(sizes, "component").select(
-        F.when(F.col("node.kind") == 0, "provider").otherwise("receiver").alias("node_kind"),
-        F.col("node.id").alias("node_id"),
-        F.col("component.id").alias("component_id"),
-        "component_size",
+    sizes = nodes.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return nodes.join(sizes, "component_id").select(
+        "node_kind", "node_id", "component_id", "component_size"
     )
 
 
