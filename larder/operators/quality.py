@@ -85,11 +85,26 @@ def duplicate_key_report(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# Text columns that can hold whole files: rows are compared on a SHA-256
+# digest and the length of these instead of shuffling the text itself.
+LARGE_TEXT_COLUMNS = ("body",)
+
+
+def _comparable(df: DataFrame) -> list[F.Column]:
+    out = []
+    for c in df.columns:
+        if c in LARGE_TEXT_COLUMNS:
+            out += [F.sha2(F.col(c), 256).alias(f"{c}_sha256"), F.length(c).alias(f"{c}_length")]
+        else:
+            out.append(F.col(c))
+    return out
+
+
 def exact_duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows over all columns and their difference."""
     parts = []
     for name, df in tables.items():
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        copies = df.groupBy(*_comparable(df)).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(
             copies.agg(
                 F.lit(name).alias("table_name"),
