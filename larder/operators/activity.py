@@ -19,6 +19,7 @@ from larder.functions.columns import (
     PENDING,
     count_if,
     exact_status,
+    round_share,
     utc_day,
 )
 from larder.operators.reports import claimed_quantity_by_city, listing_quantity_by_food
@@ -509,3 +510,66 @@ SELECT days.day, CAST(COALESCE(q.quantity, 0) AS BIGINT) AS quantity,
        CAST(SUM(COALESCE(q.quantity, 0)) OVER (ORDER BY days.day) AS BIGINT) AS running_quantity
 FROM days LEFT JOIN q ON days.day = q.day
 """
+
+
+def completion_rate_by_food_type(claims: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per listing Food_Type (NULL a group): claim pairs, pairs with Status
+    exactly ``Completed`` and ``Cancelled``, and the completed share of
+    pairs in percent (two decimals, exact halves up). Shows which kinds of
+    food are actually picked up once claimed."""
+    per_food = claim_counts_by_food(claims).select(
+        "Food_ID",
+        "claim_rows",
+        "completed_rows",
+    )
+    cancelled = (
+        claims.filter(F.col("Food_ID").isNotNull())
+        .groupBy("Food_ID")
+        .agg(count_if(exact_status("Status", CANCELLED)).alias("cancelled_rows"))
+    )
+    return (
+        listings.select("Food_ID", "Food_Type")
+        .join(per_food.join(cancelled, "Food_ID"), "Food_ID")
+        .groupBy("Food_Type")
+        .agg(
+            F.sum("claim_rows").alias("claims"),
+            F.sum("completed_rows").alias("completed"),
+            F.sum("cancelled_rows").alias("cancelled"),
+        )
+        .withColumn("completed_pct", round_share(F.col("completed") * 100, F.col("claims")))
+    )
+
+
+COMPLETION_RATE_BY_FOOD_TYPE_SQL = """
+SELECT f.Food_Type, COUNT(*) AS claims,
+       COUNT(*) FILTER (WHERE c.Status = 'Completed') AS completed,
+       COUNT(*) FILTER (WHERE c.Status = 'Cancelled') AS cancelled,
+       CAST((200 * 100 * COUNT(*) FILTER (WHERE c.Status = 'Completed') + COUNT(*))
+            // (2 * COUNT(*)) AS DOUBLE) / 100 AS completed_pct
+FROM claims c JOIN food_listings f ON c.Food_ID = f.Food_ID
+GROUP BY f.Food_Type
+"""
+
+
+def locations_without_receivers(listings: DataFrame, receivers: DataFrame) -> DataFrame:
+    """Listing Locations (exact text, non-NULL) where no receiver is based,
+    with their listings and listed quantity: food offered where nobody
+    nearby can claim it."""
+    receiver_cities = (
+        receivers.filter(F.col("City").isNotNull()).select(F.col("City").alias("Location")).distinct()
+    )
+    return (
+        listings.filter(F.col("Location").isNotNull())
+        .join(receiver_cities, "Location", "left_anti")
+        .groupBy("Location")
+        .agg(F.count(F.lit(1)).alias("listings"), F.sum("Quantity").alias("listed_quantity"))
+    )
+
+
+LOCATIONS_WITHOUT_RECEIVERS_SQL = """
+SELECT Location, COUNT(*) AS listings, CAST(SUM(Quantity) AS BIGINT) AS listed_quantity
+FROM food_listings f
+WHERE Location IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM receivers r WHERE r.City = f.Location)
+GROUP BY Location
+"""

@@ -281,3 +281,10 @@ FROM provider_edits
 WHERE action IN ('update_contact', 'delete') AND Provider_ID IS NOT NULL
 GROUP BY Provider_ID
 """
+
+
+def provider_contact_history(providers: DataFrame, edits: DataFrame) -> DataFrame:
+    """Per known provider id, the contact it had over time: ``Provider_ID,
+    valid_from, valid_to, contact, source`` (see :func:`contact_history`).
+    Lets support staff see which number a provider had on a given day."""
+    return contact_history(providers, edits)

@@ -451,3 +451,21 @@ def claim_completion_model(spark: SparkSession, folder: str) -> DataFrame:
 def daily_claims_forecast(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return models.daily_claims_forecast(t.claims, t.receivers)
+
+
+# Further donation reports -------------------------------------------------------
+
+
+def completion_rate_by_food_type(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return activity.completion_rate_by_food_type(t.claims, t.food_listings)
+
+
+def locations_without_receivers(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return activity.locations_without_receivers(t.food_listings, t.receivers)
+
+
+def provider_contact_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return changes.provider_contact_history(with_row_order(t.providers), t.provider_edits)

@@ -173,3 +173,19 @@ def test_contact_as_of_claim_matches_a_direct_lookup(spark):
             assert (r["contact_source"], r["contact_at_claim"]) == ("update", updates.iloc[-1]["Contact"])
         else:
             assert (r["contact_source"], r["contact_at_claim"]) == ("stored", stored[pid])
+
+
+def test_contact_history_intervals_tile_time(spark):
+    t = Tables(spark, data_dir(SCALE))
+    history = jobs.provider_contact_history(spark, data_dir(SCALE))
+    ids = {r[0] for r in t.providers.filter("Provider_ID IS NOT NULL").select("Provider_ID").distinct().collect()}
+    per_id = {}
+    for r in history.collect():
+        per_id.setdefault(r["Provider_ID"], []).append(r)
+    assert set(per_id) == ids
+    for pid, spans in per_id.items():
+        spans.sort(key=lambda r: (r["valid_from"] is not None, r["valid_from"] or 0))
+        assert spans[0]["valid_from"] is None and spans[0]["source"] == "stored"
+        assert spans[-1]["valid_to"] is None
+        for a, b in zip(spans, spans[1:]):
+            assert a["valid_to"] == b["valid_from"]
