@@ -60,6 +60,13 @@ def check_not_reading(df: DataFrame, target: str) -> None:
             raise ValueError(f"refusing to write {target}: the job reads {f}")
 
 
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace the Parquet table at ``path`` with ``df``, refusing when
+    ``df`` reads from that folder (Spark would delete the input first)."""
+    check_not_reading(df, path)
+    df.write.mode("overwrite").parquet(path)
+
+
 class TableStore:
     """Versioned Parquet tables under a workspace folder."""
 
