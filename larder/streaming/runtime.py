@@ -1,9 +1,9 @@
 """Shared plumbing of the streaming jobs: sources, state folders, sinks.
 
 Every streaming job keeps its checkpoint and outputs under
-``<workspace>/streams/<job>/<source key>/``, where the source key is a
-digest of the source folder, so the same job over two table sets never
-mixes progress. The checkpoint records which input files each micro-batch
+``<workspace>/streams/<job>/v<state version>/<source key>/``, where the
+source key is a digest of the source folder, so the same job over two
+table sets never mixes progress. The checkpoint records which input files each micro-batch
 consumed; the sinks below make re-running a batch after a failure harmless,
 which together gives exactly-once results across stops and restarts.
 """
@@ -22,9 +22,14 @@ from larder.sinks.store import TableStore, workspace
 from larder.sources.tables import table_path
 
 
+# Bumped whenever a job's state or output layout changes, so a new layout
+# never restarts from a checkpoint written by an older one.
+STATE_VERSION = 1
+
+
 def stream_root(spark: SparkSession, job: str, source_folder: str) -> str:
     key = hashlib.sha1(source_folder.rstrip("/").encode()).hexdigest()[:16]
-    return f"{workspace(spark)}/streams/{job}/{key}"
+    return f"{workspace(spark)}/streams/{job}/v{STATE_VERSION}/{key}"
 
 
 def _bare(path: str) -> str:
