@@ -91,12 +91,6 @@ def utc_day(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def utc_hour_start(ts: str | Column) -> Column:
-    """Start of the UTC hour holding ``ts``."""
-    micros = F.unix_micros(col(ts))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
-
-
 def exact_status(c: str | Column, status: str) -> Column:
     return F.coalesce(col(c) == F.lit(status), F.lit(False))
 

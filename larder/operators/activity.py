@@ -24,18 +24,6 @@ from larder.functions.columns import (
 )
 from larder.operators.reports import claimed_quantity_by_city, listing_quantity_by_food
 
-LISTING_COLUMNS = [
-    "Food_ID",
-    "Food_Name",
-    "Quantity",
-    "Provider_ID",
-    "Provider_Type",
-    "Location",
-    "Food_Type",
-    "Meal_Type",
-]
-
-
 def claims_enriched(
     claims: DataFrame, listings: DataFrame, providers: DataFrame, receivers: DataFrame
 ) -> DataFrame:

@@ -8,7 +8,6 @@ import os
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from larder.operators import changes, estimates, models

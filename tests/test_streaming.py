@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pandas as pd
-import pytest
 
 from larder.operators import changes, reports
 from larder.plans import jobs
