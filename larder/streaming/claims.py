@@ -6,6 +6,12 @@ name. Aggregating jobs run in complete mode: late claims are never dropped
 (there is no watermark), and each micro-batch publishes the full result as
 a new version of the result table. State is one row per group (status,
 hour, city or session), held by Spark's state store and checkpointed.
+
+``files_per_batch`` bounds how many input files one micro-batch reads. The
+per-receiver session state is merged by key, so a receiver making a large
+share of all claims is handled by one task per batch; bounding the batch
+bounds that task's work, and the state store carries sessions across
+batches.
 """
 
 from __future__ import annotations
@@ -86,29 +92,39 @@ def _run_complete(spark: SparkSession, folder: str, job: str, result: DataFrame)
     return current
 
 
-def stream_claim_status_counts(spark: SparkSession, folder: str) -> DataFrame:
-    claims = read_table_stream(spark, folder, "claims")
+def stream_claim_status_counts(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    claims = read_table_stream(spark, folder, "claims", files_per_batch)
     return _run_complete(spark, folder, "stream_claim_status_counts", status_counts(claims))
 
 
-def stream_hourly_claims(spark: SparkSession, folder: str) -> DataFrame:
-    claims = read_table_stream(spark, folder, "claims")
+def stream_hourly_claims(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    claims = read_table_stream(spark, folder, "claims", files_per_batch)
     return _run_complete(spark, folder, "stream_hourly_claims", hourly_counts(claims))
 
 
-def stream_city_completed_quantity(spark: SparkSession, folder: str) -> DataFrame:
+def stream_city_completed_quantity(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     t = Tables(spark, folder)
-    claims = read_table_stream(spark, folder, "claims")
+    claims = read_table_stream(spark, folder, "claims", files_per_batch)
     result = city_completed_quantity(claims, t.food_listings, t.receivers)
     return _run_complete(spark, folder, "stream_city_completed_quantity", result)
 
 
-def stream_receiver_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    claims = read_table_stream(spark, folder, "claims")
+def stream_receiver_sessions(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    claims = read_table_stream(spark, folder, "claims", files_per_batch)
     return _run_complete(spark, folder, "stream_receiver_sessions", receiver_sessions(claims))
 
 
-def stream_dedupe_claims(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedupe_claims(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Each distinct claims row once, however late its repeats arrive.
 
     ``dropDuplicates`` over all five columns keeps every row seen so far in
@@ -117,7 +133,7 @@ def stream_dedupe_claims(spark: SparkSession, folder: str) -> DataFrame:
     is written twice across restarts.
     """
     root = stream_root(spark, "stream_dedupe_claims", folder)
-    claims = read_table_stream(spark, folder, "claims")
+    claims = read_table_stream(spark, folder, "claims", files_per_batch)
     writer = (
         claims.dropDuplicates(claims.columns)
         .writeStream.outputMode("append")

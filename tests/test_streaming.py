@@ -132,3 +132,56 @@ def test_incremental_uploads_match_batch_load(spark):
         job(spark, folder).count()
         for job in (jobs.ingest_providers_csv, jobs.ingest_receivers_csv, jobs.ingest_listings_csv, jobs.ingest_claims_csv)
     )
+
+
+def _hold_back(folder: str, table: str, keep: int) -> tuple[list[str], str]:
+    """Move all but ``keep`` part files of a split table aside (a scratch
+    copy made by the test), to bring them back later as new arrivals."""
+    part_dir = os.path.join(folder, f"{table}.parquet")
+    files = sorted(f for f in os.listdir(part_dir) if f.endswith(".parquet"))
+    held = os.path.join(folder, "held")
+    os.makedirs(held, exist_ok=True)
+    moved = []
+    for f in files[keep:]:
+        os.rename(os.path.join(part_dir, f), os.path.join(held, f))
+        moved.append(f)
+    return moved, held
+
+
+def _bring_back(folder: str, table: str, moved: list[str], held: str) -> None:
+    for f in moved:
+        os.rename(os.path.join(held, f), os.path.join(folder, f"{table}.parquet", f))
+
+
+def test_claim_streams_resume_after_restart(spark):
+    folder = data_dir(SCALE)
+    scratch = _split_copy(spark, folder, "claims", 5)
+    moved, held = _hold_back(scratch, "claims", 2)
+    claim_streams.stream_claim_status_counts(spark, scratch, files_per_batch=1)
+    claim_streams.stream_dedupe_claims(spark, scratch, files_per_batch=1)
+    _bring_back(scratch, "claims", moved, held)
+    counts = claim_streams.stream_claim_status_counts(spark, scratch, files_per_batch=1)
+    expected = reports.claim_status_share(Tables(spark, folder).claims).select("Status", "total_claims")
+    assert_same_rows(_rows(counts), _rows(expected))
+    distinct = claim_streams.stream_dedupe_claims(spark, scratch, files_per_batch=1)
+    assert_same_rows(_rows(distinct), _rows(Tables(spark, folder).claims.distinct()))
+
+
+def test_upload_stream_resumes_without_loading_twice(spark):
+    folder = data_dir(SCALE)
+    whole = {tuple(r) for r in upload_streams.incremental_upload_ingest(spark, folder).collect()}
+    ordered = spark.read.parquet(os.path.join(folder, "csv_uploads.parquet")).orderBy("uploaded_at", "upload_id")
+    # Re-split so earlier uploads sit in earlier files, as arrivals would.
+    scratch = tempfile.mkdtemp(prefix="larder-split-")
+    ordered.repartitionByRange(4, "uploaded_at", "upload_id").write.parquet(
+        os.path.join(scratch, "csv_uploads.parquet")
+    )
+    moved, held = _hold_back(scratch, "csv_uploads", 2)
+    upload_streams.incremental_upload_ingest(spark, scratch, files_per_batch=1)
+    _bring_back(scratch, "csv_uploads", moved, held)
+    resumed = {tuple(r) for r in upload_streams.incremental_upload_ingest(spark, scratch, files_per_batch=1).collect()}
+    assert resumed == whole
+    for kind in ("providers", "claims"):
+        a = upload_streams.loaded_table(spark, folder, kind).drop("batch")
+        b = upload_streams.loaded_table(spark, scratch, kind).drop("batch")
+        assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
