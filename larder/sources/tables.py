@@ -9,6 +9,7 @@ changing report types, and so that only the columns a query names are read.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,17 +31,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables of one folder, read lazily on first use."""
+    """The tables of one folder, read lazily on first use.
+
+    With a ``store`` (a :class:`larder.sinks.store.TableStore`), a table
+    that has a published version there is read from that version instead,
+    so reports and lookups see the result of earlier change and load jobs.
+    """
 
     spark: SparkSession
     folder: str
+    store: Any = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
-            return read_table(self.spark, self.folder, name)
+            return self.get(name)
         raise AttributeError(name)
 
     def get(self, name: str) -> DataFrame:
+        if self.store is not None:
+            current = self.store.current(name)
+            if current is not None:
+                return current.select(
+                    *[
+                        (F.col(f.name) if f.name in current.columns else F.lit(None))
+                        .cast(f.dataType)
+                        .alias(f.name)
+                        for f in schemas.TABLES[name].fields
+                    ]
+                )
         return read_table(self.spark, self.folder, name)
 
 

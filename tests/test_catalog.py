@@ -55,3 +55,42 @@ def test_snapshots_replace_only_their_date(spark):
     snap = spark.read.parquet(f"{root}/snapshots/claim_status_share")
     per_date = {r["run_date"]: r["n"] for r in snap.groupBy("run_date").agg({"*": "count"}).withColumnRenamed("count(1)", "n").collect()}
     assert per_date[first] == per_date[second] == counts["claim_status_share"]
+
+
+def test_reports_read_the_published_providers(spark):
+    import tempfile
+
+    folder = data_dir("odd")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="larder-overlay-"))
+    t = Tables(spark, folder)
+    from larder.operators import changes, contacts
+
+    applied = changes.apply_provider_edits(t.providers, t.provider_edits)
+    store.save(applied, "providers")
+    live = Tables(spark, folder, store=store)
+    assert live.providers.count() == applied.count()
+    assert live.receivers.count() == t.receivers.count()
+    winners = changes.latest_contacts(t.provider_edits).join(
+        t.providers.select("Provider_ID").distinct(), "Provider_ID"
+    ).join(changes.deleted_ids(t.provider_edits), "Provider_ID", "left_anti")
+    some = winners.first()
+    got = live.providers.filter(f"Provider_ID = {some['Provider_ID']}").select("Contact").distinct().collect()
+    assert [r[0] for r in got] == [some["new_contact"]]
+    assert catalog.run_report(live, "providers_by_city").agg({"provider_count": "sum"}).first()[0] == applied.count()
+
+
+def test_reports_read_loaded_tables(spark):
+    import tempfile
+
+    folder = data_dir("sf0.01")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="larder-loaded-"))
+    previous = spark.conf.get("larder.workspace")
+    spark.conf.set("larder.workspace", store.root)
+    try:
+        jobs.refresh_dashboard_tables(spark, folder).collect()
+    finally:
+        spark.conf.set("larder.workspace", previous)
+    live = Tables(spark, folder, store=store)
+    assert live.claims.schema == Tables(spark, folder).claims.schema
+    assert live.claims.count() == store.current("claims").count()
+    assert catalog.run_report(live, "claim_status_share").count() > 0
