@@ -344,3 +344,56 @@ SELECT cc.Food_ID, completed_claims, listing_rows, quantity,
        CAST(total * completed_claims AS BIGINT) AS counted_quantity
 FROM cc JOIN lr ON cc.Food_ID = lr.Food_ID
 """
+
+
+def provider_type_mismatches(listings: DataFrame, providers: DataFrame) -> DataFrame:
+    """Listing rows whose stored Provider_Type differs (exact text, NULL
+    equal to NULL) from the Type of a providers row with the same id: the
+    quantity-by-type report groups on the listing's copy, so these rows
+    land under another type than the provider's own. One row per listing
+    row and disagreeing provider row."""
+    return (
+        listings.filter(F.col("Provider_ID").isNotNull())
+        .join(
+            providers.filter(F.col("Provider_ID").isNotNull()).select(
+                "Provider_ID", F.col("Type").alias("registered_type")
+            ),
+            "Provider_ID",
+        )
+        .filter(~F.col("Provider_Type").eqNullSafe(F.col("registered_type")))
+        .select("Food_ID", "Provider_ID", "Provider_Type", "registered_type")
+    )
+
+
+PROVIDER_TYPE_MISMATCHES_SQL = """
+SELECT f.Food_ID, f.Provider_ID, f.Provider_Type, p.Type AS registered_type
+FROM food_listings f JOIN providers p ON f.Provider_ID = p.Provider_ID
+WHERE f.Provider_Type IS DISTINCT FROM p.Type
+"""
+
+
+def shared_names(providers: DataFrame, receivers: DataFrame) -> DataFrame:
+    """Names (exact text) carried by two or more distinct non-NULL ids on
+    one side: ``side, Name, ids, rows``. The name-grouped reports add these
+    ids together into one row."""
+    parts = []
+    for side, df, key in (("provider", providers, "Provider_ID"), ("receiver", receivers, "Receiver_ID")):
+        parts.append(
+            df.filter(F.col("Name").isNotNull())
+            .groupBy("Name", key)
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy("Name")
+            .agg(F.count(key).alias("ids"), F.sum("_n").alias("rows"))
+            .filter(F.col("ids") >= 2)
+            .select(F.lit(side).alias("side"), "Name", "ids", "rows")
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+SHARED_NAMES_SQL = """
+SELECT 'provider' AS side, Name, COUNT(DISTINCT Provider_ID) AS ids, COUNT(*) AS rows
+FROM providers WHERE Name IS NOT NULL GROUP BY Name HAVING COUNT(DISTINCT Provider_ID) >= 2
+UNION ALL
+SELECT 'receiver', Name, COUNT(DISTINCT Receiver_ID), COUNT(*)
+FROM receivers WHERE Name IS NOT NULL GROUP BY Name HAVING COUNT(DISTINCT Receiver_ID) >= 2
+"""

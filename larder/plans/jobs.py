@@ -469,3 +469,13 @@ def locations_without_receivers(spark: SparkSession, folder: str) -> DataFrame:
 def provider_contact_history(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return changes.provider_contact_history(with_row_order(t.providers), t.provider_edits)
+
+
+def provider_type_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.provider_type_mismatches(t.food_listings, t.providers)
+
+
+def shared_names(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.shared_names(t.providers, t.receivers)
