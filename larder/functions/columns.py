@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text the dashboard treats as "no value" when it reads a CSV file: the
-# missing-value tokens of the common CSV readers, plus the empty field.
+# Field texts that mean "no value" in an uploaded CSV file: the
+# missing-value tokens of common CSV readers, plus the empty field.
 MISSING_TOKENS = (
     "",
     "NA",

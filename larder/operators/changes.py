@@ -1,13 +1,14 @@
 """Provider changes: adds, contact updates and deletions.
 
-The dashboard applies one change per click. Here every operator takes the
-providers table and the change log ``provider_edits`` (``edit_id, action,
-Provider_ID, Name, Type, Address, City, Contact, submitted_at``) and returns
-the new providers table, so a whole day of clicks is one Spark job.
-
-Semantics kept from the dashboard: an added row gets no id (NULL), blank
-form fields stay empty text, unknown ids change nothing, a deletion removes
-every row with the id, and rows with a NULL id are never touched.
+Changes arrive one per form submission. Every operator here takes the
+providers table and the whole change log ``provider_edits`` (``edit_id,
+action, Provider_ID, Name, Type, Address, City, Contact, submitted_at``) and
+returns the new providers table, so a whole day of submissions is one Spark
+job.
+
+Semantics: an added row gets no id (NULL), blank form fields stay empty
+text, unknown ids change nothing, a deletion removes every row with the
+id, and rows with a NULL id are never touched.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Sidebar facets, optional filters and the combined donation view.
 
-These follow the dashboard's pandas code rather than its SQL: filters are
-exact and case-sensitive, and the combined view is a pandas-style merge in
-which NULL provider ids match each other.
+Unlike the contact report, these filters are exact and case-sensitive, and
+the combined view pairs a NULL provider id with every NULL provider id, as
+a data-frame merge does (a SQL join would drop them).
 """
 
 from __future__ import annotations

@@ -20,73 +20,76 @@ from larder.sinks.store import TableStore
 from larder.sources.tables import Tables
 
 
+# The dashboard's titles of its fifteen reports, in its order; a report can
+# be asked for by title as well as by name.
+TITLES = (
+    "1. Total Providers by City",
+    "2. Total Receivers by City",
+    "3. Top Providers by Quantity Donated",
+    "4. Contact info of food providers in a specific city",
+    "5. Receivers who claimed the most food",
+    "6. Total quantity of food available from all providers",
+    "7. City having the highest number of food listings",
+    "8. Most commonly available food types",
+    "9. Claims Count per Food Item",
+    "10. Top Provider by Number of Claims",
+    "11. Claims Status Percentages",
+    "12. Average Quantity of Claimed Food per receiver",
+    "13. Most Claimed Meal Type",
+    "14. Total Donated Quantity per Provider",
+    "15. City that received the highest total quantity of claimed food",
+)
+
+
 @dataclass(frozen=True)
 class Report:
     title: str
     run: Callable[..., DataFrame]
 
 
-# Report name -> dashboard title and how to compute it from the tables.
-REPORTS: dict[str, Report] = {
-    "providers_by_city": Report(
-        "1. Total Providers by City", lambda t, **_: reports.providers_by_city(t.providers)
-    ),
-    "receivers_by_city": Report(
-        "2. Total Receivers by City", lambda t, **_: reports.receivers_by_city(t.receivers)
-    ),
-    "quantity_by_provider_type": Report(
-        "3. Top Providers by Quantity Donated",
-        lambda t, **_: reports.quantity_by_provider_type(t.food_listings),
-    ),
-    "provider_contacts_in_city": Report(
-        "4. Contact info of food providers in a specific city",
-        lambda t, city=None, **_: reports.provider_contacts_in_city(t.providers, city),
-    ),
-    "top_receivers_by_claims": Report(
-        "5. Receivers who claimed the most food",
-        lambda t, **_: reports.top_receivers_by_claims(t.claims, t.receivers),
-    ),
-    "total_quantity_available": Report(
-        "6. Total quantity of food available from all providers",
-        lambda t, **_: reports.total_quantity_available(t.food_listings),
-    ),
-    "top_city_by_listings": Report(
-        "7. City having the highest number of food listings",
-        lambda t, **_: reports.top_city_by_listings(t.food_listings),
-    ),
-    "quantity_by_food_type": Report(
-        "8. Most commonly available food types",
-        lambda t, **_: reports.quantity_by_food_type(t.food_listings),
-    ),
-    "claims_per_food_item": Report(
-        "9. Claims Count per Food Item",
-        lambda t, **_: reports.claims_per_food_item(t.claims, t.food_listings),
-    ),
-    "top_provider_by_completed_claims": Report(
-        "10. Top Provider by Number of Claims",
-        lambda t, **_: reports.top_provider_by_completed_claims(
+def _runs() -> dict[str, Callable[..., DataFrame]]:
+    """Report name -> how to compute it from a table set, in title order."""
+    return {
+        "providers_by_city": lambda t, **_: reports.providers_by_city(t.providers),
+        "receivers_by_city": lambda t, **_: reports.receivers_by_city(t.receivers),
+        "quantity_by_provider_type": lambda t, **_: reports.quantity_by_provider_type(
+            t.food_listings
+        ),
+        "provider_contacts_in_city": lambda t, city=None, **_: reports.provider_contacts_in_city(
+            t.providers, city
+        ),
+        "top_receivers_by_claims": lambda t, **_: reports.top_receivers_by_claims(
+            t.claims, t.receivers
+        ),
+        "total_quantity_available": lambda t, **_: reports.total_quantity_available(
+            t.food_listings
+        ),
+        "top_city_by_listings": lambda t, **_: reports.top_city_by_listings(t.food_listings),
+        "quantity_by_food_type": lambda t, **_: reports.quantity_by_food_type(t.food_listings),
+        "claims_per_food_item": lambda t, **_: reports.claims_per_food_item(
+            t.claims, t.food_listings
+        ),
+        "top_provider_by_completed_claims": lambda t, **_: reports.top_provider_by_completed_claims(
             t.claims, t.food_listings, t.providers
         ),
-    ),
-    "claim_status_share": Report(
-        "11. Claims Status Percentages", lambda t, **_: reports.claim_status_share(t.claims)
-    ),
-    "avg_quantity_per_receiver": Report(
-        "12. Average Quantity of Claimed Food per receiver",
-        lambda t, **_: reports.avg_quantity_per_receiver(t.claims, t.food_listings, t.receivers),
-    ),
-    "top_meal_type_by_claims": Report(
-        "13. Most Claimed Meal Type",
-        lambda t, **_: reports.top_meal_type_by_claims(t.claims, t.food_listings),
-    ),
-    "quantity_per_provider": Report(
-        "14. Total Donated Quantity per Provider",
-        lambda t, **_: reports.quantity_per_provider(t.food_listings, t.providers),
-    ),
-    "top_city_by_claimed_quantity": Report(
-        "15. City that received the highest total quantity of claimed food",
-        lambda t, **_: reports.top_city_by_claimed_quantity(t.claims, t.food_listings, t.receivers),
-    ),
+        "claim_status_share": lambda t, **_: reports.claim_status_share(t.claims),
+        "avg_quantity_per_receiver": lambda t, **_: reports.avg_quantity_per_receiver(
+            t.claims, t.food_listings, t.receivers
+        ),
+        "top_meal_type_by_claims": lambda t, **_: reports.top_meal_type_by_claims(
+            t.claims, t.food_listings
+        ),
+        "quantity_per_provider": lambda t, **_: reports.quantity_per_provider(
+            t.food_listings, t.providers
+        ),
+        "top_city_by_claimed_quantity": lambda t, **_: reports.top_city_by_claimed_quantity(
+            t.claims, t.food_listings, t.receivers
+        ),
+    }
+
+
+REPORTS: dict[str, Report] = {
+    name: Report(title, run) for (name, run), title in zip(_runs().items(), TITLES)
 }
 
 
