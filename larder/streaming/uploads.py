@@ -13,7 +13,7 @@ read, so a restart resumes where the last committed batch ended.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import schemas
@@ -40,23 +40,26 @@ def incremental_upload_ingest(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         digested = batch.withColumn("digest", F.sha2("body", 256))
+        # Decide on the small key columns only; bodies move by upload_id, so
+        # a file sent many times never gathers all its copies in one task.
+        keys = digested.select("upload_id", "file_name", "digest", "uploaded_at")
         loaded_before = (
             read_batches(spark, report_path, REPORT_COLUMNS, before=batch_id)
             .filter(F.col("outcome") == "loaded")
             .select("file_name", "digest")
             .distinct()
+            .withColumn("_seen", F.lit(True))
+        )
+        firsts = (
+            keys.groupBy("file_name", "digest")
+            .agg(F.min(F.struct("uploaded_at", "upload_id")).alias("_first"))
+            .join(loaded_before, ["file_name", "digest"], "left")
+            .filter(F.col("_seen").isNull())
+            .select(F.col("_first.upload_id").alias("upload_id"), F.lit("loaded").alias("outcome"))
         )
-        first_in_batch = Window.partitionBy("file_name", "digest").orderBy("uploaded_at", "upload_id")
         marked = (
-            digested.withColumn("_n", F.row_number().over(first_in_batch))
-            .join(loaded_before.withColumn("_seen", F.lit(True)), ["file_name", "digest"], "left")
-            .withColumn(
-                "outcome",
-                F.when((F.col("_n") == 1) & F.col("_seen").isNull(), "loaded").otherwise(
-                    "skipped_duplicate"
-                ),
-            )
-            .drop("_n", "_seen")
+            digested.join(firsts, "upload_id", "left")
+            .withColumn("outcome", F.coalesce("outcome", F.lit("skipped_duplicate")))
             .persist()
         )
         try:
