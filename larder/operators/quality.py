@@ -66,10 +66,26 @@ ID_COLUMNS = {
 }
 
 
+def rows_of_repeated_ids(df: DataFrame, id_col: str) -> DataFrame:
+    """Rows of ``df`` whose non-NULL ``id_col`` occurs on two or more rows.
+
+    Found from the id column alone first, so the wide comparisons that
+    follow only see the (usually few) rows that can matter.
+    """
+    repeated = (
+        df.filter(F.col(id_col).isNotNull())
+        .groupBy(id_col)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") >= 2)
+        .select(id_col)
+    )
+    return df.join(repeated, id_col, "left_semi")
+
+
 def _repeated_ids(table_name: str, df: DataFrame, id_col: str) -> DataFrame:
-    # First collapse exact copies (NULL equals NULL in grouping), then count
-    # rows and distinct rows per id.
-    copies = df.filter(F.col(id_col).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Collapse exact copies (NULL equals NULL in grouping), then count rows
+    # and distinct rows per id.
+    copies = rows_of_repeated_ids(df, id_col).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
         copies.groupBy(F.col(id_col).alias("id"))
         .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
@@ -206,7 +222,7 @@ def claim_id_conflicts(claims: DataFrame) -> DataFrame:
     """Non-NULL Claim_IDs whose rows are not all identical, with their row
     counts, distinct statuses and time span."""
     copies = (
-        claims.filter(F.col("Claim_ID").isNotNull())
+        rows_of_repeated_ids(claims, "Claim_ID")
         .groupBy(*claims.columns)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
