@@ -8,6 +8,7 @@ import os
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from larder.operators import changes, estimates, models
@@ -22,8 +23,9 @@ def _frame(scale, table):
     return pd.read_parquet(os.path.join(data_dir(scale), f"{table}.parquet"))
 
 
-def test_distinct_receivers_within_five_percent(spark):
-    folder = data_dir(SCALE)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_receivers_within_five_percent(spark, scale):
+    folder = data_dir(scale)
     got = {r[0]: r[1] for r in jobs.approx_distinct_receivers_by_location(spark, folder).collect()}
     exact = dict(duck_views(folder).execute(estimates.APPROX_DISTINCT_RECEIVERS_BY_LOCATION_SQL).fetchall())
     assert set(got) == set(exact)
@@ -31,10 +33,11 @@ def test_distinct_receivers_within_five_percent(spark):
         assert abs(got[loc] - n) <= 0.05 * n
 
 
-def test_percentiles_are_listed_values_near_the_rank(spark):
-    folder = data_dir(SCALE)
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_percentiles_are_listed_values_near_the_rank(spark, scale):
+    folder = data_dir(scale)
     got = {r[0]: r[1:] for r in jobs.approx_quantity_percentiles_by_food_type(spark, folder).collect()}
-    listings = _frame(SCALE, "food_listings").dropna(subset=["Quantity"])
+    listings = _frame(scale, "food_listings").dropna(subset=["Quantity"])
     groups: dict = {}
     for key, q in zip(listings["Food_Type"], listings["Quantity"]):
         groups.setdefault(key, []).append(q)
@@ -50,12 +53,13 @@ def test_percentiles_are_listed_values_near_the_rank(spark):
             assert positions.min() <= target + 0.01 * n and positions.max() >= target - 0.01 * n
 
 
-def test_top_food_names_meet_the_bound(spark):
-    folder = data_dir(SCALE)
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_top_food_names_meet_the_bound(spark, scale):
+    folder = data_dir(scale)
     got = {r[0]: r[1] for r in jobs.approx_top_food_names(spark, folder).collect()}
-    claims = _frame(SCALE, "claims")
+    claims = _frame(scale, "claims")
     pairs = claims.dropna(subset=["Food_ID", "Claim_ID"]).merge(
-        _frame(SCALE, "food_listings").dropna(subset=["Food_ID", "Food_Name"]), on="Food_ID"
+        _frame(scale, "food_listings").dropna(subset=["Food_ID", "Food_Name"]), on="Food_ID"
     )
     exact = pairs.groupby("Food_Name").size().sort_values(ascending=False)
     n = len(claims)
