@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 
 from larder.operators import changes, reports
 from larder.plans import jobs
@@ -56,8 +57,9 @@ def test_dedupe_equals_distinct_rows(spark):
     assert_same_rows(_rows(got), _rows(Tables(spark, folder).claims.distinct()))
 
 
-def test_sessions_match_a_sorted_walk(spark):
-    folder = data_dir("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_sessions_match_a_sorted_walk(spark, scale):
+    folder = data_dir(scale)
     got = {(r[0], r[1]): (r[2], r[3]) for r in _rows(claim_streams.stream_receiver_sessions(spark, folder))}
     claims = pd.read_parquet(os.path.join(folder, "claims.parquet")).dropna(subset=["Receiver_ID"])
     expected = {}
