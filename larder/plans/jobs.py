@@ -26,6 +26,7 @@ from larder.operators import (
     models,
     quality,
     reports,
+    sessions,
 )
 from larder.plans import catalog
 from larder.sinks.store import TableStore
@@ -479,3 +480,7 @@ def provider_type_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 def shared_names(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return quality.shared_names(t.providers, t.receivers)
+
+
+def receiver_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.receiver_sessions(Tables(spark, folder).claims)
