@@ -126,9 +126,11 @@ def claim_features(claims: DataFrame, listings: DataFrame) -> DataFrame:
         listings.filter(F.col("Food_ID").isNotNull())
         .groupBy("Food_ID")
         .agg(
-            F.first("Provider_ID", ignorenulls=True).alias("Provider_ID"),
+            # Deterministic picks when a Food_ID repeats, so a recomputed
+            # task after a lost executor builds the same features.
+            F.min("Provider_ID").alias("Provider_ID"),
             F.max("Quantity").alias("Quantity"),
-            F.first("Meal_Type", ignorenulls=True).alias("Meal_Type"),
+            F.min("Meal_Type").alias("Meal_Type"),
         )
     )
     labelled = claims.withColumn(
