@@ -41,75 +41,91 @@ DEFAULT_CONTACT_CITY = "ostravstad"
 
 
 def providers_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider rows per city (exact text; NULL city is one row)."""
     return reports.providers_by_city(Tables(spark, folder).providers)
 
 
 def receivers_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Receiver rows per city (exact text; NULL city is one row)."""
     return reports.receivers_by_city(Tables(spark, folder).receivers)
 
 
 def quantity_by_provider_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed quantity per provider type stored on the listings, largest first."""
     return reports.quantity_by_provider_type(Tables(spark, folder).food_listings)
 
 
 def provider_contacts_in_city(
     spark: SparkSession, folder: str, city: str = DEFAULT_CONTACT_CITY
 ) -> DataFrame:
+    """Contact details of the providers in a city, ignoring ASCII letter case."""
     return reports.provider_contacts_in_city(Tables(spark, folder).providers, city)
 
 
 def top_receivers_by_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """The five receiver names with the most claims, all statuses."""
     t = Tables(spark, folder)
     return reports.top_receivers_by_claims(t.claims, t.receivers)
 
 
 def total_quantity_available(spark: SparkSession, folder: str) -> DataFrame:
+    """Total listed quantity; claimed food is not subtracted."""
     return reports.total_quantity_available(Tables(spark, folder).food_listings)
 
 
 def top_city_by_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing location with the most listings."""
     return reports.top_city_by_listings(Tables(spark, folder).food_listings)
 
 
 def quantity_by_food_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Food types by listed quantity, a missing type shown as 'Unknown'."""
     return reports.quantity_by_food_type(Tables(spark, folder).food_listings)
 
 
 def claims_per_food_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims per food name, all statuses, most claimed first."""
     t = Tables(spark, folder)
     return reports.claims_per_food_item(t.claims, t.food_listings)
 
 
 def top_provider_by_completed_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """The provider name whose listings have the most completed claims."""
     t = Tables(spark, folder)
     return reports.top_provider_by_completed_claims(t.claims, t.food_listings, t.providers)
 
 
 def claim_status_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim rows per status and their share of all claims in percent."""
     return reports.claim_status_share(Tables(spark, folder).claims)
 
 
 def avg_quantity_per_receiver(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean listed quantity of the food each receiver name claimed."""
     t = Tables(spark, folder)
     return reports.avg_quantity_per_receiver(t.claims, t.food_listings, t.receivers)
 
 
 def top_meal_type_by_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """The meal type with the most claims."""
     t = Tables(spark, folder)
     return reports.top_meal_type_by_claims(t.claims, t.food_listings)
 
 
 def quantity_per_provider(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed quantity per provider name, largest first."""
     t = Tables(spark, folder)
     return reports.quantity_per_provider(t.food_listings, t.providers)
 
 
 def top_city_by_claimed_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    """The receiver city that got the most food through completed claims."""
     t = Tables(spark, folder)
     return reports.top_city_by_claimed_quantity(t.claims, t.food_listings, t.receivers)
 
 
 def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider rows, receiver rows and total listed quantity, in one row."""
     t = Tables(spark, folder)
     return metrics.headline_metrics(t.providers, t.receivers, t.food_listings)
 
@@ -118,6 +134,7 @@ def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sidebar_facets(spark: SparkSession, folder: str) -> DataFrame:
+    """The four choice lists (cities, providers, food and meal types), ranked."""
     t = Tables(spark, folder)
     return explore.sidebar_facets(t.providers, t.food_listings)
 
@@ -125,6 +142,7 @@ def sidebar_facets(spark: SparkSession, folder: str) -> DataFrame:
 def filter_providers(
     spark: SparkSession, folder: str, city: str | None = "Ostravstad", name: str | None = None
 ) -> DataFrame:
+    """Provider rows matching an optional exact city and name."""
     return explore.filter_providers(Tables(spark, folder).providers, city, name)
 
 
@@ -134,10 +152,12 @@ def filter_listings(
     food_type: str | None = "Vegan",
     meal_type: str | None = "Lunch",
 ) -> DataFrame:
+    """Listing rows matching an optional exact food type and meal type."""
     return explore.filter_listings(Tables(spark, folder).food_listings, food_type, meal_type)
 
 
 def filtered_donations(spark: SparkSession, folder: str, **filters: str | None) -> DataFrame:
+    """Filtered listings joined to filtered providers (NULL ids match)."""
     t = Tables(spark, folder)
     return explore.filtered_donations(t.food_listings, t.providers, **filters)
 
@@ -146,22 +166,27 @@ def filtered_donations(spark: SparkSession, folder: str, **filters: str | None)
 
 
 def provider_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct provider names numbered in order of first appearance."""
     return contacts.name_directory(with_row_order(Tables(spark, folder).providers))
 
 
 def receiver_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct receiver names numbered in order of first appearance."""
     return contacts.name_directory(with_row_order(Tables(spark, folder).receivers))
 
 
 def provider_first_contact(spark: SparkSession, folder: str) -> DataFrame:
+    """For every provider name, the contact on its first row."""
     return contacts.first_contacts(with_row_order(Tables(spark, folder).providers))
 
 
 def receiver_first_contact(spark: SparkSession, folder: str) -> DataFrame:
+    """For every receiver name, the contact on its first row."""
     return contacts.first_contacts(with_row_order(Tables(spark, folder).receivers))
 
 
 def contact_call_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Click-to-call ``tel:`` links for every provider and receiver name."""
     t = Tables(spark, folder)
     return contacts.contact_call_links(
         with_row_order(t.providers), with_row_order(t.receivers)
@@ -176,31 +201,37 @@ def _save_providers(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def insert_providers(spark: SparkSession, folder: str) -> DataFrame:
+    """Append every provider added through the form; writes a new providers version."""
     t = Tables(spark, folder)
     return _save_providers(spark, changes.insert_providers(t.providers, t.provider_edits))
 
 
 def delete_providers(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove providers whose id was submitted for deletion; writes a new version."""
     t = Tables(spark, folder)
     return _save_providers(spark, changes.delete_providers(t.providers, t.provider_edits))
 
 
 def update_provider_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply each id's latest contact update; writes a new providers version."""
     t = Tables(spark, folder)
     return _save_providers(spark, changes.update_provider_contacts(t.providers, t.provider_edits))
 
 
 def apply_provider_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the whole change log in submission order; writes a new version."""
     t = Tables(spark, folder)
     return _save_providers(spark, changes.apply_provider_edits(t.providers, t.provider_edits))
 
 
 def provider_edit_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per id named by updates or deletions: known, counts, final contact, outcome."""
     t = Tables(spark, folder)
     return changes.provider_edit_audit(t.providers, t.provider_edits)
 
 
 def provider_contact_as_of_claim(spark: SparkSession, folder: str) -> DataFrame:
+    """Each claim with the contact its listing's provider had at claim time."""
     t = Tables(spark, folder)
     return changes.provider_contact_as_of_claim(
         t.claims, t.food_listings, with_row_order(t.providers), t.provider_edits
@@ -211,59 +242,71 @@ def provider_contact_as_of_claim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def claims_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide claim table with listing, provider and receiver details; written."""
     t = Tables(spark, folder)
     enriched = activity.claims_enriched(t.claims, t.food_listings, t.providers, t.receivers)
     return TableStore(spark).save(enriched, "claims_enriched")
 
 
 def provider_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listing provider id: listings, quantity, claims and quantity handed over."""
     t = Tables(spark, folder)
     return activity.provider_scorecard(t.food_listings, t.claims, t.providers)
 
 
 def receiver_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per receiver id: claims by status, quantity received, first and last claim."""
     t = Tables(spark, folder)
     return activity.receiver_activity(t.claims, t.food_listings)
 
 
 def city_supply_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city spelling: providers, receivers, listings, quantity listed and received."""
     t = Tables(spark, folder)
     return activity.city_supply_demand(t.providers, t.receivers, t.food_listings, t.claims)
 
 
 def food_name_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Per food name: listings, quantity, claims and completed claims."""
     t = Tables(spark, folder)
     return activity.food_name_demand(t.food_listings, t.claims)
 
 
 def unclaimed_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings nobody has claimed, the food most at risk of going to waste."""
     t = Tables(spark, folder)
     return activity.unclaimed_listings(t.food_listings, t.claims)
 
 
 def quantity_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings and quantity for every combination of provider, food and meal type."""
     return activity.quantity_cube(Tables(spark, folder).food_listings)
 
 
 def top_receivers_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    """In each receiver city, the three receiver names with the most claims."""
     t = Tables(spark, folder)
     return activity.top_receivers_per_city(t.claims, t.receivers)
 
 
 def top_foods_per_location(spark: SparkSession, folder: str) -> DataFrame:
+    """In each listing location, the three food names with the most quantity."""
     return activity.top_foods_per_location(Tables(spark, folder).food_listings)
 
 
 def claim_status_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims per receiver city split into completed, pending, cancelled, other."""
     t = Tables(spark, folder)
     return activity.claim_status_by_city(t.claims, t.receivers)
 
 
 def daily_claims_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims per UTC day and status."""
     return activity.daily_claims_by_status(Tables(spark, folder).claims)
 
 
 def cumulative_completed_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantity handed over per UTC day, every day, with a running total."""
     t = Tables(spark, folder)
     return activity.cumulative_completed_quantity(t.claims, t.food_listings)
 
@@ -276,6 +319,7 @@ def _domain(t: Tables) -> dict[str, DataFrame]:
 
 
 def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per link between tables: rows, NULL keys, orphan keys and matched rows."""
     t = Tables(spark, folder)
     return quality.orphan_key_report(
         t.providers, t.receivers, t.food_listings, t.claims, t.provider_edits
@@ -283,36 +327,44 @@ def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids on more than one row of their table, and whether those rows agree."""
     return quality.duplicate_key_report(_domain(Tables(spark, folder)))
 
 
 def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table: rows, distinct rows and exact copies."""
     t = Tables(spark, folder)
     return quality.exact_duplicate_rows({name: t.get(name) for name in schemas.TABLES})
 
 
 def claim_status_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every status spelling, its count, canonical form and whether it counts."""
     return quality.claim_status_variants(Tables(spark, folder).claims)
 
 
 def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """City spellings that differ only by case, blanks or Unicode composition."""
     t = Tables(spark, folder)
     return quality.city_name_variants(t.providers, t.receivers, t.food_listings)
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing and blank values and distinct values per column."""
     return quality.null_profile(_domain(Tables(spark, folder)))
 
 
 def listing_quantity_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings whose quantity is missing, zero or negative."""
     return quality.listing_quantity_checks(Tables(spark, folder).food_listings)
 
 
 def claim_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim ids whose rows disagree, with their statuses and time span."""
     return quality.claim_id_conflicts(Tables(spark, folder).claims)
 
 
 def multi_claimed_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings with several completed claims, counted more than once in reports."""
     t = Tables(spark, folder)
     return quality.multi_claimed_listings(t.food_listings, t.claims)
 
@@ -339,22 +391,27 @@ def _ingest_kind(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 
 
 def ingest_providers_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Load uploaded providers files into typed rows; writes table and quarantine."""
     return _ingest_kind(spark, folder, "providers")
 
 
 def ingest_receivers_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Load uploaded receivers files into typed rows; writes table and quarantine."""
     return _ingest_kind(spark, folder, "receivers")
 
 
 def ingest_listings_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Load uploaded listings files into typed rows; writes table and quarantine."""
     return _ingest_kind(spark, folder, "food_listings")
 
 
 def ingest_claims_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Load uploaded claims files into typed rows; writes table and quarantine."""
     return _ingest_kind(spark, folder, "claims")
 
 
 def csv_reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bad integer field of every uploaded file; writes the quarantine."""
     bad = uploads.quarantine(Tables(spark, folder).csv_uploads)
     return TableStore(spark).save(bad, "csv_quarantine")
 
@@ -386,12 +443,14 @@ def run_named_report(
     name: str = "top_city_by_claimed_quantity",
     city: str | None = DEFAULT_CONTACT_CITY,
 ) -> DataFrame:
+    """Run one of the fifteen reports by name or title, binding the city."""
     return catalog.run_report(Tables(spark, folder), name, city)
 
 
 def report_chart_series(
     spark: SparkSession, folder: str, city: str | None = DEFAULT_CONTACT_CITY
 ) -> DataFrame:
+    """Bar-chart data (label, value) of every report with a numeric second column."""
     return catalog.report_chart_series(Tables(spark, folder), city)
 
 
@@ -401,6 +460,7 @@ def publish_report_snapshots(
     run_date: dt.date | None = None,
     city: str | None = DEFAULT_CONTACT_CITY,
 ) -> DataFrame:
+    """Write every report and the headline numbers under a run date."""
     day = run_date or dt.datetime.now(dt.timezone.utc).date()
     return catalog.publish_report_snapshots(Tables(spark, folder), day, city, TableStore(spark))
 
@@ -409,11 +469,13 @@ def publish_report_snapshots(
 
 
 def provider_receiver_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of providers and receivers linked by claims."""
     t = Tables(spark, folder)
     return graph.provider_receiver_components(t.food_listings, t.claims)
 
 
 def provider_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider ids linked by shared phones or names and cities, transitively."""
     return graph.provider_duplicate_clusters(Tables(spark, folder).providers)
 
 
@@ -421,15 +483,18 @@ def provider_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_receivers_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct receivers that claimed food at each listing location."""
     t = Tables(spark, folder)
     return estimates.approx_distinct_receivers_by_location(t.claims, t.food_listings)
 
 
 def approx_quantity_percentiles_by_food_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of quantity per type."""
     return estimates.approx_quantity_percentiles_by_food_type(Tables(spark, folder).food_listings)
 
 
 def approx_top_food_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most claimed food names with their claim counts."""
     t = Tables(spark, folder)
     return estimates.top_food_names(t.claims, t.food_listings)
 
@@ -437,19 +502,23 @@ def approx_top_food_names(spark: SparkSession, folder: str) -> DataFrame:
 def sample_claims_by_status(
     spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 17
 ) -> DataFrame:
+    """A reproducible sample of about one claim in a hundred of every status."""
     return estimates.sample_by_status(Tables(spark, folder).claims, fraction, seed)
 
 
 def food_type_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict a food type for names whose listings lack one."""
     return models.food_type_imputation(Tables(spark, folder).food_listings)
 
 
 def claim_completion_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score pending claims with the probability that they complete."""
     t = Tables(spark, folder)
     return models.claim_completion_model(t.claims, t.food_listings)
 
 
 def daily_claims_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast claims per receiver city for the week after the data ends."""
     t = Tables(spark, folder)
     return models.daily_claims_forecast(t.claims, t.receivers)
 
@@ -458,29 +527,35 @@ def daily_claims_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def completion_rate_by_food_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims per food type with the completed share."""
     t = Tables(spark, folder)
     return activity.completion_rate_by_food_type(t.claims, t.food_listings)
 
 
 def locations_without_receivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing locations where no receiver is based."""
     t = Tables(spark, folder)
     return activity.locations_without_receivers(t.food_listings, t.receivers)
 
 
 def provider_contact_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each provider id's contact over time, from the table and the edit log."""
     t = Tables(spark, folder)
     return changes.provider_contact_history(with_row_order(t.providers), t.provider_edits)
 
 
 def provider_type_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings whose stored provider type differs from the provider's own."""
     t = Tables(spark, folder)
     return quality.provider_type_mismatches(t.food_listings, t.providers)
 
 
 def shared_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider and receiver names carried by several ids."""
     t = Tables(spark, folder)
     return quality.shared_names(t.providers, t.receivers)
 
 
 def receiver_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each receiver's claims grouped into sessions split by 30-minute gaps."""
     return sessions.receiver_sessions(Tables(spark, folder).claims)

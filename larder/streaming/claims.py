@@ -95,6 +95,7 @@ def _run_complete(spark: SparkSession, folder: str, job: str, result: DataFrame)
 def stream_claim_status_counts(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
+    """Live claim count per status, restart-safe."""
     claims = read_table_stream(spark, folder, "claims", files_per_batch)
     return _run_complete(spark, folder, "stream_claim_status_counts", status_counts(claims))
 
@@ -102,6 +103,7 @@ def stream_claim_status_counts(
 def stream_hourly_claims(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
+    """Claims and completed claims per UTC hour; late rows count in their own hour."""
     claims = read_table_stream(spark, folder, "claims", files_per_batch)
     return _run_complete(spark, folder, "stream_hourly_claims", hourly_counts(claims))
 
@@ -109,6 +111,7 @@ def stream_hourly_claims(
 def stream_city_completed_quantity(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
+    """Live quantity received per receiver city through completed claims."""
     t = Tables(spark, folder)
     claims = read_table_stream(spark, folder, "claims", files_per_batch)
     result = city_completed_quantity(claims, t.food_listings, t.receivers)
@@ -118,6 +121,7 @@ def stream_city_completed_quantity(
 def stream_receiver_sessions(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
+    """Each receiver's claims grouped into sessions split by 30-minute gaps."""
     claims = read_table_stream(spark, folder, "claims", files_per_batch)
     return _run_complete(spark, folder, "stream_receiver_sessions", receiver_sessions(claims))
 

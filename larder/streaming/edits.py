@@ -30,6 +30,7 @@ _EDIT_COLUMNS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schem
 
 
 def stream_provider_edits(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Keep a live providers table current as provider edits stream in."""
     root = stream_root(spark, "stream_provider_edits", folder)
     store = TableStore(spark, root)
     providers = Tables(spark, folder).providers

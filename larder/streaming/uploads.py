@@ -35,6 +35,7 @@ REPORT_COLUMNS = (
 def incremental_upload_ingest(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
+    """Load uploaded CSV files as they arrive, each distinct file once; report per upload."""
     root = stream_root(spark, "incremental_upload_ingest", folder)
     report_path = f"{root}/report"
 
