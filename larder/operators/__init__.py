@@ -1,0 +1 @@
+"""Operators: functions from donation DataFrames to result DataFrames."""

@@ -1,0 +1 @@
+"""Runnable jobs, the report catalog, chart data and snapshot publishing."""

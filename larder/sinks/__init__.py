@@ -1,0 +1 @@
+"""Where jobs write: the workspace and its versioned tables."""

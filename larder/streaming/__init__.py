@@ -1,0 +1 @@
+"""Structured Streaming jobs over claims, provider edits and uploads."""
