@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,9 @@ from larder.sinks.store import TableStore
 from larder.sources.tables import Tables
 
 
+# Report writes submitted at the same time by publish_report_snapshots.
+PARALLEL_WRITES = 4
+
 # The dashboard's titles of its fifteen reports, in its order; a report can
 # be asked for by title as well as by name.
 TITLES = (
@@ -152,20 +156,25 @@ def publish_report_snapshots(
     results["headline_metrics"] = metrics.headline_metrics(
         tables.providers, tables.receivers, tables.food_listings
     )
-    counts = []
-    for name, df in results.items():
+
+    def write(name: str) -> DataFrame:
         path = f"{store.root}/snapshots/{name}"
         (
-            df.withColumn("run_date", F.lit(run_date))
+            results[name]
+            .withColumn("run_date", F.lit(run_date))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_date")
             .parquet(path)
         )
         written = spark.read.parquet(path).filter(F.col("run_date") == F.lit(run_date))
-        counts.append((name, written))
-    out = None
-    for name, written in counts:
-        part = written.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"))
-        out = part if out is None else out.unionByName(part)
+        return written.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"))
+
+    # The writes are independent Spark jobs; submitting a few at a time lets
+    # small reports share the cluster instead of queueing behind each other.
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        parts = list(pool.map(write, results))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
