@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -109,8 +110,12 @@ class TableStore:
         return self.spark.read.parquet(self.version_path(table, version))
 
     def save_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write several tables, then publish them together."""
-        versions = {name: self.write(df, name) for name, df in tables.items()}
+        """Write several tables (as concurrent Spark jobs), then publish them
+        together; nothing is published if any write fails."""
+        names = list(tables)
+        with ThreadPoolExecutor(max_workers=min(4, len(names)) or 1) as pool:
+            written = list(pool.map(lambda name: self.write(tables[name], name), names))
+        versions = dict(zip(names, written))
         self.publish(versions)
         return {
             name: self.spark.read.parquet(self.version_path(name, v))
