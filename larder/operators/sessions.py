@@ -103,3 +103,22 @@ def receiver_sessions(claims: DataFrame, gap_seconds: int = 30 * 60) -> DataFram
     return sessionize(claims, "Receiver_ID", "Claimed_At", gap_seconds).withColumnRenamed(
         "events", "claims"
     )
+
+
+RECEIVER_SESSIONS_SQL = """
+WITH t AS (
+  SELECT Receiver_ID, Claimed_At, COUNT(*) AS n FROM claims
+  WHERE Receiver_ID IS NOT NULL AND Claimed_At IS NOT NULL
+  GROUP BY Receiver_ID, Claimed_At
+), o AS (
+  SELECT *, lag(Claimed_At) OVER (PARTITION BY Receiver_ID ORDER BY Claimed_At) AS prev FROM t
+), s AS (
+  SELECT *, SUM(CASE WHEN prev IS NULL OR Claimed_At - prev >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY Receiver_ID ORDER BY Claimed_At
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM o
+)
+SELECT Receiver_ID, MIN(Claimed_At) AS session_start, MAX(Claimed_At) AS session_last,
+       CAST(SUM(n) AS BIGINT) AS claims
+FROM s GROUP BY Receiver_ID, session
+"""

@@ -178,3 +178,55 @@ def publish_report_snapshots(
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL of each report (the contact report for one fixed city), and
+# the first two columns of the chartable ones.
+_REPORT_SQL = {
+    "providers_by_city": reports.PROVIDERS_BY_CITY_SQL,
+    "receivers_by_city": reports.RECEIVERS_BY_CITY_SQL,
+    "quantity_by_provider_type": reports.QUANTITY_BY_PROVIDER_TYPE_SQL,
+    "provider_contacts_in_city": reports.PROVIDER_CONTACTS_IN_CITY_SQL,
+    "top_receivers_by_claims": reports.TOP_RECEIVERS_BY_CLAIMS_SQL,
+    "total_quantity_available": reports.TOTAL_QUANTITY_AVAILABLE_SQL,
+    "top_city_by_listings": reports.TOP_CITY_BY_LISTINGS_SQL,
+    "quantity_by_food_type": reports.QUANTITY_BY_FOOD_TYPE_SQL,
+    "claims_per_food_item": reports.CLAIMS_PER_FOOD_ITEM_SQL,
+    "top_provider_by_completed_claims": reports.TOP_PROVIDER_BY_COMPLETED_CLAIMS_SQL,
+    "claim_status_share": reports.CLAIM_STATUS_SHARE_SQL,
+    "avg_quantity_per_receiver": reports.AVG_QUANTITY_PER_RECEIVER_SQL,
+    "top_meal_type_by_claims": reports.TOP_MEAL_TYPE_BY_CLAIMS_SQL,
+    "quantity_per_provider": reports.QUANTITY_PER_PROVIDER_SQL,
+    "top_city_by_claimed_quantity": reports.TOP_CITY_BY_CLAIMED_QUANTITY_SQL,
+}
+_CHART_COLUMNS = {
+    "providers_by_city": ("City", "provider_count"),
+    "receivers_by_city": ("City", "receiver_count"),
+    "quantity_by_provider_type": ("Provider_Type", "total_quantity"),
+    "top_receivers_by_claims": ("Receiver_Name", "Total_Claims"),
+    "top_city_by_listings": ("City", "total_listings"),
+    "quantity_by_food_type": ("Food_Type", "total_quantity_available"),
+    "claims_per_food_item": ("Food_Name", "total_claims"),
+    "top_provider_by_completed_claims": ("Name", "successful_claims"),
+    "claim_status_share": ("Status", "total_claims"),
+    "avg_quantity_per_receiver": ("receiver_name", "avg_quantity_claimed"),
+    "top_meal_type_by_claims": ("Meal_Type", "total_claims"),
+    "quantity_per_provider": ("provider_name", "total_quantity_donated"),
+    "top_city_by_claimed_quantity": ("city", "total_quantity_claimed"),
+}
+
+RUN_NAMED_REPORT_SQL = reports.TOP_CITY_BY_CLAIMED_QUANTITY_SQL
+
+REPORT_CHART_SERIES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, CAST({x} AS VARCHAR) AS x, CAST({y} AS DOUBLE) AS y "
+    f"FROM ({_REPORT_SQL[name].strip()}) AS r"
+    for name, (x, y) in _CHART_COLUMNS.items()
+)
+
+PUBLISH_REPORT_SNAPSHOTS_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{name}' AS report, COUNT(*) AS rows FROM ({sql.strip()}) AS r"
+        for name, sql in _REPORT_SQL.items()
+    ]
+    + ["SELECT 'headline_metrics' AS report, COUNT(*) AS rows FROM (SELECT 1) AS r"]
+)

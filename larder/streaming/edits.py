@@ -45,3 +45,7 @@ def stream_provider_edits(spark: SparkSession, folder: str, files_per_batch: int
     run_until_caught_up(edits.writeStream.foreachBatch(apply_batch), f"{root}/checkpoint")
     current = store.current("providers")
     return providers if current is None else current
+
+
+# Once every edit has been read, the live table is the whole log applied.
+STREAM_PROVIDER_EDITS_SQL = changes.APPLY_PROVIDER_EDITS_SQL
