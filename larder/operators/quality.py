@@ -413,3 +413,18 @@ UNION ALL
 SELECT 'receiver', Name, COUNT(DISTINCT Receiver_ID), COUNT(*)
 FROM receivers WHERE Name IS NOT NULL GROUP BY Name HAVING COUNT(DISTINCT Receiver_ID) >= 2
 """
+
+
+CITY_NAME_VARIANTS_SQL = r"""
+WITH v AS (
+  SELECT City AS variant FROM providers WHERE City IS NOT NULL
+  UNION ALL SELECT City FROM receivers WHERE City IS NOT NULL
+  UNION ALL SELECT Location FROM food_listings WHERE Location IS NOT NULL
+), c AS (
+  SELECT variant, COUNT(*) AS rows,
+         lower(regexp_replace(nfc_normalize(variant), '^\s+|\s+$', '', 'g')) AS canonical
+  FROM v GROUP BY variant
+)
+SELECT canonical, variant, rows FROM c
+WHERE canonical IN (SELECT canonical FROM c GROUP BY canonical HAVING COUNT(*) >= 2)
+"""
