@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder import schemas
 from larder.functions.columns import COMPLETED, trim_unicode
 from larder.functions.text import fold_text
 
@@ -428,3 +429,24 @@ WITH v AS (
 SELECT canonical, variant, rows FROM c
 WHERE canonical IN (SELECT canonical FROM c GROUP BY canonical HAVING COUNT(*) >= 2)
 """
+
+
+def _null_profile_sql() -> str:
+    parts = []
+    for table in schemas.DOMAIN_TABLES:
+        for field in schemas.TABLES[table].fields:
+            c = f'"{field.name}"'
+            if isinstance(field.dataType, T.StringType):
+                empties = f"COUNT(*) FILTER (WHERE regexp_full_match({c}, '\\s*'))"
+            else:
+                empties = "0"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, COUNT(*) AS rows, "
+                f"COUNT(*) FILTER (WHERE {c} IS NULL) AS nulls, CAST({empties} AS BIGINT) AS empties, "
+                f"COUNT(DISTINCT {c}) AS distinct_values FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+# One SELECT per column of the four domain tables, from their declared schemas.
+NULL_PROFILE_SQL = _null_profile_sql()
