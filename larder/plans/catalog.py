@@ -140,16 +140,23 @@ def report_chart_series(tables: Tables, city: str | None) -> DataFrame:
     return out
 
 
+def snapshot_path(store: TableStore, run_date: dt.date, report: str) -> str:
+    """The folder holding one published report of one run date."""
+    return f"{store.root}/snapshots/run_date={run_date.isoformat()}/report={report}"
+
+
 def publish_report_snapshots(
     tables: Tables, run_date: dt.date, city: str | None, store: TableStore
 ) -> DataFrame:
-    """Write every report and the headline metrics to
-    ``<workspace>/snapshots/<report>/run_date=<date>/``.
-
-    Each write replaces only its own ``run_date`` folder (dynamic partition
-    overwrite): Spark stages the files and swaps the folder in when the job
-    commits, so readers never see a half-written date and other dates are
-    untouched. Returns ``report, rows`` per result written.
+    """Write every report and the headline metrics to its own folder under
+    the run date, ``<workspace>/snapshots/run_date=<date>/report=<name>/``.
+
+    Each write replaces only its own ``(run_date, report)`` folder (dynamic
+    partition overwrite): Spark stages the files and swaps the folder in when
+    the job commits, so readers never see a half-written result and other
+    dates and reports are untouched. Read one result with
+    ``spark.read.parquet(<that folder>)``. Returns ``report, rows`` per
+    result written.
     """
     spark = tables.spark
     results = {name: run_report(tables, name, city) for name in REPORTS}
@@ -157,17 +164,19 @@ def publish_report_snapshots(
         tables.providers, tables.receivers, tables.food_listings
     )
 
+    base = f"{store.root}/snapshots"
+
     def write(name: str) -> DataFrame:
-        path = f"{store.root}/snapshots/{name}"
         (
             results[name]
             .withColumn("run_date", F.lit(run_date))
+            .withColumn("report", F.lit(name))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_date")
-            .parquet(path)
+            .partitionBy("run_date", "report")
+            .parquet(base)
         )
-        written = spark.read.parquet(path).filter(F.col("run_date") == F.lit(run_date))
+        written = spark.read.parquet(snapshot_path(store, run_date, name))
         return written.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"))
 
     # The writes are independent Spark jobs; submitting a few at a time lets

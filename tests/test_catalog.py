@@ -51,10 +51,11 @@ def test_snapshots_replace_only_their_date(spark):
     jobs.publish_report_snapshots(spark, folder, second).collect()
     again = {r["report"]: r["rows"] for r in jobs.publish_report_snapshots(spark, folder, first).collect()}
     assert again == counts
-    root = TableStore(spark).root
-    snap = spark.read.parquet(f"{root}/snapshots/claim_status_share")
-    per_date = {r["run_date"]: r["n"] for r in snap.groupBy("run_date").agg({"*": "count"}).withColumnRenamed("count(1)", "n").collect()}
-    assert per_date[first] == per_date[second] == counts["claim_status_share"]
+    store = TableStore(spark)
+    for day in (first, second):
+        snap = spark.read.parquet(catalog.snapshot_path(store, day, "claim_status_share"))
+        assert snap.columns == ["Status", "total_claims", "percentage"]
+        assert snap.count() == counts["claim_status_share"]
 
 
 def test_reports_read_the_published_providers(spark):
