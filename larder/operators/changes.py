@@ -201,7 +201,8 @@ def provider_contact_as_of_claim(
     claims: DataFrame, listings: DataFrame, providers: DataFrame, edits: DataFrame
 ) -> DataFrame:
     """Each claim paired with its listings (equal non-NULL Food_ID) and the
-    contact the listing's provider had at the claim's time.
+    contact the listing's provider had at the claim's time. Every claim
+    appears at least once; one without a listing has NULL provider fields.
 
     An as-of join: the claim-listing pairs are equi-joined with the small
     contact history on Provider_ID and kept where the claim time falls in
@@ -213,6 +214,7 @@ def provider_contact_as_of_claim(
     pairs = claims.join(
         listings.filter(F.col("Food_ID").isNotNull()).select("Food_ID", "Provider_ID"),
         "Food_ID",
+        "left",
     )
     in_interval = (
         (pairs["Provider_ID"] == history["Provider_ID"])

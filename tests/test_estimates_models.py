@@ -154,7 +154,7 @@ def test_contact_as_of_claim_matches_a_direct_lookup(spark):
     got = changes.provider_contact_as_of_claim(
         t.claims, t.food_listings, with_row_order(t.providers), t.provider_edits
     )
-    assert got.count() == t.claims.join(t.food_listings.select("Food_ID", "Provider_ID"), "Food_ID").count()
+    assert got.count() == t.claims.join(t.food_listings.select("Food_ID", "Provider_ID"), "Food_ID", "left").count()
     providers = _frame(SCALE, "providers")
     edits = _frame(SCALE, "provider_edits").sort_values(["submitted_at", "edit_id"])
     stored = providers.dropna(subset=["Provider_ID"]).drop_duplicates("Provider_ID", keep="first")
