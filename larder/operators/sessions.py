@@ -10,17 +10,67 @@ global order of ``(key, time)``:
    later step sees the same layout;
 3. each row's predecessor is found inside its partition; the first row of a
    partition takes the last row of the nearest earlier partition from a
-   table of one row per partition;
+   table of one row per partition, broadcast to every task;
 4. a row starts a session when its predecessor belongs to another key or
    lies ``gap`` or more before it; session numbers are running counts of
-   starts, again per partition plus the starts of earlier partitions;
+   starts, per partition (a vectorised pass over each sorted partition, no
+   shuffle) plus the starts of earlier partitions;
 5. sessions are aggregated by number, with map-side partial aggregation.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _session_starts(key: str, gap_micros: int):
+    """Per sorted partition: flag rows that start a session and count the
+    starts so far in the partition. Runs with pandas on Arrow batches; the
+    last row of a batch carries over to the next batch of the partition."""
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last_k = last_t = None
+        seen = False
+        starts_so_far = 0
+        for batch in batches:
+            if batch.empty:
+                continue
+            k = batch[key].to_numpy(dtype=object)
+            t = batch["_t"].to_numpy(dtype=np.int64)
+            prev_k = np.empty(len(k), dtype=object)
+            prev_t = np.zeros(len(t), dtype=np.int64)
+            prev_k[1:] = k[:-1]
+            prev_t[1:] = t[:-1]
+            if seen:
+                prev_k[0], prev_t[0] = last_k, last_t
+            elif bool(batch["_has_before"].iloc[0]):
+                prev_k[0] = batch["_before_k"].to_numpy(dtype=object)[0]
+                prev_t[0] = int(batch["_before_t"].iloc[0])
+            else:
+                prev_k[0] = None
+            has_prev = np.array([p is not None for p in prev_k])
+            start = ~has_prev | (prev_k != k) | (t - prev_t >= gap_micros)
+            local = np.cumsum(start) + starts_so_far
+            starts_so_far = int(local[-1])
+            last_k, last_t, seen = k[-1], int(t[-1]), True
+            yield pd.DataFrame(
+                {
+                    key: batch[key],
+                    "_t": t,
+                    "_n": batch["_n"],
+                    "_pid": batch["_pid"],
+                    "_start": start.astype(np.int64),
+                    "_local": local.astype(np.int64),
+                }
+            )
+
+    return mark
 
 
 def sessionize(events: DataFrame, key: str, time: str, gap_seconds: int) -> DataFrame:
@@ -29,51 +79,58 @@ def sessionize(events: DataFrame, key: str, time: str, gap_seconds: int) -> Data
     ``gap_seconds`` apart. Rows with a NULL key or time are left out."""
     spark = events.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    gap_micros = int(gap_seconds) * 1_000_000
+    key_type = events.schema[key].dataType
 
     points = (
         events.filter(F.col(key).isNotNull() & F.col(time).isNotNull())
-        .groupBy(key, time)
+        .groupBy(key, F.unix_micros(time).alias("_t"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     ordered = (
-        points.repartitionByRange(partitions, key, time)
-        .sortWithinPartitions(key, time)
+        points.repartitionByRange(partitions, key, "_t")
+        .sortWithinPartitions(key, "_t")
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint()
     )
-    # One row per non-empty partition: its last point and the last point
-    # of the nearest earlier non-empty partition.
+    # One row per non-empty partition: the last point of the nearest
+    # earlier non-empty partition.
     bounds = (
         ordered.groupBy("_pid")
-        .agg(F.max(F.struct(F.col(key).alias("k"), F.col(time).alias("t"))).alias("_last"))
+        .agg(F.max(F.struct(F.col(key).alias("k"), F.col("_t").alias("t"))).alias("_last"))
         .withColumn("_before", F.lag("_last").over(Window.orderBy("_pid")))
-        .select("_pid", "_before")
+        .select("_pid", F.col("_before.k").alias("_before_k"), F.col("_before.t").alias("_before_t"))
     )
-    within = Window.partitionBy("_pid").orderBy(key, time)
-    with_prev = ordered.withColumn("_prev_k", F.lag(key).over(within)).withColumn(
-        "_prev_t", F.lag(time).over(within)
+    marked_schema = T.StructType(
+        [
+            T.StructField(key, key_type),
+            T.StructField("_t", T.LongType()),
+            T.StructField("_n", T.LongType()),
+            T.StructField("_pid", T.IntegerType()),
+            T.StructField("_start", T.LongType()),
+            T.StructField("_local", T.LongType()),
+        ]
     )
-    first_in_part = F.col("_prev_k").isNull() & F.col("_prev_t").isNull()
-    prev_k = F.when(first_in_part, F.col("_before.k")).otherwise(F.col("_prev_k"))
-    prev_t = F.when(first_in_part, F.col("_before.t")).otherwise(F.col("_prev_t"))
-    starts = (
-        with_prev.join(F.broadcast(bounds), "_pid", "left")
-        .withColumn(
-            "_start",
-            (
-                prev_k.isNull()
-                | (prev_k != F.col(key))
-                | (F.unix_micros(time) - F.unix_micros(prev_t) >= F.lit(gap_micros))
-            ).cast("int"),
-        )
-        .withColumn(
-            "_local", F.sum("_start").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    # The broadcast join keeps each partition's rows in place and in order,
+    # so the pass below sees every partition sorted, with no shuffle.
+    # Boundary columns are never NULL, so integer keys stay exact integers
+    # in pandas; _has_before says whether an earlier partition exists.
+    marked = (
+        ordered.join(F.broadcast(bounds), "_pid", "left")
+        .select(
+            key,
+            "_t",
+            "_n",
+            "_pid",
+            F.col("_before_k").isNotNull().alias("_has_before"),
+            F.coalesce("_before_k", key).alias("_before_k"),
+            F.coalesce("_before_t", "_t").alias("_before_t"),
         )
+        .mapInPandas(_session_starts(key, int(gap_seconds) * 1_000_000), marked_schema)
+        .checkpoint()
     )
     offsets = (
-        starts.groupBy("_pid")
-        .agg(F.sum("_start").alias("_s"))
+        marked.groupBy("_pid")
+        .agg(F.max("_local").alias("_s"))
         .withColumn(
             "_offset",
             F.coalesce(
@@ -85,15 +142,24 @@ def sessionize(events: DataFrame, key: str, time: str, gap_seconds: int) -> Data
         )
         .select("_pid", "_offset")
     )
-    numbered = starts.join(F.broadcast(offsets), "_pid").withColumn(
+    numbered = marked.join(F.broadcast(offsets), "_pid").withColumn(
         "_session", F.col("_offset") + F.col("_local")
     )
-    return numbered.groupBy("_session").agg(
-        F.first(key).alias(key),
-        F.min(time).alias("session_start"),
-        F.max(time).alias("session_last"),
-        F.sum("_n").alias("events"),
-    ).drop("_session")
+    return (
+        numbered.groupBy("_session")
+        .agg(
+            F.first(key).alias(key),
+            F.min("_t").alias("_first"),
+            F.max("_t").alias("_last"),
+            F.sum("_n").alias("events"),
+        )
+        .select(
+            key,
+            F.timestamp_micros("_first").alias("session_start"),
+            F.timestamp_micros("_last").alias("session_last"),
+            "events",
+        )
+    )
 
 
 def receiver_sessions(claims: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
