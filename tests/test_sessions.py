@@ -72,3 +72,14 @@ def test_one_key_spanning_many_partitions(spark):
     assert sum(r["events"] for r in by_key[1]) == 6001
     assert sorted(r["events"] for r in by_key[1])[-1] == 501
     assert len(by_key[2]) == 1 and by_key[2][0]["events"] == 3
+
+
+def test_large_keys_stay_distinct(spark):
+    # Made-up events: two keys above 2**53 that differ by one, interleaved in
+    # time, so they would merge if compared as floating point numbers.
+    base = dt.datetime(2025, 1, 1)
+    big = 2**60
+    rows = [(big + (i % 2), base + dt.timedelta(minutes=i)) for i in range(4000)]
+    events = spark.createDataFrame(rows, "k long, at timestamp").repartition(16)
+    got = {r["k"]: r["events"] for r in sessionize(events, "k", "at", 30 * 60).collect()}
+    assert got == {big: 2000, big + 1: 2000}
