@@ -31,7 +31,11 @@ def workspace(spark: SparkSession) -> str:
     root = spark.conf.get(WORKSPACE_SETTING, None)
     if root:
         return root.rstrip("/")
-    checkpoints = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    checkpoints = context.getConf().get("spark.checkpoint.dir", None)
+    if not checkpoints and context.getCheckpointDir():
+        # Set with setCheckpointDir: Spark adds one sub-folder per context.
+        checkpoints = context.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not checkpoints:
         raise RuntimeError(
             f"set {WORKSPACE_SETTING} or spark.checkpoint.dir to a folder shared by the cluster"

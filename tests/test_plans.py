@@ -82,3 +82,20 @@ def test_store_publishes_versions(spark):
     assert store.current("t").count() == 5
     both = store.save_all({"a": spark.range(1), "b": spark.range(4)})
     assert both["a"].count() == 1 and store.current("b").count() == 4
+
+
+def test_workspace_follows_the_session(spark):
+    from larder.sinks.store import WORKSPACE_SETTING, workspace
+
+    previous = spark.conf.get(WORKSPACE_SETTING)
+    spark.conf.unset(WORKSPACE_SETTING)
+    try:
+        root = workspace(spark)
+        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        if configured:
+            assert root == configured.rstrip("/") + "/larder"
+        else:
+            parent = spark.sparkContext.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
+            assert root == parent + "/larder"
+    finally:
+        spark.conf.set(WORKSPACE_SETTING, previous)
