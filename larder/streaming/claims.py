@@ -114,8 +114,16 @@ def stream_city_completed_quantity(
     """Live quantity received per receiver city through completed claims."""
     t = Tables(spark, folder)
     claims = read_table_stream(spark, folder, "claims", files_per_batch)
-    result = city_completed_quantity(claims, t.food_listings, t.receivers)
-    return _run_complete(spark, folder, "stream_city_completed_quantity", result)
+    # The fixed sides are joined with every micro-batch: keep them cached
+    # for the life of the run instead of re-reading them per batch.
+    listings = t.food_listings.select("Food_ID", "Quantity").persist()
+    receivers = t.receivers.select("Receiver_ID", "City").persist()
+    try:
+        result = city_completed_quantity(claims, listings, receivers)
+        return _run_complete(spark, folder, "stream_city_completed_quantity", result)
+    finally:
+        listings.unpersist()
+        receivers.unpersist()
 
 
 def stream_receiver_sessions(
