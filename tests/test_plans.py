@@ -99,3 +99,42 @@ def test_workspace_follows_the_session(spark):
             assert root == parent + "/larder"
     finally:
         spark.conf.set(WORKSPACE_SETTING, previous)
+
+
+# Jobs that write or stream run their work while being built; they are
+# covered by their own tests.
+_WRITING = {
+    "insert_providers",
+    "delete_providers",
+    "update_provider_contacts",
+    "apply_provider_edits",
+    "claims_enriched",
+    "ingest_providers_csv",
+    "ingest_receivers_csv",
+    "ingest_listings_csv",
+    "ingest_claims_csv",
+    "csv_reject_quarantine",
+    "refresh_dashboard_tables",
+    "publish_report_snapshots",
+    "claim_completion_model",
+}
+
+
+def _reading_jobs():
+    import inspect
+
+    return sorted(
+        name
+        for name, fn in inspect.getmembers(jobs, inspect.isfunction)
+        if fn.__module__ == jobs.__name__
+        and not name.startswith("_")
+        and name not in _WRITING
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
+    )
+
+
+@pytest.mark.parametrize("name", _reading_jobs())
+def test_no_pairs_of_everything_and_no_row_python(spark, name):
+    plan = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert bad not in plan, f"{name} plans {bad}"
