@@ -192,3 +192,41 @@ def test_contact_history_intervals_tile_time(spark):
         assert spans[-1]["valid_to"] is None
         for a, b in zip(spans, spans[1:]):
             assert a["valid_to"] == b["valid_from"]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_contact_as_of_claim_for_every_claim(spark, scale):
+    folder = data_dir(scale)
+    t = Tables(spark, folder)
+    got = changes.provider_contact_as_of_claim(
+        t.claims, t.food_listings, with_row_order(t.providers), t.provider_edits
+    ).toPandas()
+    providers = _frame(scale, "providers").dropna(subset=["Provider_ID"])
+    stored = providers.drop_duplicates("Provider_ID", keep="first").set_index("Provider_ID")["Contact"]
+    edits = _frame(scale, "provider_edits").dropna(subset=["Provider_ID"])
+    edits = edits[edits["Provider_ID"].isin(stored.index)]
+    deletes = edits[edits["action"] == "delete"].groupby("Provider_ID")["submitted_at"].min()
+    updates = edits[edits["action"] == "update_contact"].sort_values(["submitted_at", "edit_id"])
+    rows = got[got["Provider_ID"].notna()].copy()
+    rows["Provider_ID"] = rows["Provider_ID"].astype("int64")
+    rows["at"] = pd.to_datetime(rows["Claimed_At"]).dt.tz_localize("UTC").astype("datetime64[ns, UTC]")
+    rows = rows.reset_index().sort_values("at")
+    ups = updates[["Provider_ID", "submitted_at", "edit_id", "Contact"]].rename(columns={"submitted_at": "at"})
+    ups["Provider_ID"] = ups["Provider_ID"].astype("int64")
+    ups["at"] = ups["at"].dt.tz_convert("UTC").astype("datetime64[ns, UTC]")
+    merged = pd.merge_asof(rows, ups.sort_values("at"), on="at", by="Provider_ID", direction="backward")
+    for r in merged.itertuples():
+        pid = r.Provider_ID
+        if pid not in stored.index:
+            assert r.contact_source is None or pd.isna(r.contact_source)
+            continue
+        gone = deletes.get(pid)
+        if gone is not None and gone.tz_convert("UTC") <= r.at:
+            assert r.contact_source == "deleted" and (r.contact_at_claim is None or pd.isna(r.contact_at_claim))
+        elif not pd.isna(r.edit_id):
+            assert r.contact_source == "update"
+            assert r.contact_at_claim == r.Contact or (pd.isna(r.Contact) and pd.isna(r.contact_at_claim))
+        else:
+            expected = stored[pid]
+            assert r.contact_source == "stored"
+            assert r.contact_at_claim == expected or (pd.isna(expected) and pd.isna(r.contact_at_claim))
