@@ -21,7 +21,21 @@ FOOD_TYPES = ("Vegan", "Vegetarian", "Omnivore", "Halal")
 
 
 def _words(name: F.Column) -> F.Column:
-    return F.filter(F.split(F.lower(name), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Tokens of a food name: its lower-case words and the character
+    trigrams of each word with boundary marks, so that spelling variants
+    such as 'apple' and 'apples' share most tokens."""
+    words = F.filter(F.split(F.lower(name), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    marked = F.transform(words, lambda w: F.concat(F.lit("^"), w, F.lit("$")))
+    trigrams = F.flatten(
+        F.transform(
+            marked,
+            lambda w: F.transform(
+                F.sequence(F.lit(1), F.greatest(F.length(w) - 2, F.lit(1))),
+                lambda i: F.substring(w, i, 3),
+            ),
+        )
+    )
+    return F.concat(words, trigrams)
 
 
 def food_type_imputation(listings: DataFrame) -> DataFrame:
@@ -29,9 +43,9 @@ def food_type_imputation(listings: DataFrame) -> DataFrame:
     Food_Type is NULL or ``Unknown``.
 
     A name seen with labelled listings gets its most frequent label. Other
-    names are scored by a multinomial naive Bayes over their words (counts
-    of each word per label, add-one smoothing); with no known word the most
-    frequent label overall wins.
+    names are scored by a multinomial naive Bayes over their tokens (words
+    and their character trigrams; counts per label, add-one smoothing);
+    with no known token the most frequent label overall wins.
     """
     labelled = listings.filter(F.col("Food_Type").isin(*FOOD_TYPES) & F.col("Food_Name").isNotNull())
     targets = (

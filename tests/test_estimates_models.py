@@ -230,3 +230,31 @@ def test_contact_as_of_claim_for_every_claim(spark, scale):
             expected = stored[pid]
             assert r.contact_source == "stored"
             assert r.contact_at_claim == expected or (pd.isna(expected) and pd.isna(r.contact_at_claim))
+
+
+def test_food_type_words_beat_the_majority_on_held_out_names(spark):
+    t = Tables(spark, data_dir("sf0.1"))
+    listings = t.food_listings
+    labelled = listings.filter(F.col("Food_Type").isin(*models.FOOD_TYPES) & F.col("Food_Name").isNotNull())
+    held = F.pmod(F.xxhash64("Food_Name"), F.lit(5)) == 0
+    truth = {
+        r["Food_Name"]: r["best"]["Food_Type"]
+        for r in labelled.filter(held)
+        .groupBy("Food_Name", "Food_Type")
+        .count()
+        .groupBy("Food_Name")
+        .agg(F.max(F.struct("count", "Food_Type")).alias("best"))
+        .collect()
+    }
+    # Held-out names lose their labels: they become names to predict.
+    training = listings.withColumn(
+        "Food_Type", F.when(held & F.col("Food_Name").isNotNull(), F.lit(None)).otherwise(F.col("Food_Type"))
+    )
+    predicted = {r[0]: r[1] for r in models.food_type_imputation(training).collect()}
+    scored = [name for name in truth if name in predicted]
+    assert len(scored) == len(truth) > 20
+    accuracy = sum(predicted[n] == truth[n] for n in scored) / len(scored)
+    overall = labelled.filter(~held).groupBy("Food_Type").count().orderBy(F.desc("count")).first()[0]
+    baseline = sum(truth[n] == overall for n in scored) / len(scored)
+    assert accuracy > baseline
+    print(f"held-out accuracy {accuracy:.3f}, majority baseline {baseline:.3f}")
