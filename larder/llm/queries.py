@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import byte_bpe
+from larder.llm import byte_bpe, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +38,10 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, fingerprint, component_id``: the SimHash of every document in
+    hexadecimal digits, and the smallest id among its near duplicates."""
+    groups = simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
