@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 RUN_BYTES = 1_000_000
 
 
-def _runs(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+def runs(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose values in ``column`` are small together."""
     values = batch.column(column)
     if pa.types.is_list(values.type):
@@ -47,7 +47,7 @@ def map_column(
         compute = make()
         for batch in batches:
             if batch.num_rows:
-                for run in _runs(batch, at):
+                for run in runs(batch, at):
                     arrays = [run.column(i) for i in kept] + compute(run.column(at))
                     yield pa.RecordBatch.from_arrays(arrays, names)
 

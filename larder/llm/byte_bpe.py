@@ -13,18 +13,20 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.batches import map_column
+
 # The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_WORDS = 600_000
-TREE_CELLS = 4_000_000
+REMEMBERED_WORDS = 300_000
+TREE_CELLS = 250_000
 LONG_PIECE = 512
 _NONE = np.int64(2**62)
 _POSITION = np.int64(2**32 - 1)
@@ -193,20 +195,16 @@ class ByteBpe:
         """
         cut = [_words(text) for text in texts]
         known = self.remembered
-        new = list({w for words in cut for w in words if w not in known})
+        new = set().union(*cut).difference(known)
         if len(known) + len(new) > REMEMBERED_WORDS:
             known.clear()
-            new = list({w for words in cut for w in words})
-        fresh = dict(zip(new, self.encode_words(new), strict=True))
+            new = set().union(*cut)
+        fresh = dict(zip(new, self.encode_words(list(new)), strict=True))
         if len(fresh) <= REMEMBERED_WORDS:
             known.update(fresh)
             fresh = known
         return [np.frombuffer(b"".join(map(fresh.__getitem__, words)), "<u4") for words in cut]
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes that the ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
-
 
 _LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 _TWO_SPACES = re.compile(r"\s\s")
@@ -228,37 +226,43 @@ def _codec(rank_file: bytes, pattern: str) -> ByteBpe:
     return _codecs[key]
 
 
-def _slices(texts: pd.Series, most: int = 8_000_000) -> Iterator[list[str]]:
-    """Runs of texts of about ``most`` characters, to bound what is held at once."""
-    run, held = [], 0
-    for text in texts:
-        run.append(text or "")
-        held += len(run[-1])
-        if held >= most:
-            yield run
-            run, held = [], 0
-    yield run
+def encode(
+    docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """``<id_col>, ids``: the token ids of every whole text, an array of integers.
 
+    A null or empty text has no ids. Repeated rows stay.
+    """
 
-def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
-    """Token ids of a text column, as an array of integers. Null counts as empty."""
-
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def make() -> Callable[[pa.Array], list[pa.Array]]:
         codec = _codec(rank_file, pattern)
-        for texts in batches:
-            yield pd.Series([ids.astype(np.int32) for run in _slices(texts) for ids in codec.encode(run)], dtype=object)
 
-    return encoded(text)
+        def compute(texts: pa.Array) -> list[pa.Array]:
+            ids = codec.encode([text or "" for text in texts.to_pylist()])
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            return [pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32))]
+
+        return compute
+
+    chosen = docs.select(F.col(id_col), F.col(text_col).alias("_text"))
+    return map_column(chosen, "_text", make, "ids array<int>")
+
+
+def decode(encoded: DataFrame, rank_file: bytes, ids_col: str = "ids") -> DataFrame:
+    """``encoded`` with ``ids_col`` replaced by ``decoded``: the bytes its ids
+    stand for, null for null ids."""
 
+    def make() -> Callable[[pa.Array], list[pa.Array]]:
+        tokens = _codec(rank_file, SPLIT_PATTERN).tokens
 
-def decode(ids: Column, rank_file: bytes) -> Column:
-    """The bytes that an array of token ids stands for. Null gives null."""
+        def compute(column: pa.Array) -> list[pa.Array]:
+            return [
+                pa.array(
+                    [None if ids is None else b"".join(map(tokens.__getitem__, ids)) for ids in column.to_pylist()],
+                    pa.binary(),
+                )
+            ]
 
-    @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(rank_file, SPLIT_PATTERN)
-        for column in batches:
-            yield pd.Series([None if ids is None else codec.decode(ids) for ids in column], dtype=object)
+        return compute
 
-    return decoded(ids)
+    return map_column(encoded, ids_col, make, "decoded binary")

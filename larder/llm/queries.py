@@ -31,12 +31,14 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None
     digests over time show that neither the texts nor the encoding changed.
     A null text counts as empty."""
     ranks = _tokenizer("byte_bpe_50k.tiktoken", tokenizers)
-    ids = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return ids.select(
+    encoded = byte_bpe.encode(_table(spark, folder, "documents"), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        "ids",
+    )
+    return byte_bpe.decode(encoded, ranks).withColumn("decoded", F.sha2("decoded", 256)).withColumnRenamed(
+        "decoded", "decoded_sha256"
     )
 
 
