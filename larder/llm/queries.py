@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import byte_bpe, simhash
+from larder.llm import byte_bpe, packing, quality_rules, simhash, token_counts, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +47,54 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     hexadecimal digits, and the smallest id among its near duplicates."""
     groups = simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def document_token_counts(
+    spark: SparkSession, folder: str, tokenizers: str | None = None, limit: int = 2048
+) -> DataFrame:
+    """``doc_id, n_bytes, n_tokens, over_limit``: the size of every document, and
+    whether it has more than ``limit`` tokens, the context of a small model."""
+    counts = token_counts.count_tokens(
+        _table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json", tokenizers).decode()
+    )
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def documents_by_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id``, the statistics that the rules use, ``base_failed`` and ``kept``
+    for every document."""
+    return quality_rules.judge(_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *(f"stats.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+        "base_failed",
+        "kept",
+    )
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's pieces in training sequences of 4096 tokens: ``doc_id,
+    start, length, ids_crc32, doc_tokens, sequence_id, offset``. The checksum
+    stands for the piece's ids; id 2 ends a document."""
+    pieces = packing.pack(
+        _table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json", tokenizers).decode(), end_id=2
+    )
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+# Host, path and verdict of the rules that crawled pages are judged by.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """``page_id, host, path, rule, verdict``: whether each page's URL may be
+    used, and by which of :data:`URL_RULES`. URLs that no rule fits are allowed."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge(_table(spark, folder, "pages"), rules).drop("url")
