@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import byte_bpe, packing, quality_rules, simhash, token_counts, url_filter
+from larder.llm import byte_bpe, main_text, nearest, packing, quality_rules, simhash, token_counts, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +98,15 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     used, and by which of :data:`URL_RULES`. URLs that no rule fits are allowed."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.judge(_table(spark, folder, "pages"), rules).drop("url")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """``page_id, url, text, n_chars``: the article of every crawled page."""
+    return main_text.extract(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """``query_id, rank, vec_id, score``: the ten nearest vectors of every
+    hundredth one, to watch how crowded the embedding space is."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest.nearest(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
