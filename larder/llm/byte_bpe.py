@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +26,13 @@ from larder.llm.batches import map_column
 
 # The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 TREE_CELLS = 250_000
 LONG_PIECE = 512
 _NONE = np.int64(2**62)
 _POSITION = np.int64(2**32 - 1)
 
-_codecs: dict[tuple[int, str], ByteBpe] = {}
+_codecs: dict[int, ByteBpe] = {}
 
 
 class ByteBpe:
@@ -41,11 +42,9 @@ class ByteBpe:
     Every single byte must have a rank.
     """
 
-    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, rank_file: bytes) -> None:
         pairs = (line.split() for line in rank_file.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.pattern = regex.compile(pattern)
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         merges = {}
         for token, rank in self.ranks.items():
@@ -181,7 +180,7 @@ class ByteBpe:
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of texts that the split pattern treats alone."""
-        pieces = [[p.encode("utf-8", "replace") for p in self.pattern.findall(w)] for w in words]
+        pieces = [[p.encode("utf-8", "replace") for p in _pieces(w)] for w in words]
         distinct = list({p for own in pieces for p in own})
         ids = dict(zip(distinct, self.encode_pieces(distinct), strict=True))
         return [b"".join(map(ids.__getitem__, own)) for own in pieces]
@@ -206,10 +205,16 @@ class ByteBpe:
         return [np.frombuffer(b"".join(map(fresh.__getitem__, words)), "<u4") for words in cut]
 
 
+_PIECE = regex.compile(SPLIT_PATTERN)
 _LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 _TWO_SPACES = re.compile(r"\s\s")
 
 
+def _pieces(word: str) -> list[str]:
+    """Matches of the split pattern; most words are one, letters after a space."""
+    return [word] if word[:1] == " " and word[1:].isalpha() else _PIECE.findall(word)
+
+
 def _words(text: str) -> list[str]:
     """Cut a text before each single space between two other characters."""
     if _TWO_SPACES.search(text):
@@ -218,24 +223,22 @@ def _words(text: str) -> list[str]:
     return [first, *[" " + word for word in rest]]
 
 
-def _codec(rank_file: bytes, pattern: str) -> ByteBpe:
+def _codec(rank_file: bytes) -> ByteBpe:
     """One codec for each rank file and Python worker."""
-    key = (hash(rank_file), pattern)
+    key = hash(rank_file)
     if key not in _codecs:
-        _codecs[key] = ByteBpe(rank_file, pattern)
+        _codecs[key] = ByteBpe(rank_file)
     return _codecs[key]
 
 
-def encode(
-    docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN
-) -> DataFrame:
+def encode(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``<id_col>, ids``: the token ids of every whole text, an array of integers.
 
     A null or empty text has no ids. Repeated rows stay.
     """
 
     def make() -> Callable[[pa.Array], list[pa.Array]]:
-        codec = _codec(rank_file, pattern)
+        codec = _codec(rank_file)
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             ids = codec.encode([text or "" for text in texts.to_pylist()])
@@ -253,15 +256,18 @@ def decode(encoded: DataFrame, rank_file: bytes, ids_col: str = "ids") -> DataFr
     stand for, null for null ids."""
 
     def make() -> Callable[[pa.Array], list[pa.Array]]:
-        tokens = _codec(rank_file, SPLIT_PATTERN).tokens
+        known = _codec(rank_file).ranks
+        tokens = pa.array(sorted(known, key=known.get), pa.large_binary())
+        places = pa.array(sorted(known.values()), pa.int32())
 
         def compute(column: pa.Array) -> list[pa.Array]:
-            return [
-                pa.array(
-                    [None if ids is None else b"".join(map(tokens.__getitem__, ids)) for ids in column.to_pylist()],
-                    pa.binary(),
-                )
-            ]
+            found = tokens.take(pc.index_in(column.flatten(), places))
+            ends = np.frombuffer(found.buffers()[1], np.int64)[found.offset :]
+            counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
+            # The bytes of a row's tokens lie side by side, so its ends suffice.
+            edges = pa.py_buffer(ends[np.append(0, np.cumsum(counts))])
+            whole = pa.Array.from_buffers(pa.large_binary(), len(column), [None, edges, found.buffers()[2]])
+            return [pc.if_else(column.is_valid(), whole, None).cast(pa.binary())]
 
         return compute
 
