@@ -11,10 +11,21 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import byte_bpe, main_text, nearest, packing, quality_rules, simhash, token_counts, url_filter
+from larder.llm import (
+    byte_bpe,
+    language,
+    main_text,
+    nearest,
+    packing,
+    quality_model,
+    quality_rules,
+    simhash,
+    token_counts,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,6 +36,12 @@ def _tokenizer(name: str, folder: str | None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
+def held_out() -> Column:
+    """True for the fifth of documents, by a checksum of their id, that no model
+    learns from, so that its quality can be measured on them."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
 def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256``: every document encoded
     to byte-level BPE ids and decoded again, with a digest of both. Equal
@@ -110,3 +127,26 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     hundredth one, to watch how crowded the embedding space is."""
     vectors = _table(spark, folder, "embeddings")
     return nearest.nearest(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, held_out, lang_pred, score, accepted``: the language of every
+    document, by a model trained on the given languages of the others."""
+    docs = _table(spark, folder, "documents")
+    model = language.train(docs.filter(~held_out()))
+    chosen = docs.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "text")
+    return language.predict(chosen, model)
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, held_out, score, predicted``: how likely every document is of
+    good quality, by a model trained on labels of the others. From 0.3 on a
+    document is worth keeping."""
+    docs = _table(spark, folder, "documents")
+    model = quality_model.train(docs, _table(spark, folder, "labels").filter(~held_out()))
+    chosen = docs.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "text")
+    return (
+        quality_model.score(chosen, model)
+        .drop("text")
+        .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    )
