@@ -32,7 +32,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _tokenizer(name: str, folder: str | None) -> bytes:
+def tokenizer(name: str, folder: str | None = None) -> bytes:
+    """Content of a tokenizer file."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
@@ -47,7 +48,7 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None
     to byte-level BPE ids and decoded again, with a digest of both. Equal
     digests over time show that neither the texts nor the encoding changed.
     A null text counts as empty."""
-    ranks = _tokenizer("byte_bpe_50k.tiktoken", tokenizers)
+    ranks = tokenizer("byte_bpe_50k.tiktoken", tokenizers)
     encoded = byte_bpe.encode(_table(spark, folder, "documents"), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -72,7 +73,7 @@ def document_token_counts(
     """``doc_id, n_bytes, n_tokens, over_limit``: the size of every document, and
     whether it has more than ``limit`` tokens, the context of a small model."""
     counts = token_counts.count_tokens(
-        _table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json", tokenizers).decode()
+        _table(spark, folder, "documents"), tokenizer("word_bpe_49k.json", tokenizers).decode()
     )
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
@@ -93,7 +94,7 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     start, length, ids_crc32, doc_tokens, sequence_id, offset``. The checksum
     stands for the piece's ids; id 2 ends a document."""
     pieces = packing.pack(
-        _table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json", tokenizers).decode(), end_id=2
+        _table(spark, folder, "documents"), tokenizer("word_bpe_49k.json", tokenizers).decode(), end_id=2
     )
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"

@@ -230,3 +230,20 @@ def near_duplicates(
     # and a fingerprint that very many rows share can be split.
     components = rooted.join(smallest, "root").select("fingerprint", "component_id").checkpoint()
     return marked.join(components, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_bits: int = 4
+) -> DataFrame:
+    """``docs`` with one row of each component of :func:`near_duplicates`: that of
+    the smallest id. Rows without an id go by a hash of their text, after all
+    others. Of repeated rows one stays."""
+    key = "_near_duplicate_key"
+    text_key = F.shiftrightunsigned(F.xxhash64(text_col), 2) + F.lit(1 << 62)
+    keyed = docs.withColumn(key, F.coalesce(F.col(id_col).cast("long"), text_key))
+    groups = near_duplicates(keyed, key, text_col, shingle_words, max_bits)
+    first = groups.filter(F.col(key) == F.col("component_id")).groupBy(key).count()
+    # Texts are only shuffled to compare rows that share an id.
+    once = keyed.join(first.filter("count = 1"), key, "left_semi")
+    repeated = keyed.join(first.filter("count > 1"), key, "left_semi").dropDuplicates([key])
+    return once.unionByName(repeated).drop(key)
