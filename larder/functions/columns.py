@@ -40,8 +40,9 @@ PENDING = "Pending"
 CANCELLED = "Cancelled"
 
 # An integer field as it may be written in a CSV file: optional sign, digits,
-# optionally a decimal point followed only by zeros ("12.0" is 12).
-INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
+# optionally a decimal point followed only by zeros ("12.0" is 12). Nothing may
+# follow, not even the line break that "$" allows.
+INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?\z"
 
 
 def col(c: str | Column) -> Column:

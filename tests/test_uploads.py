@@ -12,6 +12,7 @@ import pytest
 from larder import schemas
 from larder.functions.columns import MISSING_TOKENS
 from larder.plans import jobs
+from larder.sources import uploads
 from tests.conftest import data_dir
 
 INTEGER = re.compile(r"^[+-]?[0-9]+(\.0*)?$")
@@ -81,3 +82,36 @@ def test_refresh_reports_rebuilt_tables(spark):
     listings = _expected("sf0.01", "food_listings")[0]
     total = sum(r[2] for r in listings if r[2] is not None)
     assert tuple(row) == (providers, receivers, total)
+
+
+def test_long_fields_and_line_breaks_in_numbers(spark):
+    long = "x" * 200_000
+    body = f'Receiver_ID,Name,City,Contact\n1,{long},Oslo,5\n"2\n",Haven,Lima,6\n'
+    files = spark.createDataFrame(
+        [(1, "receivers", "a.csv", None, body)], "upload_id long, kind string, file_name string, uploaded_at timestamp, body string"
+    )
+    records = uploads.records(files).persist()
+    assert [(r["Receiver_ID"], len(r["Name"])) for r in uploads.typed_records(records, "receivers").collect()] == [(1, 200_000)]
+    assert [tuple(r) for r in uploads.bad_fields(records).collect()] == [(1, 2, "receivers", "Receiver_ID", "2\n")]
+
+
+def test_files_are_read_by_their_own_header(spark, tmp_path):
+    from larder.sources.csv_files import read_csv_table, rejected_csv_rows
+
+    (tmp_path / "a.csv").write_text("Receiver_ID,Name,City,Contact\n1,Haven,Oslo,5\n")
+    (tmp_path / "b.csv").write_text("City,Name,Receiver_ID\nBergen,Bob,2\nLima,Eve,x\n")
+    rows = read_csv_table(spark, str(tmp_path), "receivers").collect()
+    assert sorted(map(tuple, rows)) == [(1, "Haven", "Oslo", "5"), (2, "Bob", "Bergen", None)]
+    assert rejected_csv_rows(spark, str(tmp_path), "receivers").count() == 1
+    ordered = read_csv_table(spark, str(tmp_path), "receivers", keep_row_order=True)
+    assert {r["_row_order"]["file"].rsplit("/", 1)[1] for r in ordered.collect()} == {"a.csv", "b.csv"}
+
+
+def test_unreadable_timestamps_are_rejected(spark, tmp_path):
+    from larder.sources.csv_files import read_csv_table, rejected_csv_rows
+
+    (tmp_path / "c.csv").write_text(
+        "Claim_ID,Food_ID,Receiver_ID,Status,Claimed_At\n1,1,1,Completed,2025-01-01 10:00:00\n2,1,1,Completed,soon\n"
+    )
+    assert [r["Claim_ID"] for r in read_csv_table(spark, str(tmp_path), "claims").collect()] == [1]
+    assert rejected_csv_rows(spark, str(tmp_path), "claims").count() == 1
