@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 _PART_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
-def number_rows(df: DataFrame, order_by: list[str], name: str = "position") -> DataFrame:
-    """``df`` with ``name`` = 1..n following ``order_by`` ascending (NULL first).
+def number_rows(df: DataFrame, order_by: list[str], name: str = "position", kind: str = "int") -> DataFrame:
+    """``df`` with ``name`` = 1..n, of type ``kind``, following ``order_by`` ascending (NULL first).
 
     The order key should be unique; rows with equal keys get distinct
     numbers in an unspecified order. The range-partitioned, sorted rows are
@@ -51,7 +51,7 @@ def number_rows(df: DataFrame, order_by: list[str], name: str = "position") -> D
     )
     return (
         ordered.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_idx") + 1).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.col("_idx") + 1).cast(kind))
         .drop("_rid", "_part", "_idx", "_offset")
     )
 
@@ -65,7 +65,7 @@ def number_rows_within(
     number before each group's first row, so a group holding most of the
     rows is still spread over many tasks.
     """
-    numbered = number_rows(df, [group, order_by], "_global")
+    numbered = number_rows(df, [group, order_by], "_global", "bigint")
     starts = numbered.groupBy(group).agg(F.min("_global").alias("_start"))
     return (
         numbered.join(starts, group)

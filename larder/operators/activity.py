@@ -138,7 +138,7 @@ def receiver_activity(claims: DataFrame, listings: DataFrame) -> DataFrame:
         with_receiver.filter((F.col("Status") == COMPLETED) & F.col("Food_ID").isNotNull())
         .groupBy("Receiver_ID", "Food_ID")
         .agg(F.count(F.lit(1)).alias("n"))
-        .join(listing_quantity_by_food(listings).select("Food_ID", "quantity"), "Food_ID")
+        .join(listings.select("Food_ID", F.col("Quantity").alias("quantity")), "Food_ID")
         .groupBy("Receiver_ID")
         .agg(F.sum(F.col("quantity") * F.col("n")).alias("quantity_completed"))
     )

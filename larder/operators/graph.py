@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 from larder.functions.columns import digits_only
 from larder.functions.text import fold_text
 
-# Safety stop: the algorithm needs O(log^2 n) rounds, far below this.
-MAX_ROUNDS = 200
-
 
 def _oriented(edges: DataFrame) -> DataFrame:
     """Edges as (larger, smaller), without self loops or repeats."""
@@ -68,11 +65,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of an edge list ``u, v``;
     ``component`` is the smallest node of the node's component."""
     current = _oriented(edges).checkpoint()
-    rounds = 0
     while not _is_star_forest(current):
-        rounds += 1
-        if rounds > MAX_ROUNDS:
-            raise RuntimeError("connected components did not converge")
         current = _small_star(_large_star(current)).checkpoint()
     # Every edge now links a node to the root of its star.
     leaves = current.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -216,34 +216,38 @@ def claim_completion_model(claims: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-# Days forecast after the last day of data, and weeks of history averaged.
+# Days forecast after the last day of data.
 FORECAST_DAYS = 7
-HISTORY_WEEKS = 4
 
 
-def daily_claims_forecast(claims: DataFrame, receivers: DataFrame) -> DataFrame:
-    """``city, day, forecast_claims`` for each of the FORECAST_DAYS days
-    after the last claim day: per receiver City, the mean number of claims
-    on the same weekday over the last HISTORY_WEEKS weeks (days without
-    claims count as 0)."""
-    days = claims.select(utc_day("Claimed_At").alias("day"))
-    last = days.select(F.max("day")).scalar()
-    start = F.date_sub(last, 7 * HISTORY_WEEKS - 1)
+def daily_claims_forecast(claims: DataFrame, receivers: DataFrame, weeks: int = 4) -> DataFrame:
+    """``city, day, forecast_claims`` for every receiver City and each of the
+    :data:`FORECAST_DAYS` days after the last claim day: the mean number of
+    claims on that weekday over the last ``weeks`` weeks, 0 without any."""
+    last = claims.select(F.max(utc_day("Claimed_At"))).scalar()
     per_receiver = (
         claims.filter(F.col("Receiver_ID").isNotNull())
         .withColumn("day", utc_day("Claimed_At"))
-        .filter(F.col("day") >= start)
+        .filter(F.col("day") > F.date_sub(last, 7 * weeks))
         .groupBy("Receiver_ID", F.dayofweek("day").alias("weekday"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    per_city = (
+    days = F.sequence(F.date_add(last, 1), F.date_add(last, FORECAST_DAYS))
+    # Each city brings a row of 0 for every day, so none can be missing.
+    expected = (
+        receivers.select("City").distinct().select("City", F.explode(days).alias("day"))
+        .select(F.col("City").alias("city"), F.dayofweek("day").alias("weekday"), "day", F.lit(0).cast("bigint").alias("n"))
+    )
+    seen = (
         per_receiver.join(receivers.select("Receiver_ID", "City"), "Receiver_ID")
         .groupBy(F.col("City").alias("city"), "weekday")
-        .agg((F.sum("n") / F.lit(float(HISTORY_WEEKS))).alias("forecast_claims"))
+        .agg(F.sum("n").alias("n"))
+        .withColumn("day", F.lit(None).cast("date"))
     )
-    horizon = (
-        claims.sparkSession.range(1, FORECAST_DAYS + 1)
-        .select(F.date_add(last, F.col("id").cast("int")).alias("day"))
-        .withColumn("weekday", F.dayofweek("day"))
+    return (
+        expected.unionByName(seen)
+        .groupBy("city", "weekday")
+        .agg(F.max("day").alias("day"), (F.sum("n") / F.lit(float(weeks))).alias("forecast_claims"))
+        .filter(F.col("day").isNotNull())
+        .select("city", "day", "forecast_claims")
     )
-    return per_city.join(horizon, "weekday").select("city", "day", "forecast_claims")

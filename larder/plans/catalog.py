@@ -1,7 +1,6 @@
 """The fifteen reports by name: run one, chart them, publish them.
 
-``REPORTS`` maps each report's name to its dashboard title and a function
-of the table set. The contact report is the only one with a parameter, the
+``REPORTS`` maps each report's name to a function of the table set. The contact report is the only one with a parameter, the
 city, which is bound when it runs.
 """
 
@@ -9,8 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,98 +18,50 @@ from larder.operators import metrics, reports
 from larder.sinks.store import TableStore
 from larder.sources.tables import Tables
 
-
-# Report writes submitted at the same time by publish_report_snapshots.
-PARALLEL_WRITES = 4
-
-# The dashboard's titles of its fifteen reports, in its order; a report can
-# be asked for by title as well as by name.
-TITLES = (
-    "1. Total Providers by City",
-    "2. Total Receivers by City",
-    "3. Top Providers by Quantity Donated",
-    "4. Contact info of food providers in a specific city",
-    "5. Receivers who claimed the most food",
-    "6. Total quantity of food available from all providers",
-    "7. City having the highest number of food listings",
-    "8. Most commonly available food types",
-    "9. Claims Count per Food Item",
-    "10. Top Provider by Number of Claims",
-    "11. Claims Status Percentages",
-    "12. Average Quantity of Claimed Food per receiver",
-    "13. Most Claimed Meal Type",
-    "14. Total Donated Quantity per Provider",
-    "15. City that received the highest total quantity of claimed food",
-)
-
-
-@dataclass(frozen=True)
-class Report:
-    title: str
-    run: Callable[..., DataFrame]
-
-
-def _runs() -> dict[str, Callable[..., DataFrame]]:
-    """Report name -> how to compute it from a table set, in title order."""
-    return {
-        "providers_by_city": lambda t, **_: reports.providers_by_city(t.providers),
-        "receivers_by_city": lambda t, **_: reports.receivers_by_city(t.receivers),
-        "quantity_by_provider_type": lambda t, **_: reports.quantity_by_provider_type(
-            t.food_listings
-        ),
-        "provider_contacts_in_city": lambda t, city=None, **_: reports.provider_contacts_in_city(
-            t.providers, city
-        ),
-        "top_receivers_by_claims": lambda t, **_: reports.top_receivers_by_claims(
-            t.claims, t.receivers
-        ),
-        "total_quantity_available": lambda t, **_: reports.total_quantity_available(
-            t.food_listings
-        ),
-        "top_city_by_listings": lambda t, **_: reports.top_city_by_listings(t.food_listings),
-        "quantity_by_food_type": lambda t, **_: reports.quantity_by_food_type(t.food_listings),
-        "claims_per_food_item": lambda t, **_: reports.claims_per_food_item(
-            t.claims, t.food_listings
-        ),
-        "top_provider_by_completed_claims": lambda t, **_: reports.top_provider_by_completed_claims(
-            t.claims, t.food_listings, t.providers
-        ),
-        "claim_status_share": lambda t, **_: reports.claim_status_share(t.claims),
-        "avg_quantity_per_receiver": lambda t, **_: reports.avg_quantity_per_receiver(
-            t.claims, t.food_listings, t.receivers
-        ),
-        "top_meal_type_by_claims": lambda t, **_: reports.top_meal_type_by_claims(
-            t.claims, t.food_listings
-        ),
-        "quantity_per_provider": lambda t, **_: reports.quantity_per_provider(
-            t.food_listings, t.providers
-        ),
-        "top_city_by_claimed_quantity": lambda t, **_: reports.top_city_by_claimed_quantity(
-            t.claims, t.food_listings, t.receivers
-        ),
-    }
-
-
-REPORTS: dict[str, Report] = {
-    name: Report(title, run) for (name, run), title in zip(_runs().items(), TITLES)
+REPORTS: dict[str, Callable[..., DataFrame]] = {
+    "providers_by_city": lambda t, **_: reports.providers_by_city(t.providers),
+    "receivers_by_city": lambda t, **_: reports.receivers_by_city(t.receivers),
+    "quantity_by_provider_type": lambda t, **_: reports.quantity_by_provider_type(
+        t.food_listings
+    ),
+    "provider_contacts_in_city": lambda t, city=None, **_: reports.provider_contacts_in_city(
+        t.providers, city
+    ),
+    "top_receivers_by_claims": lambda t, **_: reports.top_receivers_by_claims(
+        t.claims, t.receivers
+    ),
+    "total_quantity_available": lambda t, **_: reports.total_quantity_available(
+        t.food_listings
+    ),
+    "top_city_by_listings": lambda t, **_: reports.top_city_by_listings(t.food_listings),
+    "quantity_by_food_type": lambda t, **_: reports.quantity_by_food_type(t.food_listings),
+    "claims_per_food_item": lambda t, **_: reports.claims_per_food_item(
+        t.claims, t.food_listings
+    ),
+    "top_provider_by_completed_claims": lambda t, **_: reports.top_provider_by_completed_claims(
+        t.claims, t.food_listings, t.providers
+    ),
+    "claim_status_share": lambda t, **_: reports.claim_status_share(t.claims),
+    "avg_quantity_per_receiver": lambda t, **_: reports.avg_quantity_per_receiver(
+        t.claims, t.food_listings, t.receivers
+    ),
+    "top_meal_type_by_claims": lambda t, **_: reports.top_meal_type_by_claims(
+        t.claims, t.food_listings
+    ),
+    "quantity_per_provider": lambda t, **_: reports.quantity_per_provider(
+        t.food_listings, t.providers
+    ),
+    "top_city_by_claimed_quantity": lambda t, **_: reports.top_city_by_claimed_quantity(
+        t.claims, t.food_listings, t.receivers
+    ),
 }
 
 
-def report_name(name_or_title: str) -> str:
-    """Accept a report name or its dashboard title."""
-    if name_or_title in REPORTS:
-        return name_or_title
-    wanted = name_or_title.strip()
-    for name, report in REPORTS.items():
-        if report.title == wanted:
-            return name
-    raise KeyError(f"no report named {name_or_title!r}")
-
-
 def run_report(tables: Tables, name: str, city: str | None = None) -> DataFrame:
-    """Run one report chosen by name or title, binding ``city`` where the
-    report takes it."""
-    return REPORTS[report_name(name)].run(tables, city=city)
+    """Run one report chosen by name, binding ``city`` where the report takes it."""
+    if name not in REPORTS:
+        raise KeyError(f"no report named {name!r}")
+    return REPORTS[name](tables, city=city)
 
 
 def chart_series(name: str, df: DataFrame) -> DataFrame | None:
@@ -140,102 +90,29 @@ def report_chart_series(tables: Tables, city: str | None) -> DataFrame:
     return out
 
 
-def snapshot_path(store: TableStore, run_date: dt.date, report: str) -> str:
-    """The folder holding one published report of one run date."""
-    return f"{store.root}/snapshots/run_date={run_date.isoformat()}/report={report}"
+def snapshot(store: TableStore, run_date: dt.date, report: str) -> DataFrame | None:
+    """A report as last published for a date, None if it never was."""
+    return store.current(f"snapshots/{run_date.isoformat()}/{report}")
 
 
 def publish_report_snapshots(
     tables: Tables, run_date: dt.date, city: str | None, store: TableStore
 ) -> DataFrame:
     """Write every report and the headline metrics to its own folder under
-    the run date, ``<workspace>/snapshots/run_date=<date>/report=<name>/``.
-
-    Each write replaces only its own ``(run_date, report)`` folder (dynamic
-    partition overwrite): Spark stages the files and swaps the folder in when
-    the job commits, so readers never see a half-written result and other
-    dates and reports are untouched. Read one result with
-    ``spark.read.parquet(<that folder>)``. Returns ``report, rows`` per
-    result written.
+    the run date; returns ``report, rows`` per result.
+
+    All are written first and made current together, so a failure leaves the
+    date's earlier results whole, and other dates are untouched. Read one with
+    :func:`snapshot`.
     """
-    spark = tables.spark
     results = {name: run_report(tables, name, city) for name in REPORTS}
     results["headline_metrics"] = metrics.headline_metrics(
         tables.providers, tables.receivers, tables.food_listings
     )
-
-    base = f"{store.root}/snapshots"
-
-    def write(name: str) -> DataFrame:
-        (
-            results[name]
-            .withColumn("run_date", F.lit(run_date))
-            .withColumn("report", F.lit(name))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_date", "report")
-            .parquet(base)
-        )
-        written = spark.read.parquet(snapshot_path(store, run_date, name))
-        return written.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"))
-
-    # The writes are independent Spark jobs; submitting a few at a time lets
-    # small reports share the cluster instead of queueing behind each other.
-    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
-        parts = list(pool.map(write, results))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-# Reference SQL of each report (the contact report for one fixed city), and
-# the first two columns of the chartable ones.
-_REPORT_SQL = {
-    "providers_by_city": reports.PROVIDERS_BY_CITY_SQL,
-    "receivers_by_city": reports.RECEIVERS_BY_CITY_SQL,
-    "quantity_by_provider_type": reports.QUANTITY_BY_PROVIDER_TYPE_SQL,
-    "provider_contacts_in_city": reports.PROVIDER_CONTACTS_IN_CITY_SQL,
-    "top_receivers_by_claims": reports.TOP_RECEIVERS_BY_CLAIMS_SQL,
-    "total_quantity_available": reports.TOTAL_QUANTITY_AVAILABLE_SQL,
-    "top_city_by_listings": reports.TOP_CITY_BY_LISTINGS_SQL,
-    "quantity_by_food_type": reports.QUANTITY_BY_FOOD_TYPE_SQL,
-    "claims_per_food_item": reports.CLAIMS_PER_FOOD_ITEM_SQL,
-    "top_provider_by_completed_claims": reports.TOP_PROVIDER_BY_COMPLETED_CLAIMS_SQL,
-    "claim_status_share": reports.CLAIM_STATUS_SHARE_SQL,
-    "avg_quantity_per_receiver": reports.AVG_QUANTITY_PER_RECEIVER_SQL,
-    "top_meal_type_by_claims": reports.TOP_MEAL_TYPE_BY_CLAIMS_SQL,
-    "quantity_per_provider": reports.QUANTITY_PER_PROVIDER_SQL,
-    "top_city_by_claimed_quantity": reports.TOP_CITY_BY_CLAIMED_QUANTITY_SQL,
-}
-_CHART_COLUMNS = {
-    "providers_by_city": ("City", "provider_count"),
-    "receivers_by_city": ("City", "receiver_count"),
-    "quantity_by_provider_type": ("Provider_Type", "total_quantity"),
-    "top_receivers_by_claims": ("Receiver_Name", "Total_Claims"),
-    "top_city_by_listings": ("City", "total_listings"),
-    "quantity_by_food_type": ("Food_Type", "total_quantity_available"),
-    "claims_per_food_item": ("Food_Name", "total_claims"),
-    "top_provider_by_completed_claims": ("Name", "successful_claims"),
-    "claim_status_share": ("Status", "total_claims"),
-    "avg_quantity_per_receiver": ("receiver_name", "avg_quantity_claimed"),
-    "top_meal_type_by_claims": ("Meal_Type", "total_claims"),
-    "quantity_per_provider": ("provider_name", "total_quantity_donated"),
-    "top_city_by_claimed_quantity": ("city", "total_quantity_claimed"),
-}
-
-RUN_NAMED_REPORT_SQL = reports.TOP_CITY_BY_CLAIMED_QUANTITY_SQL
-
-REPORT_CHART_SERIES_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report, CAST({x} AS VARCHAR) AS x, CAST({y} AS DOUBLE) AS y "
-    f"FROM ({_REPORT_SQL[name].strip()}) AS r"
-    for name, (x, y) in _CHART_COLUMNS.items()
-)
-
-PUBLISH_REPORT_SNAPSHOTS_SQL = "\nUNION ALL\n".join(
-    [
-        f"SELECT '{name}' AS report, COUNT(*) AS rows FROM ({sql.strip()}) AS r"
-        for name, sql in _REPORT_SQL.items()
+    prefix = f"snapshots/{run_date.isoformat()}/"
+    written = store.save_all({prefix + name: result for name, result in results.items()})
+    counts = [
+        df.agg(F.lit(name.removeprefix(prefix)).alias("report"), F.count(F.lit(1)).alias("rows"))
+        for name, df in written.items()
     ]
-    + ["SELECT 'headline_metrics' AS report, COUNT(*) AS rows FROM (SELECT 1) AS r"]
-)
+    return reduce(DataFrame.unionByName, counts)

@@ -196,32 +196,32 @@ def contact_call_links(spark: SparkSession, folder: str) -> DataFrame:
 # Provider changes: each writes a new providers version ---------------------
 
 
-def _save_providers(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return TableStore(spark).save(df, "providers")
+def _save_providers(spark: SparkSession, folder: str, df: DataFrame) -> DataFrame:
+    return TableStore.of(spark, folder).save(df, "providers")
 
 
 def insert_providers(spark: SparkSession, folder: str) -> DataFrame:
     """Append every provider added through the form; writes a new providers version."""
     t = Tables(spark, folder)
-    return _save_providers(spark, changes.insert_providers(t.providers, t.provider_edits))
+    return _save_providers(spark, folder, changes.insert_providers(t.providers, t.provider_edits))
 
 
 def delete_providers(spark: SparkSession, folder: str) -> DataFrame:
     """Remove providers whose id was submitted for deletion; writes a new version."""
     t = Tables(spark, folder)
-    return _save_providers(spark, changes.delete_providers(t.providers, t.provider_edits))
+    return _save_providers(spark, folder, changes.delete_providers(t.providers, t.provider_edits))
 
 
 def update_provider_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Apply each id's latest contact update; writes a new providers version."""
     t = Tables(spark, folder)
-    return _save_providers(spark, changes.update_provider_contacts(t.providers, t.provider_edits))
+    return _save_providers(spark, folder, changes.update_provider_contacts(t.providers, t.provider_edits))
 
 
 def apply_provider_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the whole change log in submission order; writes a new version."""
     t = Tables(spark, folder)
-    return _save_providers(spark, changes.apply_provider_edits(t.providers, t.provider_edits))
+    return _save_providers(spark, folder, changes.apply_provider_edits(t.providers, t.provider_edits))
 
 
 def provider_edit_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,7 +245,7 @@ def claims_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """The wide claim table with listing, provider and receiver details; written."""
     t = Tables(spark, folder)
     enriched = activity.claims_enriched(t.claims, t.food_listings, t.providers, t.receivers)
-    return TableStore(spark).save(enriched, "claims_enriched")
+    return TableStore.of(spark, folder).save(enriched, "claims_enriched")
 
 
 def provider_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,17 +374,17 @@ def multi_claimed_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ingest_kind(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     t = Tables(spark, folder)
+    store = TableStore.of(spark, folder)
     kind_uploads = uploads.distinct_uploads(
         t.csv_uploads.filter(F.col("kind") == kind)
     )
     recs = uploads.records(kind_uploads).persist(StorageLevel.MEMORY_AND_DISK)
+    bad = uploads.bad_fields(recs)
+    quarantined = store.current("csv_quarantine")
+    if quarantined is not None:  # the other kinds' fields stay
+        bad = bad.unionByName(quarantined.filter(F.col("kind") != kind))
     try:
-        written = TableStore(spark).save_all(
-            {
-                kind: uploads.typed_records(recs, kind),
-                f"{kind}_quarantine": uploads.bad_fields(recs),
-            }
-        )
+        written = store.save_all({kind: uploads.typed_records(recs, kind), "csv_quarantine": bad})
     finally:
         recs.unpersist()
     return written[kind]
@@ -413,7 +413,7 @@ def ingest_claims_csv(spark: SparkSession, folder: str) -> DataFrame:
 def csv_reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every bad integer field of every uploaded file; writes the quarantine."""
     bad = uploads.quarantine(Tables(spark, folder).csv_uploads)
-    return TableStore(spark).save(bad, "csv_quarantine")
+    return TableStore.of(spark, folder).save(bad, "csv_quarantine")
 
 
 def refresh_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -426,7 +426,7 @@ def refresh_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
     try:
         tables = {kind: uploads.typed_records(recs, kind) for kind in uploads.KINDS}
         tables["csv_quarantine"] = uploads.bad_fields(recs)
-        written = TableStore(spark).save_all(tables)
+        written = TableStore.of(spark, folder).save_all(tables)
     finally:
         recs.unpersist()
     return metrics.headline_metrics(
@@ -443,7 +443,7 @@ def run_named_report(
     name: str = "top_city_by_claimed_quantity",
     city: str | None = DEFAULT_CONTACT_CITY,
 ) -> DataFrame:
-    """Run one of the fifteen reports by name or title, binding the city."""
+    """Run one of the fifteen reports by name, binding the city."""
     return catalog.run_report(Tables(spark, folder), name, city)
 
 
@@ -462,7 +462,7 @@ def publish_report_snapshots(
 ) -> DataFrame:
     """Write every report and the headline numbers under a run date."""
     day = run_date or dt.datetime.now(dt.timezone.utc).date()
-    return catalog.publish_report_snapshots(Tables(spark, folder), day, city, TableStore(spark))
+    return catalog.publish_report_snapshots(Tables(spark, folder), day, city, TableStore.of(spark, folder))
 
 
 # Network and duplicate groups -------------------------------------------------

@@ -1,6 +1,7 @@
 """Where jobs write: versioned tables, snapshots and streaming state.
 
-All output lives under one *workspace* folder, which must be visible to
+All output lives under one *workspace* folder, in a part of its own for each
+folder of source tables. The workspace must be visible to
 every executor (HDFS, an object store, a shared mount). It is the session
 setting ``larder.workspace`` if given, else ``<spark.checkpoint.dir>/larder``
 because the checkpoint folder is by definition shared by the cluster.
@@ -17,6 +18,7 @@ leaves the previous versions in place.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -49,27 +51,15 @@ def new_version() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def _normalise(path: str) -> str:
-    return path.split("://", 1)[-1].lstrip("/").rstrip("/")
+def write_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a new Parquet table. An existing folder is refused, as
+    Spark would delete it before reading it, and ``df`` may come from there."""
+    df.write.mode("errorifexists").parquet(path)
 
 
-def check_not_reading(df: DataFrame, target: str) -> None:
-    """Refuse to write to a folder that holds any file ``df`` reads.
-
-    Spark deletes an overwritten folder before it has read it, so such a
-    write would destroy its own input.
-    """
-    target_key = _normalise(target) + "/"
-    for f in df.inputFiles():
-        if _normalise(f).startswith(target_key):
-            raise ValueError(f"refusing to write {target}: the job reads {f}")
-
-
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path`` with ``df``, refusing when
-    ``df`` reads from that folder (Spark would delete the input first)."""
-    check_not_reading(df, path)
-    df.write.mode("overwrite").parquet(path)
+def source_key(folder: str) -> str:
+    """A short name for a table folder, so that results of several stay apart."""
+    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
 
 
 class TableStore:
@@ -79,6 +69,11 @@ class TableStore:
         self.spark = spark
         self.root = (root or workspace(spark)).rstrip("/")
 
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> TableStore:
+        """The store of the tables that jobs over ``folder`` publish."""
+        return cls(spark, f"{workspace(spark)}/sources/{source_key(folder)}")
+
     def version_path(self, table: str, version: str) -> str:
         return f"{self.root}/tables/{table}/v={version}"
 
@@ -90,8 +85,7 @@ class TableStore:
         """Write ``df`` as a new, not yet current, version of ``table``."""
         version = new_version()
         path = self.version_path(table, version)
-        check_not_reading(df, path)
-        df.write.mode("errorifexists").parquet(path)
+        write_table(df, path)
         return version
 
     def publish(self, versions: dict[str, str]) -> None:

@@ -9,12 +9,15 @@ changing report types, and so that only the columns a query names are read.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import schemas
+from larder.sinks.store import TableStore
+
+# Session setting: read the tables that earlier jobs published, where there are any.
+READ_PUBLISHED = "larder.read_published"
 
 # Name of the hidden row-order column (see :func:`with_row_order`).
 ROW_ORDER = "_row_order"
@@ -33,14 +36,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class Tables:
     """The tables of one folder, read lazily on first use.
 
-    With a ``store`` (a :class:`larder.sinks.store.TableStore`), a table
-    that has a published version there is read from that version instead,
-    so reports and lookups see the result of earlier change and load jobs.
+    With a ``store``, a table that has a published version there is read from
+    that version instead, so reports and lookups see the result of earlier
+    change and load jobs, and further changes build on it. With the session
+    setting :data:`READ_PUBLISHED` that holds for every job, with the store of
+    its folder.
     """
 
     spark: SparkSession
     folder: str
-    store: Any = None
+    store: TableStore | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
@@ -48,8 +53,11 @@ class Tables:
         raise AttributeError(name)
 
     def get(self, name: str) -> DataFrame:
-        if self.store is not None:
-            current = self.store.current(name)
+        store = self.store
+        if store is None and self.spark.conf.get(READ_PUBLISHED, "false") == "true":
+            store = TableStore.of(self.spark, self.folder)
+        if store is not None:
+            current = store.current(name)
             if current is not None:
                 return current.select(
                     *[

@@ -10,26 +10,23 @@ which together gives exactly-once results across stops and restarts.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from larder import schemas
-from larder.sinks.store import TableStore, workspace
+from larder.sinks.store import TableStore, source_key, workspace
 from larder.sources.tables import table_path
 
 
 # Bumped whenever a job's state or output layout changes, so a new layout
 # never restarts from a checkpoint written by an older one.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def stream_root(spark: SparkSession, job: str, source_folder: str) -> str:
-    key = hashlib.sha1(source_folder.rstrip("/").encode()).hexdigest()[:16]
-    return f"{workspace(spark)}/streams/{job}/v{STATE_VERSION}/{key}"
+    return f"{workspace(spark)}/streams/{job}/v{STATE_VERSION}/{source_key(source_folder)}"
 
 
 def _bare(path: str) -> str:

@@ -5,18 +5,18 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from larder.plans import catalog, jobs
 from larder.sinks.store import TableStore
-from larder.sources.tables import Tables
+from larder.sources.tables import READ_PUBLISHED, Tables
 from tests.conftest import data_dir
 
 
-def test_run_by_name_or_title(spark):
+def test_run_by_name(spark):
     t = Tables(spark, data_dir("sf0.01"))
-    by_name = catalog.run_report(t, "claims_per_food_item").collect()
-    by_title = catalog.run_report(t, "9. Claims Count per Food Item").collect()
-    assert by_name == by_title
+    assert catalog.run_report(t, "claims_per_food_item").columns == ["Food_Name", "total_claims"]
     with pytest.raises(KeyError):
         catalog.run_report(t, "no such report")
 
@@ -51,13 +51,29 @@ def test_snapshots_replace_only_their_date(spark):
     jobs.publish_report_snapshots(spark, folder, second).collect()
     again = {r["report"]: r["rows"] for r in jobs.publish_report_snapshots(spark, folder, first).collect()}
     assert again == counts
-    store = TableStore(spark)
+    store = TableStore.of(spark, folder)
     for day in (first, second):
-        snap = spark.read.parquet(catalog.snapshot_path(store, day, "claim_status_share"))
+        snap = catalog.snapshot(store, day, "claim_status_share")
         assert snap.columns == ["Status", "total_claims", "percentage"]
         assert snap.count() == counts["claim_status_share"]
 
 
+def test_empty_reports_are_published_and_a_failure_changes_nothing(spark, monkeypatch):
+    folder, day = data_dir("sf0.001"), dt.date(2025, 7, 3)
+    counts = {r["report"]: r["rows"] for r in jobs.publish_report_snapshots(spark, folder, day, city="nowhere").collect()}
+    assert counts["provider_contacts_in_city"] == 0 and len(counts) == 16
+    store = TableStore.of(spark, folder)
+    before = store.current_version(f"snapshots/{day}/claim_status_share")
+
+    def fail(tables, city=None):
+        return tables.claims.select(F.raise_error(F.lit("broken")))
+
+    monkeypatch.setitem(catalog.REPORTS, "top_city_by_claimed_quantity", fail)
+    with pytest.raises(PySparkException):
+        jobs.publish_report_snapshots(spark, folder, day)
+    assert store.current_version(f"snapshots/{day}/claim_status_share") == before
+
+
 def test_reports_read_the_published_providers(spark):
     import tempfile
 
@@ -84,14 +100,37 @@ def test_reports_read_loaded_tables(spark):
     import tempfile
 
     folder = data_dir("sf0.01")
-    store = TableStore(spark, tempfile.mkdtemp(prefix="larder-loaded-"))
     previous = spark.conf.get("larder.workspace")
-    spark.conf.set("larder.workspace", store.root)
+    spark.conf.set("larder.workspace", tempfile.mkdtemp(prefix="larder-loaded-"))
     try:
         jobs.refresh_dashboard_tables(spark, folder).collect()
+        store = TableStore.of(spark, folder)
     finally:
         spark.conf.set("larder.workspace", previous)
     live = Tables(spark, folder, store=store)
     assert live.claims.schema == Tables(spark, folder).claims.schema
     assert live.claims.count() == store.current("claims").count()
     assert catalog.run_report(live, "claim_status_share").count() > 0
+
+
+def test_changes_build_on_published_tables_when_asked(spark):
+    import tempfile
+
+    folder = data_dir("sf0.001")
+    previous = spark.conf.get("larder.workspace")
+    spark.conf.set("larder.workspace", tempfile.mkdtemp(prefix="larder-published-"))
+    spark.conf.set(READ_PUBLISHED, "true")
+    try:
+        added = jobs.insert_providers(spark, folder).count()
+        left = jobs.delete_providers(spark, folder).count()
+        total = jobs.providers_by_city(spark, folder).agg({"provider_count": "sum"}).first()[0]
+        names = jobs.provider_directory(spark, folder).count()
+        assert jobs.providers_by_city(spark, data_dir("odd")).count() > 0
+    finally:
+        spark.conf.unset(READ_PUBLISHED)
+        spark.conf.set("larder.workspace", previous)
+    original = Tables(spark, folder)
+    new = original.provider_edits.filter("action = 'add'").count()
+    assert added == original.providers.count() + new
+    assert left == jobs.delete_providers(spark, folder).count() + new == total
+    assert names > 0

@@ -8,9 +8,11 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from larder.plans import catalog, jobs
-from larder.sinks.store import TableStore, replace_table
+from larder.__main__ import main
+from larder.sinks.store import TableStore, write_table
 from larder.sources.tables import Tables
 from tests.conftest import data_dir
 
@@ -62,16 +64,20 @@ def test_only_partition_counts_meet_in_one_task(spark):
         assert names <= {"_part", "_rows"}
 
 
-def test_replace_refuses_to_overwrite_its_input(spark):
-    folder = tempfile.mkdtemp(prefix="larder-replace-")
+@pytest.mark.parametrize("form", ["{}", "file:{}", "relative"])
+def test_an_existing_table_is_never_overwritten(spark, form, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="larder with a space-")
     path = os.path.join(folder, "providers")
     spark.range(3).write.parquet(path)
-    df = spark.read.parquet(path)
-    with pytest.raises(ValueError):
-        replace_table(df, path)
-    other = os.path.join(folder, "copy")
-    replace_table(df, other)
-    assert spark.read.parquet(other).count() == 3
+    target = os.path.relpath(path) if form == "relative" else form.format(path)
+    with pytest.raises(AnalysisException):
+        write_table(spark.read.parquet(path), target)
+    monkeypatch.setattr("larder.__main__.available_jobs", lambda: {"copy": lambda spark, folder: spark.read.parquet(folder)})
+    with pytest.raises(AnalysisException):
+        main(["run", "copy", path, "--output", target])
+    assert spark.read.parquet(path).count() == 3
+    write_table(spark.read.parquet(path), os.path.join(folder, "copy"))
+    assert spark.read.parquet(os.path.join(folder, "copy")).count() == 3
 
 
 def test_store_publishes_versions(spark):
