@@ -7,9 +7,9 @@ completion. Nothing is collected to the driver except model coefficients.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,111 +109,89 @@ def food_type_imputation(listings: DataFrame) -> DataFrame:
 
 
 # Pseudo-counts pulling a history rate towards the overall rate.
-RATE_PRIOR = 10.0
+RATE_PRIOR = 4.0
+FEATURES = ["receiver_rate", "provider_rate", "log_quantity"]
 
 
-def _history_rate(resolved: DataFrame, key: str, name: str) -> DataFrame:
-    return resolved.groupBy(key).agg(
-        F.sum("label").alias(f"{name}_done"), F.count(F.lit(1)).alias(f"{name}_resolved")
-    )
+def resolved_claims(claims: DataFrame) -> DataFrame:
+    """Claims that ended, with ``label`` 1 if completed and 0 if cancelled.
+    Letter case and outer blanks of the status don't matter here."""
+    status = F.lower(F.trim("Status"))
+    label = F.when(status == COMPLETED.lower(), 1.0).when(status == CANCELLED.lower(), 0.0)
+    return claims.withColumn("label", label).filter(F.col("label").isNotNull())
 
 
-def _with_rate(df: DataFrame, key: str, name: str, overall: F.Column) -> DataFrame:
-    """Smoothed completion rate of ``name``'s history, leaving the row's own
-    outcome out when the row is a resolved claim counted in that history
-    (a row with a NULL key is in no history)."""
-    counted = F.col("label").isNotNull() & F.col(key).isNotNull()
-    own = F.when(counted, F.col("label")).otherwise(F.lit(0.0))
-    own_n = F.when(counted, 1).otherwise(0)
-    done = F.coalesce(F.col(f"{name}_done"), F.lit(0.0)) - own
-    n = F.coalesce(F.col(f"{name}_resolved"), F.lit(0)) - own_n
-    return df.withColumn(f"{name}_rate", (done + overall * RATE_PRIOR) / (n + RATE_PRIOR)).withColumn(
-        f"{name}_history", F.log1p(n.cast("double"))
-    )
+def _odds(done: F.Column, count: F.Column, overall: float) -> F.Column:
+    """Log odds of a completion rate, pulled towards the overall rate where little is known."""
+    rate = (done + RATE_PRIOR * overall) / (count + RATE_PRIOR)
+    return F.log(rate / (1 - rate))
 
 
-def claim_features(claims: DataFrame, listings: DataFrame) -> DataFrame:
-    """Claims with a label (1 Completed, 0 Cancelled, NULL otherwise) and
-    features: receiver, provider and listing completion history, listing
-    quantity and meal type, and the hour and weekday of the claim."""
-    listing = (
-        listings.filter(F.col("Food_ID").isNotNull())
+def claim_features(claims: DataFrame, history: DataFrame, listings: DataFrame) -> DataFrame:
+    """``claims`` with :data:`FEATURES`: how often the receiver's and the
+    provider's claims in ``history`` completed, and the quantity at stake.
+
+    ``history`` has resolved claims, all older than those in ``claims``. A
+    repeated Food_ID stands for the mean over its listing rows. A key without
+    history has the overall rate.
+    """
+    done, count = F.sum("label").alias("done"), F.count(F.lit(1)).alias("n")
+    overall = history.agg(F.avg("label")).first()[0]
+    overall = 0.5 if overall is None else min(max(overall, 0.01), 0.99)
+    receivers = history.groupBy("Receiver_ID").agg(done, count)
+    per_food = history.groupBy("Food_ID").agg(done, count)
+    offered = listings.filter(F.col("Food_ID").isNotNull()).select("Food_ID", "Provider_ID", "Quantity")
+    providers = (
+        offered.select("Food_ID", "Provider_ID").distinct().join(per_food, "Food_ID")
+        .groupBy("Provider_ID").agg(F.sum("done").alias("done"), F.sum("n").alias("n"))
+    )
+    unknown = _odds(F.lit(0.0), F.lit(0), overall)
+    receiver_rates = receivers.select("Receiver_ID", _odds(F.col("done"), F.col("n"), overall).alias("receiver_rate"))
+    provider_rates = providers.select("Provider_ID", _odds(F.col("done"), F.col("n"), overall).alias("provider_rate"))
+    foods = (
+        offered.join(provider_rates, "Provider_ID", "left")
         .groupBy("Food_ID")
-        .agg(
-            # Deterministic picks when a Food_ID repeats, so a recomputed
-            # task after a lost executor builds the same features.
-            F.min("Provider_ID").alias("Provider_ID"),
-            F.max("Quantity").alias("Quantity"),
-            F.min("Meal_Type").alias("Meal_Type"),
-        )
-    )
-    labelled = claims.withColumn(
-        "label",
-        F.when(F.col("Status") == COMPLETED, 1.0).when(F.col("Status") == CANCELLED, 0.0),
-    ).join(listing, "Food_ID", "left")
-    resolved = labelled.filter(F.col("label").isNotNull())
-    overall = resolved.select(F.avg("label")).scalar()
-    out = labelled
-    for key, name in (("Receiver_ID", "receiver"), ("Provider_ID", "provider"), ("Food_ID", "listing")):
-        out = out.join(_history_rate(resolved, key, name), key, "left")
-        out = _with_rate(out, key, name, overall)
-    return out.select(
-        *claims.columns,
-        "label",
-        "receiver_rate",
-        "receiver_history",
-        "provider_rate",
-        "provider_history",
-        "listing_rate",
-        "listing_history",
-        F.log1p(F.greatest(F.coalesce("Quantity", F.lit(0)), F.lit(0)).cast("double")).alias("log_quantity"),
-        F.coalesce(F.lower(F.trim("Meal_Type")), F.lit("unknown")).alias("meal"),
-        F.pmod(F.floor(F.unix_micros("Claimed_At") / F.lit(3_600_000_000)), F.lit(24))
-        .cast("double")
-        .alias("hour"),
-        F.dayofweek(utc_day("Claimed_At")).cast("double").alias("weekday"),
+        .agg(F.avg("provider_rate").alias("provider_rate"), F.avg("Quantity").alias("quantity"))
     )
-
-
-FEATURES = [
-    "receiver_rate",
-    "receiver_history",
-    "provider_rate",
-    "provider_history",
-    "listing_rate",
-    "listing_history",
-    "log_quantity",
-    "hour",
-    "weekday",
-    "meal_vec",
-]
-
-
-def completion_pipeline() -> Pipeline:
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCol="meal", outputCol="meal_idx", handleInvalid="keep"),
-            OneHotEncoder(inputCol="meal_idx", outputCol="meal_vec"),
-            VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-        ]
+    # Written, so that a join can split a receiver or listing that very many claims name.
+    return (
+        claims.join(receiver_rates.checkpoint(), "Receiver_ID", "left")
+        .join(foods.checkpoint(), "Food_ID", "left")
+        .select(
+            *(claims[name] for name in claims.columns),
+            F.coalesce("receiver_rate", unknown).alias("receiver_rate"),
+            F.coalesce("provider_rate", unknown).alias("provider_rate"),
+            F.log1p(F.greatest(F.coalesce("quantity", F.lit(0.0)), F.lit(0.0))).alias("log_quantity"),
+        )
     )
 
 
-def claim_completion_model(claims: DataFrame, listings: DataFrame) -> DataFrame:
-    """Scores every claim whose Status is exactly ``Pending`` with the
-    probability that it completes, learned from Completed and Cancelled
-    claims."""
-    features = claim_features(claims, listings)
-    model = completion_pipeline().fit(features.filter(F.col("label").isNotNull()))
-    pending = features.filter(F.col("Status") == PENDING)
-    return model.transform(pending).select(
-        "Claim_ID",
-        "Food_ID",
-        "Receiver_ID",
-        "Claimed_At",
-        vector_to_array("probability")[1].alias("completion_probability"),
-    )
+def fit_completion(past: DataFrame, listings: DataFrame) -> PipelineModel | None:
+    """Learn how the later half of ``past`` ended from the earlier half; None if
+    there is nothing to learn from."""
+    resolved = resolved_claims(past)
+    middle = resolved.agg(F.percentile_approx("Claimed_At", 0.5)).first()[0]
+    if middle is None:
+        return None
+    older, newer = resolved.filter(F.col("Claimed_At") <= middle), resolved.filter(F.col("Claimed_At") > middle)
+    examples = claim_features(newer, older, listings)
+    if examples.select("label").distinct().count() < 2:
+        return None
+    stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LogisticRegression(maxIter=50, regParam=0.001)]
+    return Pipeline(stages=stages).fit(examples)
+
+
+def claim_completion_model(claims: DataFrame, past: DataFrame, listings: DataFrame) -> DataFrame:
+    """Every claim whose Status is exactly ``Pending`` with the probability that
+    it completes, learned from the ``past`` claims of an earlier period. NULL if
+    those don't hold both outcomes."""
+    keys = ["Claim_ID", "Food_ID", "Receiver_ID", "Claimed_At"]
+    pending = claims.filter(F.col("Status") == PENDING)
+    model = fit_completion(past, listings)
+    if model is None:
+        return pending.select(*keys, F.lit(None).cast("double").alias("completion_probability"))
+    scored = model.transform(claim_features(pending, resolved_claims(past), listings))
+    return scored.select(*keys, vector_to_array("probability")[1].alias("completion_probability"))
 
 
 # Days forecast after the last day of data.

@@ -514,7 +514,7 @@ def food_type_imputation(spark: SparkSession, folder: str) -> DataFrame:
 def claim_completion_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score pending claims with the probability that they complete."""
     t = Tables(spark, folder)
-    return models.claim_completion_model(t.claims, t.food_listings)
+    return models.claim_completion_model(t.claims, t.past_claims, t.food_listings)
 
 
 def daily_claims_forecast(spark: SparkSession, folder: str) -> DataFrame:

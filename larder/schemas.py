@@ -48,6 +48,8 @@ CSV_UPLOADS = _schema(
     [("upload_id", L), ("kind", S), ("file_name", S), ("uploaded_at", TS), ("body", S)]
 )
 
+LISTING_WINDOWS = _schema([("Food_ID", L), ("listed_at", TS), ("pickup_by", TS)])
+
 TABLES: dict[str, T.StructType] = {
     "providers": PROVIDERS,
     "receivers": RECEIVERS,
@@ -55,9 +57,11 @@ TABLES: dict[str, T.StructType] = {
     "claims": CLAIMS,
     "provider_edits": PROVIDER_EDITS,
     "csv_uploads": CSV_UPLOADS,
+    "listing_windows": LISTING_WINDOWS,
+    "past_claims": CLAIMS,
 }
 
-# The four tables the dashboard reads; the other two feed them.
+# The four tables the dashboard reads.
 DOMAIN_TABLES = ("providers", "receivers", "food_listings", "claims")
 
 # Columns of each domain table that a CSV upload carries (claims files have

@@ -9,6 +9,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from larder.operators import changes, estimates, models
@@ -113,19 +114,30 @@ def test_food_type_of_unseen_name_comes_from_its_words(spark):
     assert [tuple(r) for r in got] == [("Lamb Pie", "Halal")]
 
 
-def test_completion_model_beats_the_majority_on_held_out_claims(spark):
+def _ranking_quality(scored):
+    """Share of (completed, cancelled) pairs that the probabilities put in the right order."""
+    rows = pd.DataFrame([(r["label"], r["p"]) for r in scored.collect()], columns=["label", "p"])
+    rank, good = rows["p"].rank(), rows["label"] == 1
+    return (rank[good].sum() - good.sum() * (good.sum() + 1) / 2) / (good.sum() * (~good).sum())
+
+
+def test_completion_model_ranks_claims_of_a_later_time(spark):
+    t = Tables(spark, data_dir("sf0.1"))
+    cut = F.lit("2024-12-01").cast("timestamp")
+    past, later = t.past_claims.filter(F.col("Claimed_At") < cut), t.past_claims.filter(F.col("Claimed_At") >= cut)
+    model = models.fit_completion(past, t.food_listings)
+    features = models.claim_features(models.resolved_claims(later), models.resolved_claims(past), t.food_listings)
+    scored = model.transform(features).select("label", vector_to_array("probability")[1].alias("p"))
+    assert _ranking_quality(scored) > 0.7
+
+
+def test_completion_model_scores_every_pending_claim(spark):
     t = Tables(spark, data_dir("sf0.01"))
-    features = models.claim_features(t.claims, t.food_listings).filter(F.col("label").isNotNull())
-    train, test = features.randomSplit([0.8, 0.2], seed=3)
-    model = models.completion_pipeline().fit(train)
-    scored = model.transform(test)
-    accuracy = scored.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    majority = test.select(F.avg("label")).first()[0]
-    assert accuracy >= max(majority, 1 - majority) - 0.01
     pending = jobs.claim_completion_model(spark, data_dir("sf0.01"))
-    expected = t.claims.filter(F.col("Status") == "Pending").count()
-    assert pending.count() == expected
-    assert pending.filter((F.col("completion_probability") < 0) | (F.col("completion_probability") > 1)).isEmpty()
+    assert pending.count() == t.claims.filter(F.col("Status") == "Pending").count()
+    assert pending.filter("not completion_probability between 0 and 1 or completion_probability is null").isEmpty()
+    nothing = models.claim_completion_model(t.claims, t.past_claims.limit(0), t.food_listings)
+    assert nothing.filter("completion_probability is not null").isEmpty() and nothing.count() == pending.count()
 
 
 def test_forecast_beats_zero_on_the_last_week(spark):
