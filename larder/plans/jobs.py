@@ -24,6 +24,7 @@ from larder.operators import (
     graph,
     metrics,
     models,
+    outcomes,
     quality,
     reports,
     sessions,
@@ -248,6 +249,28 @@ def claims_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return TableStore.of(spark, folder).save(enriched, "claims_enriched")
 
 
+def clean_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per claim with a standard status; writes it and the claims set aside."""
+    t = Tables(spark, folder)
+    kept, aside = outcomes.clean_claims(t.claims, t.food_listings, t.receivers)
+    return TableStore.of(spark, folder).save_all({"clean_claims": kept, "claims_set_aside": aside})["clean_claims"]
+
+
+def food_waste_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed food fetched in time and food gone to waste, per city and month."""
+    t = Tables(spark, folder)
+    return outcomes.food_waste_by_city(t.food_listings, t.listing_windows, t.claims)
+
+
+def reports_after_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply and publish the provider edits; the provider reports before and after."""
+    t = Tables(spark, folder)
+    others = (t.receivers, t.food_listings, t.claims)
+    before = outcomes.provider_numbers(t.providers, *others)
+    edited = _save_providers(spark, folder, changes.apply_provider_edits(t.providers, t.provider_edits))
+    return outcomes.compare_reports(before, outcomes.provider_numbers(edited, *others))
+
+
 def provider_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per listing provider id: listings, quantity, claims and quantity handed over."""
     t = Tables(spark, folder)
