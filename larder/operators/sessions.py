@@ -41,21 +41,13 @@ def _session_starts(key: str, gap_micros: int):
         for batch in batches:
             if batch.empty:
                 continue
-            k = batch[key].to_numpy(dtype=object)
-            t = batch["_t"].to_numpy(dtype=np.int64)
-            prev_k = np.empty(len(k), dtype=object)
-            prev_t = np.zeros(len(t), dtype=np.int64)
-            prev_k[1:] = k[:-1]
-            prev_t[1:] = t[:-1]
-            if seen:
-                prev_k[0], prev_t[0] = last_k, last_t
-            elif bool(batch["_has_before"].iloc[0]):
-                prev_k[0] = batch["_before_k"].to_numpy(dtype=object)[0]
-                prev_t[0] = int(batch["_before_t"].iloc[0])
-            else:
-                prev_k[0] = None
-            has_prev = np.array([p is not None for p in prev_k])
-            start = ~has_prev | (prev_k != k) | (t - prev_t >= gap_micros)
+            k, t = batch[key].to_numpy(), batch["_t"].to_numpy(dtype=np.int64)
+            if not seen and bool(batch["_has_before"].iloc[0]):
+                last_k, last_t, seen = batch["_before_k"].iloc[0], int(batch["_before_t"].iloc[0]), True
+            start = np.ones(len(t), dtype=bool)
+            start[1:] = (k[1:] != k[:-1]) | (np.diff(t) >= gap_micros)
+            if seen:  # only the first row's predecessor lies outside the batch
+                start[0] = k[0] != last_k or t[0] - last_t >= gap_micros
             local = np.cumsum(start) + starts_so_far
             starts_so_far = int(local[-1])
             last_k, last_t, seen = k[-1], int(t[-1]), True

@@ -33,6 +33,9 @@ from larder.streaming.runtime import (
 # still merge at exactly the gap, so it is one microsecond shorter.
 SESSION_GAP = "1799999999 microseconds"
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def status_counts(claims: DataFrame) -> DataFrame:
     return claims.groupBy("Status").agg(F.count(F.lit(1)).alias("total_claims"))
@@ -152,7 +155,13 @@ def stream_dedupe_claims(
         .format("parquet")
         .option("path", f"{root}/rows")
     )
-    run_until_caught_up(writer, f"{root}/checkpoint")
+    # Every distinct row stays in the state: on disk, not in executor memory.
+    previous = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        run_until_caught_up(writer, f"{root}/checkpoint")
+    finally:
+        spark.conf.set(STATE_STORE, previous) if previous else spark.conf.unset(STATE_STORE)
     return spark.read.schema(claims.schema).parquet(f"{root}/rows")
 
 
