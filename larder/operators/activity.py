@@ -80,12 +80,21 @@ def claim_counts_by_food(claims: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("claim_rows"),
             count_if(completed).alias("completed_rows"),
+            count_if(exact_status("Status", CANCELLED)).alias("cancelled_rows"),
             F.count("Claim_ID").alias("claim_ids"),
             count_if(completed & F.col("Claim_ID").isNotNull()).alias("completed_ids"),
         )
     )
 
 
+def _with_claims(listings: DataFrame, claims: DataFrame) -> DataFrame:
+    """Listings with their :func:`claim_counts_by_food`. Those without a Food_ID
+    match no claim and needn't be shuffled, which would put them all in one task."""
+    known, unknown = listings.filter(F.col("Food_ID").isNotNull()), listings.filter(F.col("Food_ID").isNull())
+    counted = known.join(claim_counts_by_food(claims), "Food_ID", "left")
+    return counted.unionByName(unknown, allowMissingColumns=True)
+
+
 def provider_scorecard(
     listings: DataFrame, claims: DataFrame, providers: DataFrame
 ) -> DataFrame:
@@ -93,9 +102,7 @@ def provider_scorecard(
     listing rows, listed quantity, claim pairs, completed pairs and the
     quantity handed over (each completed pair carries the listing's whole
     quantity)."""
-    per_listing = listings.filter(F.col("Provider_ID").isNotNull()).join(
-        claim_counts_by_food(claims), "Food_ID", "left"
-    )
+    per_listing = _with_claims(listings.filter(F.col("Provider_ID").isNotNull()), claims)
     per_provider = per_listing.groupBy("Provider_ID").agg(
         F.count(F.lit(1)).alias("listings"),
         F.sum("Quantity").alias("listed_quantity"),
@@ -202,8 +209,7 @@ def food_name_demand(listings: DataFrame, claims: DataFrame) -> DataFrame:
     """Per listing Food_Name (NULL a group): listing rows, listed quantity,
     claim pairs with a non-NULL Claim_ID and those with Status exactly
     ``Completed``; names never claimed show 0."""
-    per_listing = listings.join(claim_counts_by_food(claims), "Food_ID", "left")
-    return per_listing.groupBy("Food_Name").agg(
+    return _with_claims(listings, claims).groupBy("Food_Name").agg(
         F.count(F.lit(1)).alias("listings"),
         F.sum("Quantity").alias("listed_quantity"),
         F.coalesce(F.sum("claim_ids"), F.lit(0)).cast("bigint").alias("claims"),
@@ -214,7 +220,8 @@ def food_name_demand(listings: DataFrame, claims: DataFrame) -> DataFrame:
 def unclaimed_listings(listings: DataFrame, claims: DataFrame) -> DataFrame:
     """Listing rows whose Food_ID is NULL or named by no claim."""
     claimed = claims.filter(F.col("Food_ID").isNotNull()).select("Food_ID").distinct()
-    return listings.join(claimed, "Food_ID", "left_anti").select(*listings.columns)
+    known = listings.filter(F.col("Food_ID").isNotNull()).join(claimed, "Food_ID", "left_anti")
+    return known.select(*listings.columns).unionByName(listings.filter(F.col("Food_ID").isNull()))
 
 
 def quantity_cube(listings: DataFrame) -> DataFrame:
@@ -505,19 +512,9 @@ def completion_rate_by_food_type(claims: DataFrame, listings: DataFrame) -> Data
     exactly ``Completed`` and ``Cancelled``, and the completed share of
     pairs in percent (two decimals, exact halves up). Shows which kinds of
     food are actually picked up once claimed."""
-    per_food = claim_counts_by_food(claims).select(
-        "Food_ID",
-        "claim_rows",
-        "completed_rows",
-    )
-    cancelled = (
-        claims.filter(F.col("Food_ID").isNotNull())
-        .groupBy("Food_ID")
-        .agg(count_if(exact_status("Status", CANCELLED)).alias("cancelled_rows"))
-    )
     return (
         listings.select("Food_ID", "Food_Type")
-        .join(per_food.join(cancelled, "Food_ID"), "Food_ID")
+        .join(claim_counts_by_food(claims), "Food_ID")
         .groupBy("Food_Type")
         .agg(
             F.sum("claim_rows").alias("claims"),

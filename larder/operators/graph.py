@@ -32,11 +32,18 @@ def _oriented(edges: DataFrame) -> DataFrame:
     )
 
 
+def _smallest(edges: DataFrame, smallest: F.Column) -> DataFrame:
+    """``u, m``: one row for each node. It is dealt out anew, so that a join with
+    the edges gets both sides straight from a shuffle and can split the edges of
+    a node that very many others link to."""
+    return edges.groupBy("u").agg(smallest.alias("m")).repartition("u", "m")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than a node to the node's smallest
     neighbour (or the node itself)."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    smallest = _smallest(both, F.least(F.min("v"), F.col("u")))
     return _oriented(
         both.filter(F.col("v") > F.col("u"))
         .join(smallest, "u")
@@ -46,7 +53,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = _smallest(edges, F.min("v"))
     neighbours = edges.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     itself = smallest.select("u", F.col("m").alias("v"))
     return _oriented(neighbours.unionByName(itself))

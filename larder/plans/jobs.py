@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from larder import schemas
 from larder.operators import (
     activity,
+    businesses,
     changes,
     contacts,
     estimates,
@@ -25,6 +26,7 @@ from larder.operators import (
     metrics,
     models,
     outcomes,
+    pickups,
     quality,
     reports,
     sessions,
@@ -271,6 +273,27 @@ def reports_after_edits(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.compare_reports(before, outcomes.provider_numbers(edited, *others))
 
 
+def plan_pickups(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Every open listing with the receiver of its city who should fetch it."""
+    t = Tables(spark, folder)
+    return pickups.plan_pickups(t.food_listings, t.listing_windows, t.claims, t.receivers, as_of)
+
+
+def merge_duplicate_providers(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per business; writes the merged providers and their repointed listings."""
+    t = Tables(spark, folder)
+    ids = businesses.business_ids(t.providers).checkpoint()
+    merged = businesses.merge_providers(t.providers, t.food_listings, ids).checkpoint()
+    nameless = t.providers.filter(F.col("Provider_ID").isNull())
+    TableStore.of(spark, folder).save_all(
+        {
+            "providers": merged.select(t.providers.columns).unionByName(nameless),
+            "food_listings": businesses.repoint_listings(t.food_listings, ids),
+        }
+    )
+    return merged
+
+
 def provider_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per listing provider id: listings, quantity, claims and quantity handed over."""
     t = Tables(spark, folder)

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import unicodedata
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder import schemas
-from larder.operators import outcomes
+from larder.operators import businesses, outcomes, pickups
 from larder.plans import jobs
 from larder.sinks.store import TableStore
+from larder.sources.tables import Tables
 from tests.conftest import data_dir
 
 T0 = dt.datetime(2025, 3, 30, 12)
@@ -102,3 +106,62 @@ def test_jobs_run_on_tables_with_repeated_and_missing_values(spark):
     assert named.count() == named.select("Claim_ID").distinct().count() > 0
     waste = jobs.food_waste_by_city(spark, data_dir("odd"))
     assert waste.count() == waste.select("city", "month").distinct().count() > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_pickups_are_shared_evenly(spark, scale):
+    folder = data_dir(scale)
+    t = Tables(spark, folder)
+    when = t.listing_windows.selectExpr("percentile_approx(listed_at, 0.5)").first()[0]
+    plan = jobs.plan_pickups(spark, folder, as_of=when).collect()
+    expected = pickups.open_listings(t.food_listings, t.listing_windows, t.claims, F.lit(when))
+    assert len(plan) == expected.count() > 0
+    assert [r["pickup_by"] for r in plan] == sorted(r["pickup_by"] for r in plan)
+    homes = defaultdict(set)
+    for r in t.receivers.filter("Receiver_ID is not null and City is not null").collect():
+        homes[fold(r["City"])].add(r["Receiver_ID"])
+    homes.pop("", None)
+    shares = defaultdict(Counter)
+    for r in plan:
+        city = fold(r["Location"] or "")
+        assert (r["Receiver_ID"] is None) == (city not in homes)
+        if city in homes:
+            assert r["Receiver_ID"] in homes[city]
+            shares[city][r["Receiver_ID"]] += 1
+    assert all(max(s.values()) - min(s[i] for i in homes[city]) <= 1 for city, s in shares.items())
+
+
+def fold(text):
+    return unicodedata.normalize("NFC", text).strip().lower()
+
+
+def test_merged_providers(spark):
+    rows = [
+        (5, "Acme", "Cafe", "", "Oslo", "555-0101-22"),
+        (5, "Acme", "Cafe", None, "Oslo", "555-0101-22"),
+        (3, "Acme Ltd", "Shop", "1 St", None, "(555) 010122"),
+        (8, "Birch", None, "2 St", "Lima", ""),
+        (None, "Nomad", None, None, None, None),
+    ]
+    providers = spark.createDataFrame(rows, schemas.PROVIDERS)
+    listings = spark.createDataFrame(
+        [(k, None, q, p, None, None, None, None) for k, q, p in [(1, 4, 5), (2, None, 3), (2, None, 3), (3, 1, 99), (4, 2, None)]],
+        schemas.FOOD_LISTINGS,
+    )
+    ids = businesses.business_ids(providers)
+    got = sorted(map(tuple, businesses.merge_providers(providers, listings, ids).collect()))
+    assert got == [
+        (3, 2, "Acme", "Cafe", "1 St", "Oslo", "555-0101-22", 3, 4),
+        (8, 1, "Birch", None, "2 St", "Lima", None, 0, None),
+    ]
+    moved = businesses.repoint_listings(listings, ids)
+    assert moved.columns == listings.columns
+    assert sorted((r["Provider_ID"] or 0) for r in moved.collect()) == [0, 3, 3, 3, 99]
+
+
+def test_merging_keeps_every_id_and_listing(spark):
+    t = Tables(spark, data_dir("odd"))
+    merged = jobs.merge_duplicate_providers(spark, data_dir("odd")).collect()
+    ids = t.providers.filter("Provider_ID is not null").select("Provider_ID").distinct()
+    assert sum(r["merged_ids"] for r in merged) == ids.count()
+    assert sum(r["listings"] for r in merged) == t.food_listings.join(ids, "Provider_ID").count()
