@@ -380,7 +380,7 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per table: rows, distinct rows and exact copies."""
     t = Tables(spark, folder)
-    return quality.exact_duplicate_rows({name: t.get(name) for name in schemas.TABLES})
+    return quality.exact_duplicate_rows({name: t.get(name) for name in (*schemas.DOMAIN_TABLES, "provider_edits", "csv_uploads")})
 
 
 def claim_status_variants(spark: SparkSession, folder: str) -> DataFrame:
