@@ -115,6 +115,9 @@ _WRITING = {
     "update_provider_contacts",
     "apply_provider_edits",
     "claims_enriched",
+    "clean_claims",
+    "reports_after_edits",
+    "merge_duplicate_providers",
     "ingest_providers_csv",
     "ingest_receivers_csv",
     "ingest_listings_csv",
