@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.quality_rules import SPACE, SYMBOLS, _let
+from larder.llm.quality_rules import SPACE, SYMBOLS, let
 
 TREES = 40
 DEPTH = 3
@@ -31,7 +31,7 @@ def statistics(text: Column) -> dict[str, Column]:
     """Shares and means that describe a text of any length; null counts as empty."""
     text = F.coalesce(text, F.lit(""))
     words = F.array_remove(F.split(text, SPACE + "+"), "")
-    counted = _let(
+    counted = let(
         words,
         lambda w: F.struct(
             F.size(w).alias("words"), F.size(F.array_distinct(w)).alias("distinct"), F.length(F.array_join(w, "")).alias("characters")

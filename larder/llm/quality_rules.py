@@ -21,10 +21,10 @@ SPACE = r"[\x20\x09-\x0D]"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WORDS = 5
-SAMPLE_ROWS = 1000
+SAMPLE_ROWS = 300
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, though used for each element
     of an array."""
     return F.transform(F.array(value), body)[0]
@@ -39,7 +39,7 @@ def _repeated_words(words: Column) -> Column:
     def covered(hashes: Column) -> Column:
         """Length of the union of the runs whose hash occurs again."""
         placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        starts = _let(
+        starts = let(
             placed,
             lambda p: F.filter(
                 F.transform(
@@ -61,14 +61,14 @@ def _repeated_words(words: Column) -> Column:
             lambda seen: seen.total,
         )
 
-    runs = _let(
+    runs = let(
         F.transform(words, lambda w: F.xxhash64(w)),
         lambda h: F.transform(
             F.slice(h, 1, F.size(h) - REPEAT_WORDS + 1),
             lambda first, i: F.xxhash64(first, *(F.get(h, i + k) for k in range(1, REPEAT_WORDS))),
         ),
     )
-    counted = _let(
+    counted = let(
         runs, lambda r: F.when(F.size(F.array_distinct(r)) == F.size(r), F.lit(0)).otherwise(covered(r))
     )
     return F.when(F.size(words) > REPEAT_WORDS, counted).otherwise(F.lit(0))
@@ -87,7 +87,7 @@ def statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def counted(words: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER))
-        return _let(
+        return let(
             lines,
             lambda kept: F.struct(
                 F.size(words).cast("long").alias("n_words"),
@@ -99,7 +99,7 @@ def statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
             ),
         )
 
-    return docs.withColumn("stats", _let(F.array_remove(F.split(text, SPACE + "+"), ""), counted))
+    return docs.withColumn("stats", let(F.array_remove(F.split(text, SPACE + "+"), ""), counted))
 
 
 def rules(text_col: str = "text", stats_col: str = "stats") -> dict[str, Column]:
@@ -108,7 +108,7 @@ def rules(text_col: str = "text", stats_col: str = "stats") -> dict[str, Column]
     text = F.coalesce(F.col(text_col), F.lit(""))
 
     def stat(name: str) -> Column:
-        return F.col(f"{stats_col}.{name}")
+        return F.col(stats_col)[name]
 
     def count(pattern: str) -> Column:
         return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
@@ -125,16 +125,17 @@ def rules(text_col: str = "text", stats_col: str = "stats") -> dict[str, Column]
 
 def order_rules(docs: DataFrame, conditions: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Names of the rules by rejections for their cost on up to ``sample_rows``
-    rows, highest first. Only the speed of the cascade depends on it."""
-    sample = docs.sample(0.1, seed=7).limit(sample_rows).persist()
-    rows = sample.count()
+    rows, highest first. Only the speed of the cascade depends on it, so the
+    rows may come from the first files."""
+    taken = docs.take(sample_rows)
+    sample = docs.sparkSession.createDataFrame(taken, docs.schema).persist()
     value = {}
     for name, condition in conditions.items():
         rejected = sample.select(F.count_if(condition).alias("n"))
         rejected.collect()  # compiles the code, which is no cost of the rule
         began = time.perf_counter()
         count = rejected.collect()[0].n
-        value[name] = count / max(rows, 1) / (time.perf_counter() - began)
+        value[name] = count / (time.perf_counter() - began)
     sample.unpersist()
     return sorted(value, key=value.get, reverse=True)
 
