@@ -29,6 +29,8 @@ from larder.llm.batches import runs
 from larder.llm.url_filter import host
 
 PAGES_PER_HOST = 6
+# Hosts, of some hundred bytes each, that are sent to all tasks.
+BROADCAST_HOSTS = 50_000
 # Elements nested deeper are taken as parts of the last one.
 DEEPEST = 150
 
@@ -278,6 +280,8 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     usual = found.groupBy("region").count().orderBy(F.desc("count"), "region").limit(1).collect()
     default = usual[0].region if usual else "[]"
     others = found.filter(F.col("region") != default)
+    if others.count() <= BROADCAST_HOSTS:  # otherwise pages are shuffled by host
+        others = F.broadcast(others)
     chosen = pages.select(
         F.col(id_col), F.col(url_col).alias("url"), host(F.col(url_col)).alias("host"), F.col(html_col).alias("html")
     )
