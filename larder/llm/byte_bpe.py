@@ -22,11 +22,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.batches import map_column
+from larder.llm.batches import Memory, encode_words, map_column
 
 # The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
+RUN_BYTES = 4_000_000
 TREE_CELLS = 250_000
 LONG_PIECE = 512
 _NONE = np.int64(2**62)
@@ -56,7 +57,7 @@ class ByteBpe:
         self.merge_keys = np.array(sorted(merges), np.int64)
         self.merge_ranks = np.array([merges[k] for k in self.merge_keys.tolist()], np.int64)
         # Ids of the text between two single spaces, its leading space included.
-        self.remembered: dict[str, bytes] = {}
+        self.words = Memory(REMEMBERED_WORDS, self.encode_words)
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that each pair of ids forms; a high value if none."""
@@ -178,36 +179,33 @@ class ByteBpe:
                 update(before[at], leaf(before[at], at))
         return np.array([part for part in parts if part >= 0], "<u4").tobytes()
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
+    def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """Ids of texts that the split pattern treats alone."""
-        pieces = [[p.encode("utf-8", "replace") for p in _pieces(w)] for w in words]
-        distinct = list({p for own in pieces for p in own})
+        pieces = {word: [p.encode("utf-8", "replace") for p in _pieces(word)] for word in words}
+        distinct = list(set().union(*pieces.values()))
         ids = dict(zip(distinct, self.encode_pieces(distinct), strict=True))
-        return [b"".join(map(ids.__getitem__, own)) for own in pieces]
+        return {word: b"".join(map(ids.__getitem__, own)) for word, own in pieces.items()}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each whole text.
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of each whole text, none of which is null.
 
         The pattern never joins a single space between two other characters
         to what stands before it, so what lies between such spaces can be
         encoded once and remembered.
         """
-        cut = [_words(text) for text in texts]
-        known = self.remembered
-        new = set().union(*cut).difference(known)
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
-            new = set().union(*cut)
-        fresh = dict(zip(new, self.encode_words(list(new)), strict=True))
-        if len(fresh) <= REMEMBERED_WORDS:
-            known.update(fresh)
-            fresh = known
-        return [np.frombuffer(b"".join(map(fresh.__getitem__, words)), "<u4") for words in cut]
+        odd = pc.match_substring_regex(texts, _ODD_SPACES)
+        # A mark before each space, so that a cut there leaves the space to the word.
+        plain = pc.split_pattern(pc.replace_substring(texts.filter(pc.invert(odd)), " ", "\0 "), "\0")
+        others = pa.array([_LONE_SPACE.split(text) for text in texts.filter(odd).to_pylist()], plain.type)
+        ids = encode_words(pa.concat_arrays([plain, others]), self.words)
+        return ids.take(pa.array(np.argsort(np.argsort(odd.to_numpy(zero_copy_only=False), kind="stable"))))
 
 
 _PIECE = regex.compile(SPLIT_PATTERN)
 _LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
-_TWO_SPACES = re.compile(r"\s\s")
+# Two characters of white space side by side, or the mark that words are cut at.
+_SPACE = r"[\t-\r\x1c- \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_ODD_SPACES = rf"{_SPACE}{_SPACE}|\x00"
 
 
 def _pieces(word: str) -> list[str]:
@@ -215,14 +213,6 @@ def _pieces(word: str) -> list[str]:
     return [word] if word[:1] == " " and word[1:].isalpha() else _PIECE.findall(word)
 
 
-def _words(text: str) -> list[str]:
-    """Cut a text before each single space between two other characters."""
-    if _TWO_SPACES.search(text):
-        return _LONE_SPACE.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
-
-
 def _codec(rank_file: bytes) -> ByteBpe:
     """One codec for each rank file and Python worker."""
     key = hash(rank_file)
@@ -241,14 +231,12 @@ def encode(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col:
         codec = _codec(rank_file)
 
         def compute(texts: pa.Array) -> list[pa.Array]:
-            ids = codec.encode([text or "" for text in texts.to_pylist()])
-            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            return [pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32))]
+            return [codec.encode(pc.fill_null(texts, ""))]
 
         return compute
 
     chosen = docs.select(F.col(id_col), F.col(text_col).alias("_text"))
-    return map_column(chosen, "_text", make, "ids array<int>")
+    return map_column(chosen, "_text", make, "ids array<int>", RUN_BYTES)
 
 
 def decode(encoded: DataFrame, rank_file: bytes, ids_col: str = "ids") -> DataFrame:

@@ -1,6 +1,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -50,5 +51,5 @@ def test_many_words_pass_through_a_small_memory(rank_file, monkeypatch):
     monkeypatch.setattr(byte_bpe, "REMEMBERED_WORDS", 5)
     codec, expected = byte_bpe.ByteBpe(rank_file), library(rank_file)
     for text in ("one two three four", "two five six seven", "a b c d e f g h i j", "one two"):
-        assert codec.encode([text, text])[1].tolist() == expected.encode_ordinary(text)
-        assert len(codec.remembered) <= 5
+        assert codec.encode(pa.array([text, text]))[1].as_py() == expected.encode_ordinary(text)
+        assert len(codec.words.recent) <= 5

@@ -2,6 +2,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -14,8 +15,7 @@ END = 2
 def test_words_are_encoded_as_in_whole_texts(tokenizer_file):
     tokenizer, encoder = Tokenizer.from_str(tokenizer_file), packing.WordEncoder(tokenizer_file)
     texts = [*odd_texts(3000), "end. end, end., End", "ΑΣ ΑΣ. Σ"]
-    got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
-    assert got == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode(pa.array(texts)).to_pylist() == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
 @pytest.mark.parametrize("seed", range(20))
