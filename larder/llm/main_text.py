@@ -1,16 +1,18 @@
 """The main text of web pages, found with wrappers inferred for each host.
 
-Pages of one host come from a few templates. The element trees of some of a
-host's pages are aligned one after another into a wrapper, a regular expression
-over elements without alternatives: neighbours of one kind become a repeated
+Pages of one host come from a few templates, told apart by how their divisions
+lie in each other. The element trees of all different pages of a template are
+aligned into a wrapper, a regular expression over elements without alternatives: neighbours of one kind become a repeated
 group, elements that some pages lack become optional, and text that differs
 between pages becomes a slot. What fills the slots is a page's own; what stays
 constant belongs to the template. The region of the wrapper that holds most of
-the slots' text outside links is where pages of the host keep their article.
+the slots' text outside links is where pages of the template keep their article.
 """
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import json
 import re
 import zlib
@@ -21,16 +23,17 @@ from html.parser import HTMLParser
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.llm.batches import runs
 from larder.llm.url_filter import host
 
-PAGES_PER_HOST = 6
-# Hosts, of some hundred bytes each, that are sent to all tasks.
-BROADCAST_HOSTS = 50_000
+# Templates, of some hundred bytes each, that are sent to all tasks.
+BROADCAST_TEMPLATES = 50_000
+# Wrappers that a task holds at once while it aligns pages.
+OPEN_WRAPPERS = 2_000
 # Elements nested deeper are taken as parts of the last one.
 DEEPEST = 150
 
@@ -42,6 +45,9 @@ EMPTY = frozenset("area base col embed hr input link meta param source track".sp
 # An open element of these kinds ends where the next of its kind starts.
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 CONTAINERS = frozenset("page html body div section article main ul ol dl table select td".split())
+# What templates differ in. Names on a page's frame often tell the single page.
+DIVISIONS = frozenset("html body div section article main".split())
+FRAME = frozenset("html body article main".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Never part of an article, by element or by a name given to it.
 LEFT_OUT = frozenset(
@@ -60,7 +66,7 @@ class Element:
     """An element above the level of phrases, on a page or in a wrapper.
 
     ``constant`` stands for the text that all aligned pages share, None for a
-    slot; ``own`` is the length of text outside links that isn't constant.
+    slot; ``own`` is the length of text outside links on all of them.
     """
 
     key: str
@@ -70,6 +76,7 @@ class Element:
     children: list[Element] = field(default_factory=list)
     optional: bool = False
     repeated: bool = False
+    pages: int = 1
 
     @property
     def tag(self) -> str:
@@ -77,14 +84,33 @@ class Element:
 
     def weight(self) -> int:
         """Length of the text that pages put into the slots in and below this element."""
-        return 0 if self.left_out else self.own + sum(child.weight() for child in self.children)
+        if self.left_out:
+            return 0
+        own = self.own if self.constant is None or self.pages == 1 else 0
+        return own + sum(child.weight() for child in self.children)
 
     def pack(self) -> list:
-        return [self.key, self.left_out, self.constant, self.own, [child.pack() for child in self.children]]
+        children = [child.pack() for child in self.children]
+        return [self.key, self.left_out, self.constant, self.own, children, self.optional, self.repeated, self.pages]
 
     @classmethod
     def unpack(cls, packed: list) -> Element:
-        return cls(*packed[:4], [cls.unpack(child) for child in packed[4]])
+        return cls(*packed[:4], [cls.unpack(child) for child in packed[4]], *packed[5:])
+
+    def template(self) -> int:
+        """A checksum of how divisions lie in each other, down to an article."""
+        found: set[str] = set()
+
+        def visit(element: Element, above: str) -> None:
+            place = f"{above}\n{element.key}"
+            found.add(place)
+            if element.tag not in ("article", "main"):
+                for child in element.children:
+                    if child.tag in DIVISIONS and not child.left_out:
+                        visit(child, place)
+
+        visit(self, "")
+        return int.from_bytes(hashlib.md5("\n\n".join(sorted(found)).encode("utf-8", "replace")).digest()[:8], "big", signed=True)
 
 
 class _Page(HTMLParser):
@@ -112,9 +138,14 @@ class _Page(HTMLParser):
             self._end(tag, CONTAINERS - {tag})
         names = " ".join(" ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).split())
         inside = any(e.tag in ("article", "main") for e in self.open)
+        # Ids within an article are often made from its titles, and as many as these.
+        shown = ("class", "id", "role") if tag in DIVISIONS and not inside else ("class", "role")
+        kind = " ".join(" ".join(value or "" for name, value in attrs if name in shown).split())
         left_out = tag in LEFT_OUT or (tag == "header" and not inside) or bool(LEFT_OUT_NAMES.search(names))
         # The page's frame is no notice, whatever its names say.
-        element = Element(f"{tag} {names}".strip(), left_out and tag not in ("html", "body", "article", "main"))
+        # Numbers tell pages apart, not templates.
+        key = tag if tag in FRAME else f"{tag} {re.sub('[0-9]+', '0', kind)}".strip()
+        element = Element(key, left_out and tag not in FRAME)
         self.parts[id(element)] = []
         self.parts[id(self.open[-1])].append(element)
         self.open[-1].children.append(element)
@@ -167,7 +198,6 @@ def align(one: Element, other: Element, one_page: bool = False) -> Element:
     """A wrapper that fits whatever one of the two fits. Equal text on two pages
     is the template's; within one page it says nothing."""
     same = one.constant is not None and one.constant == other.constant
-    own = one.own + other.own if one_page or not same else 0
     left, right = fold(one.children), fold(other.children)
     children: list[Element] = []
     done = 0
@@ -185,12 +215,13 @@ def align(one: Element, other: Element, one_page: bool = False) -> Element:
         skipped.optional = True
     return Element(
         one.key,
-        one.left_out,
+        one.left_out and other.left_out,
         one.constant if same else None,
-        own,
+        one.own + other.own,
         children + right[done:],
         one.optional or other.optional,
         one.repeated or other.repeated,
+        max(one.pages, other.pages) if one_page else one.pages + other.pages,
     )
 
 
@@ -206,6 +237,13 @@ def fold(elements: list[Element]) -> list[Element]:
     return folded
 
 
+def folded(element: Element) -> Element:
+    """The element as short as a wrapper: neighbours of one kind are one repeated
+    element at every level, and nothing is kept below what is left out."""
+    element.children = [] if element.left_out else fold([folded(child) for child in element.children])
+    return element
+
+
 def region(wrapper: Element) -> list[str]:
     """Keys of the elements that lead to the one around the main text."""
     path, at = [], wrapper
@@ -225,46 +263,80 @@ def region(wrapper: Element) -> list[str]:
 def main_text(html: str | None, path: list[str]) -> str:
     """The text of a page below the elements that ``path`` names, one line for
     each block; a page without them is a template of its own."""
-    page = _Page(html or "")
-    found = [page.root]
-    for key in path:
+    return _text(_Page(html or ""), path)
+
+
+def _text(page: _Page, path: list[str] | None) -> str:
+    found = [page.root] if path is not None else []
+    for key in path or ():
         found = [child for element in found for child in element.children if child.key == key]
     if not found:
-        return main_text(html, own) if (own := region(page.tree())) != path else "\n".join(page.blocks(page.root))
+        return _text(page, region(page.tree()))
     return "\n".join(block for element in found for block in page.blocks(element))
 
 
-def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Trees of the first pages of each host that a task reads."""
-    seen: Counter[str] = Counter()
+def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Template, digest of the text and tree of every page."""
     for batch in batches:
-        for run in runs(batch, 2) if batch.num_rows else ():
+        for run in runs(batch, 1) if batch.num_rows else ():
             rows = []
-            for name, url, html in zip(*(column.to_pylist() for column in run.columns), strict=True):
-                if html and seen[name] < PAGES_PER_HOST:
-                    seen[name] += 1
-                    rows.append((name, url, json.dumps(_Page(html).tree().pack())))
+            for name, html in zip(*(column.to_pylist() for column in run.columns), strict=True):
+                if html:
+                    page = _Page(html)
+                    text = hashlib.md5("\n".join(page.blocks(page.root)).encode("utf-8", "replace")).digest()
+                    tree = page.tree()
+                    rows.append((name, tree.template(), text, json.dumps(folded(tree).pack())))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in zip(*rows, strict=True)], ["host", "url", "tree"])
+                types = (pa.string(), pa.int64(), pa.binary(), pa.string())
+                arrays = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), types, strict=True)]
+                yield pa.RecordBatch.from_arrays(arrays, ["host", "template", "text", "tree"])
 
 
-def _wrap(pages: pd.DataFrame) -> pd.DataFrame:
-    wrapper = None
-    for tree in pages["tree"]:
-        page = Element.unpack(json.loads(tree))
-        wrapper = page if wrapper is None else align(wrapper, page)
-    return pd.DataFrame({"host": pages["host"][:1], "region": json.dumps(region(wrapper))})
+def _align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One wrapper for all trees of a template that a task reads, or a few if it
+    reads very many templates."""
+    wrappers: dict[tuple[str, int], Element] = {}
+
+    def packed() -> pa.RecordBatch:
+        rows = [(name, template, json.dumps(wrapper.pack())) for (name, template), wrapper in wrappers.items()]
+        wrappers.clear()
+        arrays = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), (pa.string(), pa.int64(), pa.string()), strict=True)]
+        return pa.RecordBatch.from_arrays(arrays, ["host", "template", "tree"])
+
+    for batch in batches:
+        for name, template, tree in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            page, known = Element.unpack(json.loads(tree)), wrappers.get((name, template))
+            wrappers[name, template] = align(known, page) if known else page
+            if len(wrappers) >= OPEN_WRAPPERS:
+                yield packed()
+    if wrappers:
+        yield packed()
+
+
+def _wrap(parts: pd.DataFrame) -> pd.DataFrame:
+    wrapper = functools.reduce(align, (Element.unpack(json.loads(tree)) for tree in sorted(parts["tree"])))
+    place = json.dumps(region(wrapper))
+    return pd.DataFrame({"host": parts["host"][:1], "template": parts["template"][:1], "pages": wrapper.pages, "region": place})
 
 
 def regions(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
-    """``host, region``: where the pages of each host keep their main text, from a
-    wrapper over up to :data:`PAGES_PER_HOST` of them."""
-    trees = pages.select(host(F.col(url_col)).alias("host"), F.col(url_col).alias("url"), F.col(html_col)).mapInArrow(
-        _sample, "host string, url string, tree string"
+    """``host, template, pages, region``: where the pages of each template of a host
+    keep their main text, from a wrapper over all its ``pages`` of different text."""
+    trees = pages.select(host(F.col(url_col)).alias("host"), F.col(html_col)).mapInArrow(
+        _trees, "host string, template long, text binary, tree string"
     )
-    first = Window.partitionBy("host").orderBy("url", "tree")
-    chosen = trees.withColumn("n", F.row_number().over(first)).filter(F.col("n") <= PAGES_PER_HOST)
-    return chosen.groupBy("host").applyInPandas(_wrap, "host string, region string")
+    # Copies of a page would make its article look like text of the template.
+    different = trees.groupBy("host", "template", "text").agg(F.min("tree").alias("tree"))
+    parts = different.select("host", "template", "tree").mapInArrow(_align_all, "host string, template long, tree string")
+    return parts.groupBy("host", "template").applyInPandas(_wrap, "host string, template long, pages long, region string")
+
+
+def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with their page's template."""
+    for batch in batches:
+        for run in runs(batch, 3) if batch.num_rows else ():
+            found = [_Page(html or "").root.template() for html in run.column(3).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*run.columns, pa.array(found, pa.int64())], [*run.schema.names, "template"])
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -272,26 +344,33 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
 
     ``text`` is the page's article: character references decoded, white space
     within a block made one space, and blocks joined by a line break in page
-    order. It is empty for null or empty pages. Pages without a host share one
-    wrapper. Repeated rows stay.
+    order. It is empty for null or empty pages. Pages without a host count as
+    those of one host. Repeated rows stay.
     """
-    found = regions(pages, html_col, url_col).checkpoint()
-    # Most hosts agree, so only the others' regions need to meet their pages.
-    usual = found.groupBy("region").count().orderBy(F.desc("count"), "region").limit(1).collect()
-    default = usual[0].region if usual else "[]"
-    others = found.filter(F.col("region") != default)
-    if others.count() <= BROADCAST_HOSTS:  # otherwise pages are shuffled by host
-        others = F.broadcast(others)
+    # A page that is alone in its template is a wrapper of its own.
+    shared = regions(pages, html_col, url_col).filter("pages > 1").select("host", "template", "region").checkpoint()
     chosen = pages.select(
         F.col(id_col), F.col(url_col).alias("url"), host(F.col(url_col)).alias("host"), F.col(html_col).alias("html")
     )
     schema = StructType([chosen.schema[0], *StructType.fromDDL("url string, text string").fields])
+    known: dict[tuple[str, int], str] = {}
+    if shared.count() <= BROADCAST_TEMPLATES:
+        known = {(row.host, row.template): row.region for row in shared.collect()}
+        placed = chosen.withColumn("region", F.lit(None).cast("string"))
+    else:  # pages are shuffled to meet their wrappers
+        marked = StructType([*chosen.schema.fields, *StructType.fromDDL("template long").fields])
+        placed = chosen.mapInArrow(_templates, marked).join(shared, ["host", "template"], "left")
+        placed = placed.select(*chosen.columns, "region")
+
+    def text(name: str, html: str | None, place: str | None) -> str:
+        page = _Page(html or "")
+        place = place or (known.get((name, page.root.template())) if known else None)
+        return _text(page, json.loads(place) if place else None)
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in runs(batch, 2) if batch.num_rows else ():
-                places = [json.loads(place or default) for place in run.column(3).to_pylist()]
-                found = [main_text(html, place) for html, place in zip(run.column(2).to_pylist(), places, strict=True)]
+            for run in runs(batch, 3) if batch.num_rows else ():
+                found = [text(*row) for row in zip(*(run.column(i).to_pylist() for i in (2, 3, 4)), strict=True)]
                 yield pa.RecordBatch.from_arrays([run.column(0), run.column(1), pa.array(found, pa.string())], schema.names)
 
-    return chosen.join(others, "host", "left").select(chosen.columns[0], "url", "html", "region").mapInArrow(texts, schema)
+    return placed.mapInArrow(texts, schema)

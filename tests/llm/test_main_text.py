@@ -69,3 +69,26 @@ def test_extract_a_table(spark):
     )
     assert (got[None, None], got[30, "x"], got[31, None]) == ("", "", "a")
     assert main_text.extract(pages.limit(0)).collect() == []
+
+
+def test_each_template_of_a_host_has_its_own_region(spark, monkeypatch):
+    lists = '<body><div class="text">Overview {n} of all that is new on this site</div></body>'
+    story = (
+        '<body><div class="text">By {n}</div><div class="story"><p>The long story of {n}, told from its start.</p>'
+        "<p>And {n} went on for many years.</p></div></body>"
+    )
+    rows = [(i, f"http://a.example/{i}", lists.replace("{n}", "x" * i)) for i in range(10, 20)]
+    rows += [(i, f"http://a.example/{i}", story.replace("{n}", "y" * (i - 18))) for i in range(20, 24)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text.extract(pages).collect()}
+    assert got[20] == "The long story of yy, told from its start.\nAnd yy went on for many years."
+    assert got[12] == f"Overview {'x' * 12} of all that is new on this site"
+    monkeypatch.setattr(main_text, "BROADCAST_TEMPLATES", 0)
+    assert {r.page_id: r.text for r in main_text.extract(pages).collect()} == got
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    rows = [(i, f"http://plain.example/{i}", PLAIN.replace("{n}", "apples" if i < 8 else "the pears")) for i in range(9)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text.extract(pages).collect()}
+    assert got[0] == "On apples\nAll about apples, which is long enough to matter.\nAnd more of apples."
