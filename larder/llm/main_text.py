@@ -49,16 +49,21 @@ CONTAINERS = frozenset("page html body div section article main ul ol dl table s
 DIVISIONS = frozenset("html body div section article main".split())
 FRAME = frozenset("html body article main".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Never part of an article, by element or by a name given to it.
+# Never part of an article.
 LEFT_OUT = frozenset(
     "head nav footer aside form script style noscript template svg iframe button select dialog".split()
 )
-LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|nav\w*|menu"
-    r"|breadcrumbs?|sidebar|widget|footer|masthead|comments?|respond|replies|share|sharing|social|related|newsletter"
-    r"|subscribe)(?:$|[\s_-])",
-    re.IGNORECASE,
+# What readers write below an article, however long.
+COMMENTS = r"comments?|respond|replies"
+NAMES = (
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|nav\w*|menu|breadcrumbs?|sidebar"
+    rf"|widget|footer|masthead|share|sharing|social|related|newsletter|subscribe|{COMMENTS}"
 )
+# A whole class or role says what a block is for. A part of one, or an id, may
+# as well tell how the page is laid out ("has-sidebar") or repeat a title.
+LEFT_OUT_NAMES = re.compile(rf"(?:^|\s)(?:{NAMES})(?:$|\s)", re.IGNORECASE)
+COMMENTS_NAMES = re.compile(rf"(?:^|\s)(?:{COMMENTS})(?:$|\s)", re.IGNORECASE)
+HINTS = re.compile(rf"(?:^|[\s_-])(?:{NAMES})(?:$|[\s_-])", re.IGNORECASE)
 
 
 @dataclass
@@ -106,7 +111,7 @@ class Element:
             found.add(place)
             if element.tag not in ("article", "main"):
                 for child in element.children:
-                    if child.tag in DIVISIONS and not child.left_out:
+                    if child.tag in DIVISIONS and not LEFT_OUT_NAMES.search(child.key):
                         visit(child, place)
 
         visit(self, "")
@@ -124,8 +129,11 @@ class _Page(HTMLParser):
         self.open = [self.root]
         self.in_link = False
         self.link_text: Counter[int] = Counter()
+        self.named: dict[int, str] = {}
         self.feed(html)
         self.close()
+        if self.named:
+            self._judge_names()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
@@ -141,11 +149,14 @@ class _Page(HTMLParser):
         # Ids within an article are often made from its titles, and as many as these.
         shown = ("class", "id", "role") if tag in DIVISIONS and not inside else ("class", "role")
         kind = " ".join(" ".join(value or "" for name, value in attrs if name in shown).split())
-        left_out = tag in LEFT_OUT or (tag == "header" and not inside) or bool(LEFT_OUT_NAMES.search(names))
-        # The page's frame is no notice, whatever its names say.
+        kind_names = " ".join(value or "" for name, value in attrs if name in ("class", "role"))
+        left_out = tag in LEFT_OUT or (tag == "header" and not inside)
         # Numbers tell pages apart, not templates.
         key = tag if tag in FRAME else f"{tag} {re.sub('[0-9]+', '0', kind)}".strip()
         element = Element(key, left_out and tag not in FRAME)
+        # The page's frame and headings are no notices, whatever their names say.
+        if not left_out and tag not in FRAME | HEADINGS and HINTS.search(names):
+            self.named[id(element)] = names if COMMENTS_NAMES.search(names) else kind_names
         self.parts[id(element)] = []
         self.parts[id(self.open[-1])].append(element)
         self.open[-1].children.append(element)
@@ -172,6 +183,43 @@ class _Page(HTMLParser):
         if self.in_link:
             self.link_text[id(self.open[-1])] += len(data)
 
+    def _judge_names(self) -> None:
+        """Leave out blocks that their names tell apart from an article, unless
+        they hold the page's article or most of its text; where names only hint
+        at it, those whose text is mostly links."""
+        sizes: dict[int, tuple[int, int, int]] = {}
+
+        def measure(element: Element) -> tuple[int, int, int]:
+            """Length of the text outside and inside links, and that within the page's articles."""
+            linked = self.link_text[id(element)]
+            own = max(0, sum(len(" ".join(p.split())) for p in self.parts[id(element)] if isinstance(p, str)) - linked)
+            told = 0
+            for child in element.children:
+                if not child.left_out:
+                    more = measure(child)
+                    own, linked, told = own + more[0], linked + more[1], told + more[2]
+            sizes[id(element)] = own, linked, own if element.tag in ("article", "main") else told
+            return sizes[id(element)]
+
+        def judge(element: Element, inside: bool) -> None:
+            inside = inside or element.tag in ("article", "main")
+            for child in element.children:
+                if (names := self.named.get(id(child))) is not None and not child.left_out:
+                    own, linked, told = sizes[id(child)]
+                    # Beside an article, a long notice is still none.
+                    held, of = (told, articles) if articles and not inside else (own, total)
+                    if not LEFT_OUT_NAMES.search(names):
+                        child.left_out = linked > own and 2 * held <= of
+                    elif COMMENTS_NAMES.search(names):
+                        child.left_out = held < of or not of
+                    else:
+                        child.left_out = 2 * held <= of
+                if not child.left_out:
+                    judge(child, inside)
+
+        total, _, articles = measure(self.root)
+        judge(self.root, False)
+
     def blocks(self, element: Element) -> Iterator[str]:
         """The text between the starts and ends of elements, white space evened out."""
         text: list[str] = []

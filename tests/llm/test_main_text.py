@@ -56,6 +56,24 @@ def test_odd_pages(html, text):
     assert main_text.main_text(html, ["html", "body", "article"]) == text
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<div class='has-sidebar'><article><p>Told here</p></article></div>", "Told here"),
+        ("<div class='content-sidebar-wrap comments-open'><p>Told here</p></div>", "Told here"),
+        ("<div class='widget'><p>All of the text</p></div><p>x</p>", "All of the text\nx"),
+        ("<article><h2 id='related-work'>Related work</h2><p>a</p></article>", "Related work\na"),
+        ("<article><p>Long enough</p><section id='social-security'><p>b</p></section></article>", "Long enough\nb"),
+        ("<article><p>Text</p><div class='related-posts'><a href='/1'>Another one</a></div></article>", "Text"),
+        ("<article><p>Text</p><div id='comments' class='comments-area'><p>Me too, and more</p></div></article>", "Text"),
+        ("<article><p>The text</p><div class='ad'>Buy</div></article>", "The text"),
+        ("<div class='ad'>Buy this, it is good</div><article><p>Short</p></article>", "Short"),
+    ],
+)
+def test_names_alone_drop_no_article(html, text):
+    assert main_text.main_text(html, []) == text
+
+
 def test_extract_a_table(spark):
     rows = [(i, f"http://news.example/{i}", NEWS.replace("{n}", str(i)).replace("{more}", "")) for i in range(9)]
     rows += [(20 + i, f"http://plain.example/{i}", PLAIN.replace("{n}", n)) for i, n in enumerate(["apples", "the pears"])]
