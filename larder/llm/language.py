@@ -14,6 +14,7 @@ costs one table look-up for each subword.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -28,6 +29,8 @@ BUCKETS = 1 << 16
 DIMENSIONS = 16
 SIZES = (2, 3, 4, 5)
 EPOCHS = 4
+# Texts that each language is learned from at least, if it has as many.
+LEAST_TEXTS = 100
 UNKNOWN = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -92,7 +95,8 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: list[str], labels: list[str], seed: int = 5) -> LanguageModel:
-    """Train on labelled texts. Every fifth is kept aside to calibrate on."""
+    """Train on labelled texts. Every fifth of a language is kept aside to
+    calibrate on. Languages of few texts see them more often."""
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS + 1, 1), np.float32), np.zeros(1))
@@ -104,15 +108,20 @@ def fit(texts: list[str], labels: list[str], seed: int = 5) -> LanguageModel:
         words = text.split()
         at = int(rng.integers(0, max(1, len(words) - 3)))
         short.append(" ".join(words[at : at + int(rng.integers(1, 6))]))
-    aside = np.arange(len(texts)) % 5 == 4
+    seen: Counter[str] = Counter()
+    aside = np.zeros(len(texts), bool)
+    for k, label in enumerate(labels):
+        seen[label] += 1
+        aside[k] = seen[label] % 5 == 0
     examples = []
     for group in (texts, short):
         found, starts = subwords(group)
-        for k in np.flatnonzero(~aside | (len(texts) < 5)):
+        for k in np.flatnonzero(~aside):
             own = np.concatenate([buckets[starts[k] : starts[k + 1]] for buckets in found])
             buckets, counts = np.unique(own[own < BUCKETS], return_counts=True)
             if len(buckets):
-                examples.append((buckets, (counts / counts.sum()).astype(np.float32), target[k]))
+                example = (buckets, (counts / counts.sum()).astype(np.float32), target[k])
+                examples += [example] * -(-LEAST_TEXTS // min(seen[labels[k]], LEAST_TEXTS))
     embeddings = rng.uniform(-1, 1, (BUCKETS + 1, DIMENSIONS)).astype(np.float32) / DIMENSIONS
     weights = np.zeros((DIMENSIONS, len(languages)), np.float32)
     bias = np.zeros(len(languages), np.float32)
@@ -159,12 +168,18 @@ def train(
     docs: DataFrame, text_col: str = "text", label_col: str = "lang", rows: int = 4000, characters: int = 1500
 ) -> LanguageModel:
     """Fit a model on about ``rows`` random rows of ``docs`` that have a text and
-    a label, and on up to ``characters`` of each from a random place on."""
+    a label, and on up to ``characters`` of each from a random place on.
+
+    Every label is learned: one that would get fewer than :data:`LEAST_TEXTS` of
+    these rows gets about so many, or all that it has."""
     usable = docs.filter(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
-    known = usable.count()
+    counts = {row[0]: row[1] for row in usable.groupBy(label_col).count().collect()}
+    share = rows / max(sum(counts.values()), 1)
+    # Of a label with few rows all are taken, so that chance can't leave it out.
+    shares = {label: min(1.0, max(share, LEAST_TEXTS / count)) for label, count in counts.items()}
     spare = F.greatest(F.length(text_col) - characters, F.lit(0)) + 1
     piece = F.substring(F.col(text_col), (F.pmod(F.hash(text_col), spare) + 1).cast("int"), F.lit(characters))
-    chosen = usable.sample(min(1.0, rows / max(known, 1)), seed=3).select(piece.alias("text"), F.col(label_col).alias("label"))
+    chosen = usable.sampleBy(label_col, shares, seed=3).select(piece.alias("text"), F.col(label_col).alias("label"))
     sample = sorted(chosen.collect())
     return fit([row.text for row in sample], [row.label for row in sample])
 

@@ -39,3 +39,13 @@ def test_no_labels_and_few_labels(spark):
     assert [r.lang_pred for r in language.predict(table, model).collect()] == ["und"]
     one = language.fit(["only this"], ["aa"])
     assert one.probabilities(["other"]).tolist() == [[1.0]]
+
+
+def test_rare_languages_are_learned(spark):
+    rows = texts(1500)
+    rare = [row for row in rows if row[2] == "cc"][:3]
+    docs = spark.createDataFrame([row for row in rows if row[2] != "cc"] + rare, "doc_id long, text string, lang string")
+    model = language.train(docs, rows=100)
+    assert model.languages == ["aa", "bb", "cc"]
+    new = [text for _, text, name in texts(90, seed=1) if name == "cc"]
+    assert (model.probabilities(new).argmax(axis=1) == 2).mean() > 0.9
