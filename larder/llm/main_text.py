@@ -6,7 +6,8 @@ aligned into a wrapper, a regular expression over elements without alternatives:
 group, elements that some pages lack become optional, and text that differs
 between pages becomes a slot. What fills the slots is a page's own; what stays
 constant belongs to the template. The region of the wrapper that holds most of
-the slots' text outside links is where pages of the template keep their article.
+the slots' text outside links is where pages of the template keep their article,
+and of the elements in it, those that fill no slot are left away.
 """
 
 from __future__ import annotations
@@ -130,6 +131,7 @@ class _Page(HTMLParser):
         self.in_link = False
         self.link_text: Counter[int] = Counter()
         self.named: dict[int, str] = {}
+        self.fixed: set[int] = set()
         self.feed(html)
         self.close()
         if self.named:
@@ -225,7 +227,8 @@ class _Page(HTMLParser):
         text: list[str] = []
         for part in [*self.parts[id(element)], None]:
             if isinstance(part, str):
-                text.append(part)
+                if id(element) not in self.fixed:
+                    text.append(part)
                 continue
             if block := " ".join("".join(text).split()):
                 yield block
@@ -308,6 +311,25 @@ def region(wrapper: Element) -> list[str]:
     return path
 
 
+def places(element: Element, above: int = 0) -> Iterator[tuple[int, Element]]:
+    """All elements, each with a checksum of the keys that lead to it."""
+    place = zlib.crc32(f"{element.key}\n".encode("utf-8", "replace"), above)
+    yield place, element
+    for child in element.children:
+        yield from places(child, place)
+
+
+def fixed_texts(wrapper: Element) -> list[tuple[int, int]]:
+    """Place and checksum of texts that most pages of a template share. Headings
+    such as "Sources" belong to an article all the same, and two pages alone may
+    well quote the same text."""
+    return [
+        (place, element.constant)
+        for place, element in places(wrapper)
+        if element.constant and element.pages > 2 and 2 * element.pages > wrapper.pages and element.tag not in HEADINGS
+    ]
+
+
 def main_text(html: str | None, path: list[str]) -> str:
     """The text of a page below the elements that ``path`` names, one line for
     each block; a page without them is a template of its own."""
@@ -323,6 +345,18 @@ def _text(page: _Page, path: list[str] | None) -> str:
     return "\n".join(block for element in found for block in page.blocks(element))
 
 
+def _slots(page: _Page, path: list[str], fixed: list[list[int]]) -> str:
+    """What the page puts into its wrapper's slots below ``path``; all that is
+    there if it fills none."""
+    if fixed:
+        known = {(place, text) for place, text in fixed}
+        page.fixed = {id(element) for place, element in places(page.tree()) if (place, element.constant) in known}
+        if text := _text(page, path):
+            return text
+        page.fixed = set()
+    return _text(page, path)
+
+
 def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Template, digest of the text and tree of every page."""
     for batch in batches:
@@ -363,13 +397,14 @@ def _align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _wrap(parts: pd.DataFrame) -> pd.DataFrame:
     wrapper = functools.reduce(align, (Element.unpack(json.loads(tree)) for tree in sorted(parts["tree"])))
-    place = json.dumps(region(wrapper))
+    place = json.dumps([region(wrapper), fixed_texts(wrapper)])
     return pd.DataFrame({"host": parts["host"][:1], "template": parts["template"][:1], "pages": wrapper.pages, "region": place})
 
 
 def regions(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
     """``host, template, pages, region``: where the pages of each template of a host
-    keep their main text, from a wrapper over all its ``pages`` of different text."""
+    keep their main text, and the template's own texts (see :func:`fixed_texts`), in
+    JSON, from a wrapper over all its ``pages`` of different text."""
     trees = pages.select(host(F.col(url_col)).alias("host"), F.col(html_col)).mapInArrow(
         _trees, "host string, template long, text binary, tree string"
     )
@@ -413,7 +448,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     def text(name: str, html: str | None, place: str | None) -> str:
         page = _Page(html or "")
         place = place or (known.get((name, page.root.template())) if known else None)
-        return _text(page, json.loads(place) if place else None)
+        return _slots(page, *json.loads(place)) if place else _text(page, None)
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -110,3 +110,15 @@ def test_copies_of_a_page_are_no_template(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: r.text for r in main_text.extract(pages).collect()}
     assert got[0] == "On apples\nAll about apples, which is long enough to matter.\nAnd more of apples."
+
+
+def test_template_text_within_an_article_is_left_away(spark):
+    html = (
+        "<article><h2>Story</h2><p>All about {n}.</p><div class='box'>Read by thousands every day</div>"
+        "<p>And more of {n}.</p></article>"
+    )
+    names = ["apples", "pears", "figs", "plums"]
+    rows = [(i, f"http://b.example/{i}", html.replace("{n}", n)) for i, n in enumerate(names)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text.extract(pages).collect()}
+    assert got == {i: f"Story\nAll about {n}.\nAnd more of {n}." for i, n in enumerate(names)}
