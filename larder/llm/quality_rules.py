@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
+# Letters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]+"
 REPEAT_WORDS = 5
 SAMPLE_ROWS = 300
 
@@ -116,7 +118,7 @@ def rules(text_col: str = "text", stats_col: str = "stats") -> dict[str, Column]
     return {
         "markup": 10 * stat("n_symbols") > stat("n_words"),
         "repeated lines": 2 * stat("n_dup_lines") > stat("n_lines"),
-        "long words": stat("word_chars") > 25 * stat("n_words"),
+        "long words": (stat("word_chars") > 25 * stat("n_words")) & (2 * count(UNSPACED) <= count(r"\p{L}+")),
         "few letters": 10 * count(r"\p{L}+") < 4 * stat("word_chars"),
         "capitals": 2 * count(r"\p{Lu}+") > stat("word_chars"),
         "stutter": 5 * count(r"(?<!\S)(\S+)(?=\s+\1(?!\S))") > stat("word_chars"),
