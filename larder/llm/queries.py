@@ -14,10 +14,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.positions import number_rows
 from larder.llm import (
     byte_bpe,
     language,
     main_text,
+    mixing,
     nearest,
     packing,
     quality_model,
@@ -151,3 +153,25 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
         .drop("text")
         .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
     )
+
+
+# Weights of the sources in a training mix, in turn.
+SOURCE_WEIGHTS = (5, 2, 1)
+# Words of the mix for each word of the corpus.
+MIX_SHARE = 1.5
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, size, source_size, target, taken, copies``: how many words a training
+    mix takes of every document. Sources are weighted by :data:`SOURCE_WEIGHTS` in the order
+    of their names, and none is taken more than twice."""
+    sizes = mixing.word_sizes(_table(spark, folder, "documents")).checkpoint()
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("docs"))
+    placed = number_rows(sources.withColumn("unnamed", F.col("source").isNull()), ["unnamed", "source"])
+    weights = F.array(*map(F.lit, SOURCE_WEIGHTS))
+    weighted = placed.withColumn("weight", weights[(F.col("position") - 1) % len(SOURCE_WEIGHTS)]).checkpoint()
+    total = weighted.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    targets = mixing.share_out(weighted, MIX_SHARE * total).withColumnRenamed("size", "source_size")
+    return mixing.mix(sizes, targets).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
+    )
