@@ -165,21 +165,19 @@ def _calibrate(model: LanguageModel, logits: np.ndarray, target: np.ndarray, acc
 
 
 def train(
-    docs: DataFrame, text_col: str = "text", label_col: str = "lang", rows: int = 4000, characters: int = 1500
+    docs: DataFrame, text_col: str = "text", label_col: str = "lang", rows: int = 4000, longest: int = 20_000
 ) -> LanguageModel:
-    """Fit a model on about ``rows`` random rows of ``docs`` that have a text and
-    a label, and on up to ``characters`` of each from a random place on.
+    """Fit a model on the whole texts of about ``rows`` random rows of ``docs`` that have
+    a label and a text of up to ``longest`` characters.
 
-    Every label is learned: one that would get fewer than :data:`LEAST_TEXTS` of
-    these rows gets about so many, or all that it has."""
-    usable = docs.filter(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
+    Every label of such rows is learned: one that would get fewer than :data:`LEAST_TEXTS`
+    of them gets about so many, or all that it has."""
+    usable = docs.filter((F.length(text_col) <= longest) & F.col(label_col).isNotNull())
     counts = {row[0]: row[1] for row in usable.groupBy(label_col).count().collect()}
     share = rows / max(sum(counts.values()), 1)
     # Of a label with few rows all are taken, so that chance can't leave it out.
     shares = {label: min(1.0, max(share, LEAST_TEXTS / count)) for label, count in counts.items()}
-    spare = F.greatest(F.length(text_col) - characters, F.lit(0)) + 1
-    piece = F.substring(F.col(text_col), (F.pmod(F.hash(text_col), spare) + 1).cast("int"), F.lit(characters))
-    chosen = usable.sampleBy(label_col, shares, seed=3).select(piece.alias("text"), F.col(label_col).alias("label"))
+    chosen = usable.sampleBy(label_col, shares, seed=3).select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
     sample = sorted(chosen.collect())
     return fit([row.text for row in sample], [row.label for row in sample])
 

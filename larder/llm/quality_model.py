@@ -60,7 +60,7 @@ def features(raw: str = "raw") -> dict[str, Column]:
         return F.col(f"{raw}.{part}") / F.greatest(F.col(f"{raw}.{whole}"), F.lit(1))
 
     return {
-        "words": F.least(F.col(f"{raw}.counted.words"), F.lit(1000)).cast("double"),
+        "words": F.log(F.col(f"{raw}.counted.words") + 1),
         "word length": share("counted.characters", "counted.words"),
         # Logarithms, since the share of distinct words falls with a text's length.
         "variety": F.log(F.col(f"{raw}.counted.distinct") + 1) / F.log(F.col(f"{raw}.counted.words") + 2),
