@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 BLOCK = 8192
 QUERY_BLOCK = 512
@@ -59,16 +60,16 @@ def bounds(
     return middle - 2 * error, middle + 2 * error
 
 
-def _search(center: np.ndarray, turn: np.ndarray, count: int):
+def _search(center: np.ndarray, turn: np.ndarray, count: int, numbers: type):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         size = len(center)
         for pairs in batches:
             for row in pairs.itertuples():
-                ids, vectors = np.frombuffer(row.ids, np.int64), np.frombuffer(row.vectors, np.float32).reshape(-1, size)
+                ids, vectors = np.frombuffer(row.ids, np.int64), np.frombuffer(row.vectors, numbers).reshape(-1, size)
                 codes = np.frombuffer(row.codes, np.uint8).reshape(len(ids), -1)
                 length, correction = np.frombuffer(row.scalars, np.float64).reshape(2, -1)
                 query_ids = np.frombuffer(row.query_ids, np.int64)
-                queries = np.frombuffer(row.queries, np.float32).reshape(-1, size).astype(np.float64)
+                queries = np.frombuffer(row.queries, numbers).reshape(-1, size).astype(np.float64)
                 low, high = bounds(codes, length, correction, (queries - center) @ turn)
                 own = query_ids[:, None] == ids
                 high[own] = np.inf
@@ -87,9 +88,9 @@ def _search(center: np.ndarray, turn: np.ndarray, count: int):
     return search
 
 
-def _matrix(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(batch: pa.RecordBatch, size: int, numbers: type) -> tuple[np.ndarray, np.ndarray]:
     ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-    return ids, batch.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(-1, size)
+    return ids, batch.column(1).flatten().to_numpy(zero_copy_only=False).astype(numbers).reshape(-1, size)
 
 
 def nearest(
@@ -100,22 +101,27 @@ def nearest(
 
     Both tables have an integer id and an array of numbers. A query's own id is
     no neighbour of it. Rows without an id and vectors that are null, zero, of
-    another length than most, or hold null or non-finite components take no part.
+    another length than most of the table, or hold null or non-finite components take no part.
     Repeated rows count once. Only the center of the codes is fitted on a sample,
     of up to :data:`SAMPLE` vectors; every vector is encoded and searched.
     """
 
+    wide = vectors.schema[vector_col].dataType.elementType != FloatType()
+    numbers = np.float64 if wide else np.float32
+
     def usable(table: DataFrame) -> DataFrame:
         value = F.col("vector")
         finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         return table.select(
-            F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<float>").alias("vector")
+            F.col(id_col).cast("long").alias("id"),
+            F.col(vector_col).cast("array<double>" if wide else "array<float>").alias("vector"),
         ).filter(F.col("id").isNotNull() & (F.size(value) > 0) & finite & F.exists(value, lambda x: x != 0))
 
-    sample = [row.vector for row in usable(vectors).select("vector").limit(SAMPLE).collect()]
-    lengths = [len(vector) for vector in sample]
-    size = max(set(lengths), key=lengths.count, default=1)
-    center = np.mean([v for v in sample if len(v) == size] or [[0.0]], axis=0)
+    lengths = usable(vectors).groupBy(F.size("vector").alias("size")).count()
+    size = (lengths.agg(F.max_by("size", F.struct("count", "size"))).first()[0]) or 1
+    fitting = F.size("vector") == size
+    sample = [row.vector for row in usable(vectors).filter(fitting).select("vector").limit(SAMPLE).collect()]
+    center = np.mean(sample or [[0.0]], axis=0)
     turn = rotation(size)
     groups = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -123,7 +129,7 @@ def nearest(
         place = TaskContext.get().partitionId()
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK):
-                ids, block = _matrix(batch.slice(start, BLOCK), size)
+                ids, block = _matrix(batch.slice(start, BLOCK), size, numbers)
                 codes, length, correction = encode(block, center, turn)
                 parts = [ids, block, codes, np.stack([length, correction])]
                 yield pa.RecordBatch.from_arrays(
@@ -135,12 +141,11 @@ def nearest(
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, QUERY_BLOCK):
-                parts = _matrix(batch.slice(start, QUERY_BLOCK), size)
+                parts = _matrix(batch.slice(start, QUERY_BLOCK), size, numbers)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([p.tobytes()], pa.binary()) for p in parts], ["query_ids", "queries"]
                 )
 
-    fitting = F.size("vector") == size
     blocks = usable(vectors).filter(fitting).mapInArrow(
         index, "place int, ids binary, vectors binary, codes binary, scalars binary"
     )
@@ -152,7 +157,7 @@ def nearest(
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     )
     found = blocks.join(asked, "place").mapInPandas(
-        _search(center, turn, count), "query_id long, vec_id long, score double"
+        _search(center, turn, count, numbers), "query_id long, vec_id long, score double"
     )
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (

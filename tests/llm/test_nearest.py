@@ -45,3 +45,15 @@ def test_unusable_vectors_and_small_tables(spark):
     got = nearest.nearest(vectors, vectors.filter("vec_id in (0, 2, 3, 4)")).collect()
     assert [(r.query_id, r["rank"], r.vec_id) for r in got] == [(0, 1, 9), (0, 2, 10), (0, 3, 1)]
     assert nearest.nearest(vectors.limit(0), vectors.limit(0)).collect() == []
+
+
+def test_the_commonest_length_counts_over_the_whole_table(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.standard_normal(3).tolist()) for i in range(6000)]
+    rows += [(i, rng.standard_normal(5).tolist()) for i in range(6000, 14_000)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    got = nearest.nearest(vectors, vectors.filter("vec_id in (5, 7000)"), count=3).collect()
+    long = {i: np.array(v) for i, v in rows if len(v) == 5}
+    # Double columns are measured in double precision.
+    assert [(r.query_id, r.vec_id) for r in got] == [(7000, i) for _, i in brute(long, long[7000], 7000, 3)]
+    assert [r.score for r in got] == pytest.approx([d for d, _ in brute(long, long[7000], 7000, 3)], rel=1e-15)
