@@ -65,15 +65,19 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(ones, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4) -> DataFrame:
-    """``id, fingerprint`` of every row; see :func:`fingerprint`."""
+def _marked(df: DataFrame, text_col: str, name: str, shingle_words: int) -> DataFrame:
+    """``df`` with the text replaced by its fingerprint."""
 
     def make() -> Callable[[pa.Array], list[pa.Array]]:
         return lambda texts: [pa.array([fingerprint(t, shingle_words) for t in texts.to_pylist()], pa.int64())]
 
-    return map_column(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", make, "fingerprint long"
-    )
+    return map_column(df, text_col, make, f"{name} long")
+
+
+def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4) -> DataFrame:
+    """``id, fingerprint`` of every row; see :func:`fingerprint`."""
+    chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return _marked(chosen, "text", "fingerprint", shingle_words)
 
 
 def _gray_rank(value: Column) -> Column:
@@ -220,16 +224,24 @@ def near_duplicates(
     are linked like any other. Repeated rows stay; an empty table gives no rows.
     """
     marked = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
+    # Written, so that the join below reads both sides straight from a shuffle
+    # and a fingerprint that very many rows share can be split.
+    components = _components(marked, max_bits).select("fingerprint", F.col("first.id").alias("component_id")).checkpoint()
+    return marked.join(components, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def _components(marked: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint, first``: for each fingerprint, the smallest id of its component, null only
+    if it has none, with its smallest fingerprint."""
     distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("smallest")).checkpoint()
     roots = connected_components(linked_fingerprints(distinct, max_bits))
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("root")
     )
-    smallest = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    # Written, so that the join below reads both sides straight from a shuffle
-    # and a fingerprint that very many rows share can be split.
-    components = rooted.join(smallest, "root").select("fingerprint", "component_id").checkpoint()
-    return marked.join(components, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    place = F.struct(F.col("smallest").isNull().alias("nameless"), F.col("smallest").alias("id"), "fingerprint")
+    # Dealt out anew, so that the join can split a component of very many fingerprints.
+    firsts = rooted.groupBy("root").agg(F.min(place).alias("first")).repartition("root", "first")
+    return rooted.join(firsts, "root").select("fingerprint", "first")
 
 
 def drop_near_duplicates(
@@ -237,13 +249,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one row of each component of :func:`near_duplicates`: that of
     the smallest id. Rows without an id go by a hash of their text, after all
-    others. Of repeated rows one stays."""
-    key = "_near_duplicate_key"
+    others. Of repeated rows one stays. Different texts that share an id are
+    documents of their own: each stays if it is the first of its component."""
+    key, mark = "_near_duplicate_key", "_near_duplicate_mark"
     text_key = F.shiftrightunsigned(F.xxhash64(text_col), 2) + F.lit(1 << 62)
     keyed = docs.withColumn(key, F.coalesce(F.col(id_col).cast("long"), text_key))
-    groups = near_duplicates(keyed, key, text_col, shingle_words, max_bits)
-    first = groups.filter(F.col(key) == F.col("component_id")).groupBy(key).count()
-    # Texts are only shuffled to compare rows that share an id.
-    once = keyed.join(first.filter("count = 1"), key, "left_semi")
-    repeated = keyed.join(first.filter("count > 1"), key, "left_semi").dropDuplicates([key])
-    return once.unionByName(repeated).drop(key)
+    marked = fingerprints(keyed, key, text_col, shingle_words).checkpoint()
+    firsts = _components(marked, max_bits).select("first.*").select(F.col("id").alias(key), F.col("fingerprint").alias(mark)).distinct().checkpoint()
+    rows = marked.groupBy(F.col("id").alias(key)).agg(F.count(F.lit(1)).alias("rows"))
+    shared = rows.filter("rows > 1").select(key).checkpoint()
+    once = keyed.join(firsts.join(shared, key, "left_anti"), key, "left_semi")
+    # Only rows that share their id are told apart by their text.
+    several = keyed.join(shared, key, "left_semi").withColumn(mark, F.col(text_col))
+    chosen = _marked(several, mark, mark, shingle_words).join(firsts, [key, mark], "left_semi").dropDuplicates([key, mark])
+    return once.drop(key).unionByName(chosen.drop(key, mark))
