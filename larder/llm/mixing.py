@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents of one source that a task rounds together, about.
-GROUP_DOCS = 20_000
+GROUP_DOCS = 2_000
 # Words, or share of them, by which the rates of a source may miss its target.
 MISS_WORDS, MISS_SHARE = 0.1, 1e-9
 MOST_STEPS = 100
