@@ -3,8 +3,9 @@
 Each rule is a condition on a document's text or statistics. A document is out
 as soon as one rule rejects it, so the order of the rules decides what the
 cascade costs, though not what it keeps. The order is found on a sample: each
-rule is timed and its share of rejections counted, and rules come by rejections
-for their cost, the highest first.
+rule is timed over it, again and again until its own time stands out from that of a job
+without a rule, and its share of rejections counted. Rules come by rejections for
+their cost, the highest first.
 
 Everything here is a Spark column expression.
 """
@@ -23,7 +24,12 @@ SYMBOLS = r"[#*$%&|<>]"
 # Letters of scripts that put no spaces between words.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]+"
 REPEAT_WORDS = 5
+# Rows of the sample, and the most characters of each.
 SAMPLE_ROWS = 300
+SAMPLE_LENGTH = 20_000
+# A rule's time counts once it is this many times that of a job without a rule.
+STANDS_OUT = 4
+MOST_REPEATS = 256
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -125,21 +131,45 @@ def rules(text_col: str = "text", stats_col: str = "stats") -> dict[str, Column]
     }
 
 
-def order_rules(docs: DataFrame, conditions: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
+def rule_costs(sample: DataFrame, conditions: dict[str, Column]) -> dict[str, tuple[float, int]]:
+    """For each rule: the seconds that it takes for the sample once, and how many rows it rejects."""
+
+    def timed(condition: Column, repeats: int) -> tuple[float, int]:
+        rows = sample.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+        # The turn makes each evaluation one of its own.
+        job = rows.select(F.count_if(condition & (F.col("_turn") > 0)).alias("n"))
+        job.collect()  # compiles the code, which is no cost of the rule
+        times = []
+        for _ in range(2):
+            began = time.perf_counter()
+            count = job.collect()[0].n
+            times.append(time.perf_counter() - began)
+        return min(times), count // repeats
+
+    found, empty = {}, {}
+    for name, condition in conditions.items():
+        repeats = 1
+        while True:
+            if repeats not in empty:
+                empty[repeats], _ = timed(F.lit(True), repeats)
+            full, count = timed(condition, repeats)
+            if full >= STANDS_OUT * empty[repeats] or repeats >= MOST_REPEATS:
+                break
+            repeats *= 16
+        found[name] = (max(full - empty[repeats], 1e-9) / repeats, count)
+    return found
+
+
+def order_rules(docs: DataFrame, conditions: dict[str, Column], text_col: str, sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Names of the rules by rejections for their cost on up to ``sample_rows``
     rows, highest first. Only the speed of the cascade depends on it, so the
-    rows may come from the first files."""
-    taken = docs.take(sample_rows)
-    sample = docs.sparkSession.createDataFrame(taken, docs.schema).persist()
-    value = {}
-    for name, condition in conditions.items():
-        rejected = sample.select(F.count_if(condition).alias("n"))
-        rejected.collect()  # compiles the code, which is no cost of the rule
-        began = time.perf_counter()
-        count = rejected.collect()[0].n
-        value[name] = count / (time.perf_counter() - began)
+    rows may come from the first files, and very long texts may be left out."""
+    short = F.coalesce(F.length(text_col), F.lit(0)) <= SAMPLE_LENGTH
+    taken = docs.filter(short).take(sample_rows)
+    sample = docs.sparkSession.createDataFrame(taken, docs.schema).coalesce(1).persist()
+    costs = rule_costs(sample, conditions)
     sample.unpersist()
-    return sorted(value, key=value.get, reverse=True)
+    return sorted(conditions, key=lambda name: costs[name][1] / costs[name][0], reverse=True)
 
 
 def rejected(conditions: dict[str, Column], order: list[str]) -> Column:
@@ -161,7 +191,7 @@ def judge(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     measured = statistics(docs, text_col)
     conditions = rules(text_col)
-    order = order_rules(measured, conditions)
+    order = order_rules(measured, conditions, text_col)
     failed = (F.col("stats.n_words") < 10) | (100 * F.col("stats.n_repeat_words") > 20 * F.col("stats.n_words"))
     return measured.withColumn("base_failed", failed).withColumn(
         "kept", F.when(failed, False).otherwise(~rejected(conditions, order))
