@@ -6,8 +6,9 @@ aligned into a wrapper, a regular expression over elements without alternatives:
 group, elements that some pages lack become optional, and text that differs
 between pages becomes a slot. What fills the slots is a page's own; what stays
 constant belongs to the template. The region of the wrapper that holds most of
-the slots' text outside links is where pages of the template keep their article,
-and of the elements in it, those that fill no slot are left away.
+the slots' text outside links is where pages of the template keep their article.
+Text in it that all pages share is left away too, unless the page marks its article:
+then only blocks go that are named as notices, adverts or menus.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ from larder.llm.url_filter import host
 BROADCAST_TEMPLATES = 50_000
 # Wrappers that a task holds at once while it aligns pages.
 OPEN_WRAPPERS = 2_000
-# Elements nested deeper are taken as parts of the last one.
+# Elements nested deeper stand beside each other below the last one, in page order,
+# so that walks over the tree end. What they leave out stays left out.
 DEEPEST = 150
 
 INLINE = frozenset(
@@ -52,7 +54,7 @@ FRAME = frozenset("html body article main".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Never part of an article.
 LEFT_OUT = frozenset(
-    "head nav footer aside form script style noscript template svg iframe button select dialog".split()
+    "head nav footer aside form script style noscript template svg iframe button select textarea dialog".split()
 )
 # What readers write below an article, however long.
 COMMENTS = r"comments?|respond|replies"
@@ -128,6 +130,9 @@ class _Page(HTMLParser):
         self.root = Element("page")
         self.parts: dict[int, list[str | Element]] = {id(self.root): []}
         self.open = [self.root]
+        # How many elements of a kind are open, and which lie in an article.
+        self.kinds: Counter[str] = Counter()
+        self.told: set[int] = set()
         self.in_link = False
         self.link_text: Counter[int] = Counter()
         self.named: dict[int, str] = {}
@@ -147,7 +152,7 @@ class _Page(HTMLParser):
         if tag in CLOSED_BY_NEXT:
             self._end(tag, CONTAINERS - {tag})
         names = " ".join(" ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).split())
-        inside = any(e.tag in ("article", "main") for e in self.open)
+        inside = id(self.open[-1]) in self.told
         # Ids within an article are often made from its titles, and as many as these.
         shown = ("class", "id", "role") if tag in DIVISIONS and not inside else ("class", "role")
         kind = " ".join(" ".join(value or "" for name, value in attrs if name in shown).split())
@@ -159,11 +164,24 @@ class _Page(HTMLParser):
         # The page's frame and headings are no notices, whatever their names say.
         if not left_out and tag not in FRAME | HEADINGS and HINTS.search(names):
             self.named[id(element)] = names if COMMENTS_NAMES.search(names) else kind_names
-        self.parts[id(element)] = []
-        self.parts[id(self.open[-1])].append(element)
-        self.open[-1].children.append(element)
-        if tag not in EMPTY and len(self.open) < DEEPEST:
+        self._place(element, self.open[-1])
+        if inside or tag in ("article", "main"):
+            self.told.add(id(element))
+        if tag not in EMPTY:
             self.open.append(element)
+            self.kinds[tag] += 1
+
+    def _place(self, element: Element, around: Element) -> None:
+        """Put a new element into the tree; below the deepest level it takes over what
+        would leave out the one around it."""
+        if len(self.open) > DEEPEST:
+            element.left_out |= around.left_out
+            if id(around) in self.named:
+                self.named.setdefault(id(element), self.named[id(around)])
+            around = self.open[DEEPEST - 1]
+        self.parts[id(element)] = []
+        self.parts[id(around)].append(element)
+        around.children.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -173,14 +191,23 @@ class _Page(HTMLParser):
 
     def _end(self, tag: str, within: frozenset[str]) -> None:
         """Close the innermost open element of a kind, but none around ``within``."""
-        for k in range(len(self.open) - 1, 0, -1):
+        for k in range(len(self.open) - 1, 0, -1) if self.kinds[tag] else ():
             if self.open[k].tag == tag:
+                self.kinds.subtract(element.tag for element in self.open[k:])
                 del self.open[k:]
                 return
             if self.open[k].tag in within:
                 return
 
     def handle_data(self, data: str) -> None:
+        if len(self.open) > DEEPEST and self.parts[id(self.open[DEEPEST - 1])][-1] is not self.open[-1]:
+            # Text after an element that now stands beside its own goes on behind it.
+            last = self.open[-1]
+            more = Element(last.key, last.left_out)
+            self._place(more, last)
+            if id(last) in self.told:
+                self.told.add(id(more))
+            self.open[-1] = more
         self.parts[id(self.open[-1])].append(data)
         if self.in_link:
             self.link_text[id(self.open[-1])] += len(data)
@@ -322,11 +349,17 @@ def places(element: Element, above: int = 0) -> Iterator[tuple[int, Element]]:
 def fixed_texts(wrapper: Element) -> list[tuple[int, int]]:
     """Place and checksum of texts that most pages of a template share. Headings
     such as "Sources" belong to an article all the same, and two pages alone may
-    well quote the same text."""
+    well quote the same text. Within an element that is marked as the article, shared
+    text is the template's only if its own element is named as a notice or the like."""
+    marked = {id(inner) for _, e in places(wrapper) if e.tag in ("article", "main") for _, inner in places(e)}
     return [
         (place, element.constant)
         for place, element in places(wrapper)
-        if element.constant and element.pages > 2 and 2 * element.pages > wrapper.pages and element.tag not in HEADINGS
+        if element.constant
+        and element.pages > 2
+        and 2 * element.pages > wrapper.pages
+        and element.tag not in HEADINGS
+        and (id(element) not in marked or HINTS.search(element.key))
     ]
 
 
@@ -427,8 +460,9 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
 
     ``text`` is the page's article: character references decoded, white space
     within a block made one space, and blocks joined by a line break in page
-    order. It is empty for null or empty pages. Pages without a host count as
-    those of one host. Repeated rows stay.
+    order. It is empty for null or empty pages. Text that most pages of a template share is
+    no article, except within an element marked as one (see :func:`fixed_texts`). Pages
+    without a host count as those of one host. Repeated rows stay.
     """
     # A page that is alone in its template is a wrapper of its own.
     shared = regions(pages, html_col, url_col).filter("pages > 1").select("host", "template", "region").checkpoint()

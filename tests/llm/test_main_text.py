@@ -112,13 +112,25 @@ def test_copies_of_a_page_are_no_template(spark):
     assert got[0] == "On apples\nAll about apples, which is long enough to matter.\nAnd more of apples."
 
 
-def test_template_text_within_an_article_is_left_away(spark):
+def test_shared_text_within_an_article_stays_unless_it_is_a_notice(spark):
     html = (
-        "<article><h2>Story</h2><p>All about {n}.</p><div class='box'>Read by thousands every day</div>"
-        "<p>And more of {n}.</p></article>"
+        "<article><h2>Warnings for {n}</h2><p>There are no warnings today.</p>"
+        "<div class='notice-box'>Read by thousands every day</div><p>So says {n}.</p></article>"
     )
-    names = ["apples", "pears", "figs", "plums"]
-    rows = [(i, f"http://b.example/{i}", html.replace("{n}", n)) for i, n in enumerate(names)]
+    days = ["Monday", "Tuesday", "Wednesday", "Thursday"]
+    rows = [(i, f"http://b.example/{i}", html.replace("{n}", n)) for i, n in enumerate(days)]
+    rows += [(9, "http://c.example/9", "<div class='story'><p>alone</p></div>")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: r.text for r in main_text.extract(pages).collect()}
-    assert got == {i: f"Story\nAll about {n}.\nAnd more of {n}." for i, n in enumerate(names)}
+    assert got.pop(9) == "alone"
+    assert got == {i: f"Warnings for {n}\nThere are no warnings today.\nSo says {n}." for i, n in enumerate(days)}
+
+
+@pytest.mark.parametrize("depth", [10, 149, 150, 151, 200, 4000])
+def test_scripts_and_menus_are_left_out_at_any_depth(depth):
+    inner = (
+        "<p>one</p><script>var x=1;</script><nav><ul><li><a href='/'>Home</a></ul></nav>two"
+        "<div>three<b>!</b></div>four<textarea>write here</textarea><div class='ad'>Buy</div>"
+    )
+    html = "<article>" + "<div>" * depth + inner + "</div>" * depth + "<p>five</p></article>"
+    assert main_text.main_text(html, []) == "one\ntwo\nthree!\nfour\nfive"
