@@ -13,7 +13,6 @@ Each task packs its own documents, window after window; nothing is shuffled.
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
 
@@ -24,90 +23,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from larder.llm.batches import Memory, encode_words, runs
+from larder.llm.batches import runs
+from larder.llm.word_encoder import word_encoder
 
 # Cost of a document of n tokens: n + n * n / LINEAR_TOKENS. The two parts are
 # equal for a document of this many tokens.
 LINEAR_TOKENS = 8192
 WINDOW_TOKENS = 1_000_000
 RUN_BYTES = 8_000_000
-BATCH_WORDS = 2000
-REMEMBERED_WORDS = 250_000
-REMEMBERED_LETTERS = 300_000
-
-_encoders: dict[int, WordEncoder] = {}
-
-
-class WordEncoder:
-    """Ids of texts by a tokenizer that drops white space, encodes each run of
-    letters by itself and marks its end, so that a word is encoded once and
-    remembered, and apart from the full stops and commas after it."""
-
-    def __init__(self, tokenizer_file: str) -> None:
-        self.tokenizer = Tokenizer.from_str(tokenizer_file)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        settings = json.loads(tokenizer_file)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        suffix = settings["model"]["end_of_word_suffix"]
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self.lower_case = "'Lowercase'" in str(settings["normalizer"])
-        self.words = Memory(REMEMBERED_WORDS, self._encode_words)
-        self.letters = Memory(REMEMBERED_LETTERS, self._encode_letters)
-
-    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
-        stems = [word.rstrip(".,") for word in words]
-        lower = [stem.lower() for stem in stems]
-        alone = [run.isalpha() for run in lower]
-        # Python has a lower case of its own for the last sigma of a word.
-        runs = lower if self.lower_case and "Σ" not in "".join(words) else stems
-        letters = self.letters.values({run for run, plain in zip(runs, alone, strict=True) if plain})
-        ends = {word: word[len(stem) :] for word, stem in zip(words, stems, strict=True) if len(stem) < len(word)}
-        others = {word for word, plain in zip(words, alone, strict=True) if not plain}
-        ids = self._encode_each(list(others.union(ends.values())))
-        found = {word: letters[run] for word, run, plain in zip(words, runs, alone, strict=True) if plain}
-        found.update({word: found[word] + ids[end] for word, end in ends.items() if word in found})
-        found.update({word: ids[word] for word in others})
-        return found
-
-    def _encode_each(self, words: list[str]) -> dict[str, bytes]:
-        ids = {}
-        for start in range(0, len(words), BATCH_WORDS):  # what the library returns is bulky
-            some = words[start : start + BATCH_WORDS]
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(some, encoded, strict=True))
-        return ids
-
-    def _encode_letters(self, runs: set[str]) -> dict[str, bytes]:
-        """Many runs of letters in one text, which costs half as much as each alone."""
-        out, words = {}, list(runs)
-        for start in range(0, len(words), BATCH_WORDS):
-            group = words[start : start + BATCH_WORDS]
-            (encoded,) = self.tokenizer.encode_batch_fast([" ".join(group)], add_special_tokens=False)
-            found = np.array(encoded.ids, "<u4")
-            ends = (4 * np.flatnonzero(self.ends_word[found]) + 4).tolist()
-            # Each word has an end at least, so with as many as words each has one.
-            if len(ends) == len(group):
-                ids = found.tobytes()
-                out.update({w: ids[a:b] for w, a, b in zip(group, [0, *ends], ends, strict=False)})
-            else:
-                out.update(self._encode_each(group))
-        return out
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Ids of each text, none of which is null."""
-        return encode_words(pc.ascii_split_whitespace(texts), self.words)
-
-
-def _encoder(tokenizer_file: str) -> WordEncoder:
-    """One encoder for each tokenizer and Python worker, whose memory outlives a task."""
-    key = hash(tokenizer_file)
-    if key not in _encoders:
-        _encoders[key] = WordEncoder(tokenizer_file)
-    return _encoders[key]
 
 
 def assign(lengths: list[int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -167,7 +91,7 @@ def pack(
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the cores already
-        encoder = _encoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         # Sequences of a task are numbered on from a start of its own.
         sequence = TaskContext.get().partitionId() << 33
         keys: list[pa.Array] = []

@@ -7,6 +7,9 @@ encodings left out between two tokens. No token can reach over such a place,
 which makes the counts on its two sides independent. If an overlap holds none,
 the next chunk starts earlier, and if that doesn't help either, the chunk grows,
 in the end to all that is left of the text.
+
+Shorter documents are counted word by word, and a word that occurred lately is
+not encoded again.
 """
 
 from __future__ import annotations
@@ -14,12 +17,15 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from larder.llm.batches import map_column
+from larder.llm.word_encoder import word_encoder
 
 CHUNK = 65_536
 OVERLAP = 256
@@ -66,26 +72,23 @@ def count_tokens(
     """``<id_col>, n_bytes, n_tokens`` of every whole text, without special
     tokens around it.
 
-    ``tokenizer_file`` is the content of a tokenizer's JSON file. A null text
+    ``tokenizer_file`` is the content of a tokenizer's JSON file; the tokenizer must
+    encode words apart from each other, else a ValueError is raised. A null text
     counts as empty: 0 bytes, 0 tokens. Repeated rows stay.
     """
 
     def make() -> Callable[[pa.Array], list[pa.Array]]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the cores already
-        tokenizer = Tokenizer.from_str(tokenizer_file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encoder = word_encoder(tokenizer_file)
 
         def compute(column: pa.Array) -> list[pa.Array]:
-            texts = [text or "" for text in column.to_pylist()]
-            short = [text for text in texts if len(text) <= chunk]
-            counts = iter(map(len, tokenizer.encode_batch_fast(short, add_special_tokens=False)))
-            return [
-                pa.array(
-                    [next(counts) if len(text) <= chunk else count_long(tokenizer, text, chunk) for text in texts],
-                    pa.int64(),
-                )
-            ]
+            texts = pc.fill_null(column, "")
+            long = np.flatnonzero(pc.greater(pc.utf8_length(texts), chunk).to_numpy(zero_copy_only=False))
+            short = pc.if_else(pc.greater(pc.utf8_length(texts), chunk), "", texts) if len(long) else texts
+            counts = pc.list_value_length(encoder.encode(short)).to_numpy().astype(np.int64)
+            for row in long:
+                counts[row] = count_long(encoder.tokenizer, texts[row].as_py(), chunk)
+            return [pa.array(counts)]
 
         return compute
 

@@ -1,3 +1,4 @@
+import os
 import random
 from collections import defaultdict
 
@@ -7,17 +8,24 @@ import pytest
 from tokenizers import Tokenizer
 
 from larder.llm import packing
+from larder.llm.word_encoder import WordEncoder
 from tests.llm.test_token_counts import odd_texts, tokenizer_file
 
 END = 2
 
 
 def test_words_are_encoded_as_in_whole_texts(tokenizer_file):
-    tokenizer, encoder = Tokenizer.from_str(tokenizer_file), packing.WordEncoder(tokenizer_file)
+    tokenizer, encoder = Tokenizer.from_str(tokenizer_file), WordEncoder(tokenizer_file)
     texts = [*odd_texts(3000), "end. end, end., End", "ΑΣ ΑΣ. Σ"]
     assert encoder.encode(pa.array(texts)).to_pylist() == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_tokenizers_that_join_words_are_refused():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        with pytest.raises((ValueError, KeyError, TypeError)):
+            WordEncoder(f.read())
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_assignment_keeps_every_token_once_with_little_padding(seed):
     rng = random.Random(seed)
