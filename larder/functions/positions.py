@@ -4,11 +4,12 @@
 one task. :func:`number_rows` instead range-partitions the rows on the order
 key, numbers them inside each partition and adds the row count of all
 earlier partitions, which needs only a table of one row per partition.
+:func:`carry_forward` fills gaps along such an order in the same way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _PART_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
@@ -72,3 +73,30 @@ def number_rows_within(
         .withColumn(name, (F.col("_global") - F.col("_start") + 1).cast("int"))
         .drop("_global", "_start")
     )
+
+
+def carry_forward(df: DataFrame, group: str, order_by: list[Column], value: str) -> DataFrame:
+    """``df`` with every missing ``value`` replaced by the last one before it in its
+    ``group``, following ``order_by`` ascending (NULL first).
+
+    Rows are dealt out by group and order together, so a group that holds most of the
+    rows is the work of many tasks. What a task has last is passed on to the tasks after it
+    through a table of one row per task.
+    """
+    keys = {f"_order_{k}": column for k, column in enumerate(order_by)}
+    ordered = df.withColumns(keys).repartitionByRange(group, *keys).withColumn("_part", F.spark_partition_id()).checkpoint()
+    place = F.struct(group, *keys)
+    last = ordered.filter(F.col(value).isNotNull()).groupBy("_part").agg(
+        F.max_by(F.struct(F.col(group).alias("group"), F.col(value).alias("value")), place).alias("_last")
+    )
+    parts = ordered.select("_part").distinct().join(last, "_part", "left")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    passed_on = parts.select("_part", F.last("_last", ignorenulls=True).over(before).alias("_before"))
+    so_far = Window.partitionBy("_part", group).orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = ordered.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
+    earlier = F.when(F.col("_before.group") == F.col(group), F.col("_before.value"))
+    return (
+        filled.join(F.broadcast(passed_on), "_part")
+        .withColumn(value, F.coalesce(value, earlier))
+        .drop("_part", "_before", *keys)
+    )

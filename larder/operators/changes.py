@@ -8,7 +8,9 @@ job.
 
 Semantics: an added row gets no id (NULL), blank form fields stay empty
 text, unknown ids change nothing, a deletion removes every row with the
-id, and rows with a NULL id are never touched.
+id, and rows with a NULL id are never touched. If the providers carry a row order
+(:data:`~larder.sources.tables.ROW_ORDER`), the result does too, with added rows
+last in order of their submission.
 """
 
 from __future__ import annotations
@@ -16,17 +18,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.sources.tables import ROW_ORDER
+from larder.functions.positions import carry_forward
+from larder.sources.tables import ROW_ORDER, added_order
 
 ADD, UPDATE_CONTACT, DELETE = "add", "update_contact", "delete"
 PROVIDER_FIELDS = ["Name", "Type", "Address", "City", "Contact"]
 
 
-def added_providers(edits: DataFrame) -> DataFrame:
-    """One providers row per ``add`` edit, with a NULL Provider_ID."""
-    return edits.filter(F.col("action") == ADD).select(
-        F.lit(None).cast("bigint").alias("Provider_ID"), *PROVIDER_FIELDS
+def _with_added(providers: DataFrame, edits: DataFrame) -> DataFrame:
+    added = edits.filter(F.col("action") == ADD).select(
+        F.lit(None).cast("bigint").alias("Provider_ID"),
+        *PROVIDER_FIELDS,
+        added_order(F.col("submitted_at"), F.col("edit_id")).alias(ROW_ORDER),
     )
+    if ROW_ORDER not in providers.columns:
+        added = added.drop(ROW_ORDER)
+    return providers.unionByName(added, allowMissingColumns=True)
 
 
 def deleted_ids(edits: DataFrame) -> DataFrame:
@@ -52,7 +59,7 @@ def latest_contacts(edits: DataFrame) -> DataFrame:
 def insert_providers(providers: DataFrame, edits: DataFrame) -> DataFrame:
     """Every providers row plus one row per ``add`` edit; extra columns of
     providers are kept (NULL on added rows)."""
-    return providers.unionByName(added_providers(edits), allowMissingColumns=True)
+    return _with_added(providers, edits)
 
 
 def delete_providers(providers: DataFrame, edits: DataFrame) -> DataFrame:
@@ -86,7 +93,7 @@ def apply_provider_edits(providers: DataFrame, edits: DataFrame) -> DataFrame:
     latest update's, whenever it was made; and every add appends one row.
     """
     kept = update_provider_contacts(delete_providers(providers, edits), edits)
-    return kept.unionByName(added_providers(edits), allowMissingColumns=True)
+    return _with_added(kept, edits)
 
 
 def provider_edit_audit(providers: DataFrame, edits: DataFrame) -> DataFrame:
@@ -123,17 +130,9 @@ def provider_edit_audit(providers: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def contact_history(providers: DataFrame, edits: DataFrame) -> DataFrame:
-    """``Provider_ID, valid_from, valid_to, contact, source``: which contact
-    each provider id had over time.
-
-    The stored contact (of the id's first row) holds from the beginning of
-    time until the first update; each update holds until the next one; a
-    deletion ends the history (source ``deleted`` from then on, contact
-    NULL). Intervals are half-open ``[valid_from, valid_to)``; NULL bounds
-    are open ends. The table has one row per update or deletion plus one
-    per id, so it grows with the edit log, not with the claims.
-    """
+def _contact_events(providers: DataFrame, edits: DataFrame) -> DataFrame:
+    """``Provider_ID, at, edit_id, contact, source``: every moment from which on a known
+    provider id had another contact. The stored one has no time and comes first."""
     if ROW_ORDER in providers.columns:
         order = F.struct(F.col(ROW_ORDER).isNull(), F.col(ROW_ORDER))
     else:
@@ -178,7 +177,7 @@ def contact_history(providers: DataFrame, edits: DataFrame) -> DataFrame:
         .unionByName(deletes.join(known, "Provider_ID", "left_semi"))
     )
     # Only edits up to the first deletion matter; later ones name no row.
-    events = (
+    return (
         events.join(first_delete, "Provider_ID", "left")
         .filter(
             F.col("_d").isNull()
@@ -187,8 +186,21 @@ def contact_history(providers: DataFrame, edits: DataFrame) -> DataFrame:
         )
         .drop("_d")
     )
+
+
+def contact_history(providers: DataFrame, edits: DataFrame) -> DataFrame:
+    """``Provider_ID, valid_from, valid_to, contact, source``: which contact
+    each provider id had over time.
+
+    The stored contact (of the id's first row) holds from the beginning of
+    time until the first update; each update holds until the next one; a
+    deletion ends the history (source ``deleted`` from then on, contact
+    NULL). Intervals are half-open ``[valid_from, valid_to)``; NULL bounds
+    are open ends. The table has one row per update or deletion plus one
+    per id, so it grows with the edit log, not with the claims.
+    """
     w = Window.partitionBy("Provider_ID").orderBy(F.col("at").asc_nulls_first(), "edit_id")
-    return events.select(
+    return _contact_events(providers, edits).select(
         "Provider_ID",
         F.col("at").alias("valid_from"),
         F.lead("at").over(w).alias("valid_to"),
@@ -204,32 +216,35 @@ def provider_contact_as_of_claim(
     contact the listing's provider had at the claim's time. Every claim
     appears at least once; one without a listing has NULL provider fields.
 
-    An as-of join: the claim-listing pairs are equi-joined with the small
-    contact history on Provider_ID and kept where the claim time falls in
-    the interval. ``contact_source`` says where the contact came from:
-    ``stored`` (the table's contact, no update yet), ``update``, ``deleted``
-    (provider removed before the claim) or NULL (listing names no provider).
+    An as-of merge: claims and changes of contact are sorted together by provider
+    and time, and each claim takes the last contact before it, so it meets one
+    change only, however many its provider had. ``contact_source`` says where the
+    contact came from: ``stored`` (the table's contact, no update yet), ``update``,
+    ``deleted`` (provider removed before the claim) or NULL (listing names no provider).
     """
-    history = contact_history(providers, edits)
     pairs = claims.join(
         listings.filter(F.col("Food_ID").isNotNull()).select("Food_ID", "Provider_ID"),
         "Food_ID",
         "left",
     )
-    in_interval = (
-        (pairs["Provider_ID"] == history["Provider_ID"])
-        & (history["valid_from"].isNull() | (history["valid_from"] <= pairs["Claimed_At"]))
-        & (history["valid_to"].isNull() | (pairs["Claimed_At"] < history["valid_to"]))
+    asked = pairs.select(
+        "Provider_ID", F.col("Claimed_At").alias("at"), F.lit(None).cast("bigint").alias("edit_id"), F.struct(*claims.columns).alias("claim")
+    )
+    known = _contact_events(providers, edits).select(
+        "Provider_ID", "at", "edit_id", F.struct("contact", "source").alias("held")
     )
-    return pairs.join(history, in_interval, "left").select(
-        pairs["Claim_ID"],
-        pairs["Food_ID"],
-        pairs["Receiver_ID"],
-        pairs["Status"],
-        pairs["Claimed_At"],
-        pairs["Provider_ID"],
-        history["contact"].alias("contact_at_claim"),
-        history["source"].alias("contact_source"),
+    merged = carry_forward(
+        asked.unionByName(known, allowMissingColumns=True),
+        "Provider_ID",
+        # At the same moment a change comes before a claim.
+        [F.col("at"), F.col("claim").isNotNull(), F.col("edit_id")],
+        "held",
+    )
+    return merged.filter("claim IS NOT NULL").select(
+        *(f"claim.{name}" for name in ("Claim_ID", "Food_ID", "Receiver_ID", "Status", "Claimed_At")),
+        "Provider_ID",
+        F.col("held.contact").alias("contact_at_claim"),
+        F.col("held.source").alias("contact_source"),
     )
 
 

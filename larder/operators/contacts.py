@@ -57,3 +57,13 @@ def contact_call_links(providers: DataFrame, receivers: DataFrame) -> DataFrame:
         first_contacts(receivers).select(F.lit("receiver").alias("side"), "Name", "Contact"),
     ]
     return call_links(sides[0].unionByName(sides[1]))
+
+
+def contact_book(edited: DataFrame, before: DataFrame) -> DataFrame:
+    """``Name, position, Contact, previous_contact``: every non-NULL name of the edited
+    table in order of its first row, with that row's contact and the one that the name had
+    before (NULL if it is new)."""
+    named = edited.filter(F.col("Name").isNotNull()).groupBy("Name")
+    firsts = named.agg(F.min(F.struct(_order_key().alias("k"), F.col("Contact").alias("c"))).alias("_first"))
+    placed = number_rows(firsts, ["_first"]).select("Name", "position", F.col("_first.c").alias("Contact"))
+    return placed.join(first_contacts(before).withColumnRenamed("Contact", "previous_contact"), "Name", "left")

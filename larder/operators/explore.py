@@ -76,15 +76,19 @@ def filtered_donations(
     """Filtered listings paired with filtered providers of equal Provider_ID,
     NULL equal to NULL; listing columns first, then the provider details.
 
-    The filters are applied before the join, so they reach the Parquet scans.
+    The filters are applied before the join, so they reach the Parquet scans. Further
+    columns of either table are shown too; a provider's that has the name of a listing's
+    ends in ``_provider``.
     """
     kept_listings = filter_listings(listings, food_type, meal_type)
+    extra = [c for c in providers.columns if c not in ("Provider_ID", *PROVIDER_DETAILS)]
+    names = {c: f"{c}_provider" if c in kept_listings.columns else c for c in extra}
     kept_providers = filter_providers(providers, city, name).select(
-        F.col("Provider_ID").alias("_pid"), *PROVIDER_DETAILS
+        F.col("Provider_ID").alias("_pid"), *PROVIDER_DETAILS, *(F.col(f"`{c}`").alias(own) for c, own in names.items())
     )
     return kept_listings.join(
         kept_providers, kept_listings["Provider_ID"].eqNullSafe(kept_providers["_pid"])
-    ).select(*kept_listings.columns, *PROVIDER_DETAILS)
+    ).drop("_pid")
 
 
 FILTER_PROVIDERS_SQL = """

@@ -450,3 +450,26 @@ def _null_profile_sql() -> str:
 
 # One SELECT per column of the four domain tables, from their declared schemas.
 NULL_PROFILE_SQL = _null_profile_sql()
+
+
+def column_fill(tables: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, column_name, records, filled, distinct_values`` for every column of
+    every table: its rows, those with a value, and the different values. Values are
+    counted before they are compared, so a very common one is one row by then."""
+    parts = []
+    for table, df in tables.items():
+        cells = F.array(
+            *(F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in df.columns)
+        )
+        values = df.select(F.explode(cells).alias("cell")).groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
+        counted = values.groupBy("cell.column_name").agg(
+            F.sum("n").alias("records"),
+            F.sum(F.when(F.col("cell.value").isNotNull(), F.col("n"))).alias("filled"),
+            F.count("cell.value").alias("distinct_values"),
+        )
+        names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+        parts.append(names.join(counted, "column_name", "left").withColumn("table_name", F.lit(table)))
+    numbers = ("records", "filled", "distinct_values")
+    return reduce(DataFrame.unionByName, parts).select(
+        "table_name", "column_name", *(F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in numbers)
+    )

@@ -9,10 +9,13 @@ the session's workspace (see :mod:`larder.sinks.store`).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder import schemas
 from larder.operators import (
@@ -33,8 +36,8 @@ from larder.operators import (
 )
 from larder.plans import catalog
 from larder.sinks.store import TableStore
-from larder.sources import uploads
-from larder.sources.tables import Tables, with_row_order
+from larder.sources import csv_files, uploads
+from larder.sources.tables import Tables, in_row_order, with_row_order
 
 # Default city of the contact report when a job runs without a user choice.
 DEFAULT_CONTACT_CITY = "ostravstad"
@@ -162,7 +165,7 @@ def filter_listings(
 def filtered_donations(spark: SparkSession, folder: str, **filters: str | None) -> DataFrame:
     """Filtered listings joined to filtered providers (NULL ids match)."""
     t = Tables(spark, folder)
-    return explore.filtered_donations(t.food_listings, t.providers, **filters)
+    return explore.filtered_donations(t.wide("food_listings"), t.wide("providers"), **filters)
 
 
 # Contact picker -------------------------------------------------------------
@@ -199,32 +202,40 @@ def contact_call_links(spark: SparkSession, folder: str) -> DataFrame:
 # Provider changes: each writes a new providers version ---------------------
 
 
-def _save_providers(spark: SparkSession, folder: str, df: DataFrame) -> DataFrame:
-    return TableStore.of(spark, folder).save(df, "providers")
+def _change_providers(
+    spark: SparkSession, folder: str, change: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Write the changed providers as a new version that keeps their row order."""
+    t = Tables(spark, folder)
+    changed = change(with_row_order(t.providers), t.provider_edits)
+    return TableStore.of(spark, folder).save(in_row_order(changed), "providers")
 
 
 def insert_providers(spark: SparkSession, folder: str) -> DataFrame:
     """Append every provider added through the form; writes a new providers version."""
-    t = Tables(spark, folder)
-    return _save_providers(spark, folder, changes.insert_providers(t.providers, t.provider_edits))
+    return _change_providers(spark, folder, changes.insert_providers)
 
 
 def delete_providers(spark: SparkSession, folder: str) -> DataFrame:
     """Remove providers whose id was submitted for deletion; writes a new version."""
-    t = Tables(spark, folder)
-    return _save_providers(spark, folder, changes.delete_providers(t.providers, t.provider_edits))
+    return _change_providers(spark, folder, changes.delete_providers)
 
 
 def update_provider_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Apply each id's latest contact update; writes a new providers version."""
-    t = Tables(spark, folder)
-    return _save_providers(spark, folder, changes.update_provider_contacts(t.providers, t.provider_edits))
+    return _change_providers(spark, folder, changes.update_provider_contacts)
 
 
 def apply_provider_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the whole change log in submission order; writes a new version."""
-    t = Tables(spark, folder)
-    return _save_providers(spark, folder, changes.apply_provider_edits(t.providers, t.provider_edits))
+    return _change_providers(spark, folder, changes.apply_provider_edits)
+
+
+def contact_book_after_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply and publish the provider edits; the contact picker from the new table, with each
+    name's contact before."""
+    before = with_row_order(Tables(spark, folder).providers)
+    return contacts.contact_book(with_row_order(apply_provider_edits(spark, folder)), before)
 
 
 def provider_edit_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,7 +280,7 @@ def reports_after_edits(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     others = (t.receivers, t.food_listings, t.claims)
     before = outcomes.provider_numbers(t.providers, *others)
-    edited = _save_providers(spark, folder, changes.apply_provider_edits(t.providers, t.provider_edits))
+    edited = apply_provider_edits(spark, folder)
     return outcomes.compare_reports(before, outcomes.provider_numbers(edited, *others))
 
 
@@ -480,6 +491,23 @@ def refresh_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def load_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the four tables from CSV files on disk, and report what each column received.
+
+    ``folder`` has a subfolder with files for each table: ``providers``, ``receivers``,
+    ``food_listings`` and ``claims``. Columns that aren't declared are kept as text. The
+    tables and the quarantine of bad fields are published together.
+    """
+    tables, bad = {}, []
+    for name, columns in schemas.UPLOAD_COLUMNS.items():
+        schema = StructType([schemas.TABLES[name][column] for column in columns])
+        tables[name] = csv_files.read_csv_table(spark, f"{folder.rstrip('/')}/{name}", name, schema=schema, keep_extra=True)
+        rejected = csv_files.rejected_csv_rows(spark, f"{folder.rstrip('/')}/{name}", name, schema=schema)
+        bad.append(rejected.select("file", F.lit(name).alias("kind"), F.inline("bad_fields")))
+    written = TableStore.of(spark, folder).save_all({**tables, "csv_quarantine": reduce(DataFrame.unionByName, bad)})
+    return quality.column_fill({name: written[name] for name in tables})
+
+
 # Reports by name, chart data and published snapshots ---------------------------
 
 

@@ -124,6 +124,8 @@ _WRITING = {
     "ingest_claims_csv",
     "csv_reject_quarantine",
     "refresh_dashboard_tables",
+    "load_csv_files",
+    "contact_book_after_edits",
     "publish_report_snapshots",
     "claim_completion_model",
 }

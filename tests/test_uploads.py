@@ -11,8 +11,11 @@ import pytest
 
 from larder import schemas
 from larder.functions.columns import MISSING_TOKENS
+from larder.operators import explore
 from larder.plans import jobs
+from larder.sinks.store import TableStore
 from larder.sources import uploads
+from larder.sources.tables import Tables
 from tests.conftest import data_dir
 
 INTEGER = re.compile(r"^[+-]?[0-9]+(\.0*)?$")
@@ -115,3 +118,46 @@ def test_unreadable_timestamps_are_rejected(spark, tmp_path):
     )
     assert [r["Claim_ID"] for r in read_csv_table(spark, str(tmp_path), "claims").collect()] == [1]
     assert rejected_csv_rows(spark, str(tmp_path), "claims").count() == 1
+
+
+def test_csv_folders_load_whatever_their_headers(spark, tmp_path):
+    folder = tmp_path / "with space"
+    files = {
+        "providers": {
+            "a b [1] 100%25.csv": '\ufeffProvider_ID,Name,Notes\r\n1.0,"Bakery, ""B""","late\nshift"\r\n2,NA,\r\n',
+            "sub/c.csv": "\nnotes,Name,Provider_ID,City\nx,Farm,3,Oslo\ny,Bad,3x,Oslo\n",
+        },
+        "receivers": {"r.csv": "Receiver_ID,Name\n"},
+        "food_listings": {
+            "1.csv": "Food_ID,Quantity,Provider_ID,Notes\n1,5,1,cold\n2,5,,\n3,many,1.5,\n",
+            "2.csv": "Food_ID,Quantity,Provider_ID,Notes\n1,5,1,cold\n",
+        },
+        "claims": {"c.csv": "Claim_ID,Food_ID,Claimed_At\n7,1,soon\n"},
+    }
+    for table, own in files.items():
+        for name, body in own.items():
+            path = folder / table / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(body.encode())
+    got = {tuple(row)[:2]: tuple(row)[2:] for row in jobs.load_csv_files(spark, str(folder)).collect()}
+    assert {key: value for key, value in got.items() if value[1]} == {
+        ("providers", "Provider_ID"): (3, 3, 3),
+        ("providers", "Name"): (3, 2, 2),
+        ("providers", "City"): (3, 1, 1),
+        ("providers", "Notes"): (3, 1, 1),
+        ("providers", "notes_2"): (3, 1, 1),
+        ("food_listings", "Food_ID"): (3, 3, 2),
+        ("food_listings", "Quantity"): (3, 3, 1),
+        ("food_listings", "Provider_ID"): (3, 2, 1),
+        ("food_listings", "Notes"): (3, 2, 1),
+        ("claims", "Claim_ID"): (1, 1, 1),
+        ("claims", "Food_ID"): (1, 1, 1),
+        ("claims", "Claimed_At"): (1, 1, 1),
+    }
+    assert got["receivers", "City"] == (0, 0, 0) and len(got) == 8 + 4 + 9 + 5
+    store = TableStore.of(spark, str(folder))
+    bad = {(row.kind, row.column_name, row.raw_value) for row in store.current("csv_quarantine").collect()}
+    assert bad == {("providers", "Provider_ID", "3x"), ("food_listings", "Quantity", "many"), ("food_listings", "Provider_ID", "1.5")}
+    loaded = Tables(spark, str(folder), store)
+    view = explore.filtered_donations(loaded.wide("food_listings"), loaded.wide("providers"), name='Bakery, "B"')
+    assert {(row.Notes, row.Notes_provider) for row in view.collect()} == {("cold", "late\nshift")}
