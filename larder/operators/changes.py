@@ -84,6 +84,36 @@ def update_provider_contacts(providers: DataFrame, edits: DataFrame) -> DataFram
     )
 
 
+def compact_changes(edits: DataFrame) -> DataFrame:
+    """``Provider_ID, latest, deleted``: what a change log does to each id that it names,
+    its winning contact update (NULL if none) and whether it is deleted. The changes of
+    several logs add up with :func:`merge_changes`, in any order and also twice."""
+    named = edits.filter(F.col("action").isin(UPDATE_CONTACT, DELETE) & F.col("Provider_ID").isNotNull())
+    update = F.when(F.col("action") == UPDATE_CONTACT, F.struct("submitted_at", "edit_id", "Contact"))
+    return named.groupBy("Provider_ID").agg(
+        F.max(update).alias("latest"), F.bool_or(F.col("action") == DELETE).alias("deleted")
+    )
+
+
+def merge_changes(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The :func:`compact_changes` of two logs together."""
+    return one.unionByName(other).groupBy("Provider_ID").agg(
+        F.max("latest").alias("latest"), F.bool_or("deleted").alias("deleted")
+    )
+
+
+def apply_changes(providers: DataFrame, changes: DataFrame, added: DataFrame) -> DataFrame:
+    """The providers table after compacted ``changes``, with a row for each ``add`` edit of
+    ``added``. The changes hold one row per id, so the join never multiplies provider rows."""
+    changed = (
+        providers.join(changes, "Provider_ID", "left")
+        .filter(~F.coalesce("deleted", F.lit(False)))
+        .withColumn("Contact", F.when(F.col("latest").isNotNull(), F.col("latest.Contact")).otherwise(F.col("Contact")))
+        .select(*providers.columns)
+    )
+    return _with_added(changed, added)
+
+
 def apply_provider_edits(providers: DataFrame, edits: DataFrame) -> DataFrame:
     """The providers table after applying the whole log in submission order.
 
@@ -92,8 +122,7 @@ def apply_provider_edits(providers: DataFrame, edits: DataFrame) -> DataFrame:
     survive are those whose id no deletion names; their contact is the
     latest update's, whenever it was made; and every add appends one row.
     """
-    kept = update_provider_contacts(delete_providers(providers, edits), edits)
-    return _with_added(kept, edits)
+    return apply_changes(providers, compact_changes(edits), edits)
 
 
 def provider_edit_audit(providers: DataFrame, edits: DataFrame) -> DataFrame:

@@ -163,6 +163,26 @@ def receiver_sessions(claims: DataFrame, gap_seconds: int = 30 * 60) -> DataFram
     )
 
 
+def merge_sessions(parts: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
+    """Sessions of the same claims' receivers from sessions of parts of the claims: those
+    that overlap or lie less than ``gap_seconds`` apart become one. A receiver has few
+    sessions for its claims, a bounded number in any span of time."""
+    by_start = Window.partitionBy("Receiver_ID").orderBy("session_start", "session_last")
+    before = F.max("session_last").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("session_start") - F.unix_micros(before) >= gap_seconds * 1_000_000
+    starts = parts.withColumn("_starts", F.coalesce(apart, F.lit(True)).cast("int"))
+    numbered = starts.withColumn("_session", F.sum("_starts").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    return (
+        numbered.groupBy("Receiver_ID", "_session")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_last").alias("session_last"),
+            F.sum("claims").alias("claims"),
+        )
+        .drop("_session")
+    )
+
+
 RECEIVER_SESSIONS_SQL = """
 WITH t AS (
   SELECT Receiver_ID, Claimed_At, COUNT(*) AS n FROM claims

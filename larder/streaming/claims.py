@@ -2,16 +2,14 @@
 
 Each job reads the claims table as a stream of files and keeps a result
 that, once every file has been read, equals the batch report of the same
-name. Aggregating jobs run in complete mode: late claims are never dropped
-(there is no watermark), and each micro-batch publishes the full result as
-a new version of the result table. State is one row per group (status,
-hour, city or session), held by Spark's state store and checkpointed.
-
-``files_per_batch`` bounds how many input files one micro-batch reads. The
-per-receiver session state is merged by key, so a receiver making a large
-share of all claims is handled by one task per batch; bounding the batch
-bounds that task's work, and the state store carries sessions across
-batches.
+name. Late claims are never dropped (there is no watermark).
+
+Counts by status and hour run in complete mode: their state is one row per group, held
+by Spark's state store, and each micro-batch publishes the full result as a new version
+of the result table. Sums by city and sessions keep what each micro-batch adds in a
+partition of its own, replaced if the batch runs again, so a retry changes nothing.
+
+``files_per_batch`` bounds how many input files one micro-batch reads.
 """
 
 from __future__ import annotations
@@ -20,19 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.columns import COMPLETED, count_if, exact_status
+from larder.operators import sessions
 from larder.sinks.store import TableStore
 from larder.sources.tables import Tables
 from larder.streaming.runtime import (
     publish_each_batch,
+    read_batches,
     read_table_stream,
     run_until_caught_up,
     stream_root,
+    write_batch_partition,
 )
 
-# Claims less than 30 minutes apart belong to one session. Spark's session windows
-# still merge at exactly the gap, so it is one microsecond shorter.
-SESSION_GAP = "1799999999 microseconds"
-
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -58,29 +55,20 @@ def hourly_counts(claims: DataFrame) -> DataFrame:
     )
 
 
-def city_completed_quantity(claims: DataFrame, listings: DataFrame, receivers: DataFrame) -> DataFrame:
-    """Stream-static join: completed claims with the (fixed) per-listing
-    quantities and receivers, summed per receiver City."""
-    return (
+def city_completed_quantity(claims: DataFrame, listed: DataFrame, receivers: DataFrame) -> DataFrame:
+    """Quantity of completed claims per receiver City. ``listed`` has the summed quantity of
+    each Food_ID once. Claims are counted by listing and receiver before each join, so
+    that a very common one is few rows."""
+    claimed = (
         claims.filter((F.col("Status") == COMPLETED) & F.col("Receiver_ID").isNotNull())
-        .join(listings.select("Food_ID", F.col("Quantity").alias("quantity")), "Food_ID")
-        .join(receivers.filter(F.col("Receiver_ID").isNotNull()).select("Receiver_ID", "City"), "Receiver_ID")
-        .groupBy(F.col("City").alias("city"))
-        .agg(F.sum("quantity").alias("total_quantity_claimed"))
+        .groupBy("Food_ID", "Receiver_ID")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-
-
-def receiver_sessions(claims: DataFrame) -> DataFrame:
-    """Per receiver, runs of claims less than :data:`SESSION_GAP` apart."""
+    received = claimed.join(listed, "Food_ID").groupBy("Receiver_ID").agg(F.sum(F.col("n") * F.col("quantity")).alias("quantity"))
     return (
-        claims.filter(F.col("Receiver_ID").isNotNull())
-        .groupBy("Receiver_ID", F.session_window("Claimed_At", SESSION_GAP).alias("s"))
-        .agg(
-            F.min("Claimed_At").alias("session_start"),
-            F.max("Claimed_At").alias("session_last"),
-            F.count(F.lit(1)).alias("claims"),
-        )
-        .select("Receiver_ID", "session_start", "session_last", "claims")
+        received.join(receivers.select("Receiver_ID", "City"), "Receiver_ID")
+        .groupBy(F.col("City").alias("city"))
+        .agg(F.sum("quantity").alias("total_quantity_claimed"))
     )
 
 
@@ -115,26 +103,62 @@ def stream_city_completed_quantity(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Live quantity received per receiver city through completed claims."""
+    job = "stream_city_completed_quantity"
+    root = stream_root(spark, job, folder)
+    store, sums_path = TableStore(spark, root), f"{root}/sums"
     t = Tables(spark, folder)
-    claims = read_table_stream(spark, folder, "claims", files_per_batch)
     # The fixed sides are joined with every micro-batch: keep them cached
     # for the life of the run instead of re-reading them per batch.
-    listings = t.food_listings.select("Food_ID", "Quantity").persist()
+    listed = t.food_listings.groupBy("Food_ID").agg(F.sum("Quantity").alias("quantity")).persist()
     receivers = t.receivers.select("Receiver_ID", "City").persist()
+
+    def total() -> DataFrame:
+        sums = read_batches(spark, sums_path, "city string, total_quantity_claimed bigint")
+        return sums.groupBy("city").agg(F.sum("total_quantity_claimed").alias("total_quantity_claimed"))
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(city_completed_quantity(batch, listed, receivers), sums_path, batch_id)
+        store.save(total(), job)
+
     try:
-        result = city_completed_quantity(claims, listings, receivers)
-        return _run_complete(spark, folder, "stream_city_completed_quantity", result)
+        claims = read_table_stream(spark, folder, "claims", files_per_batch)
+        run_until_caught_up(claims.writeStream.foreachBatch(add_batch), f"{root}/checkpoint")
     finally:
-        listings.unpersist()
+        listed.unpersist()
         receivers.unpersist()
+    current = store.current(job)
+    return total() if current is None else current
+
+
+_SESSIONS = "Receiver_ID bigint, session_start timestamp, session_last timestamp, claims bigint"
+
+
+def _latest_sessions(written: DataFrame) -> DataFrame:
+    """Of each receiver, the sessions that its last batch wrote."""
+    last = written.groupBy("Receiver_ID").agg(F.max("batch").alias("batch"))
+    return written.join(last, ["Receiver_ID", "batch"]).drop("batch")
 
 
 def stream_receiver_sessions(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Each receiver's claims grouped into sessions split by 30-minute gaps."""
+    """Each receiver's claims grouped into sessions split by 30-minute gaps.
+
+    A micro-batch finds the sessions of its own claims, merges them with the earlier ones
+    of the same receivers, and writes these receivers' sessions only."""
+    root = stream_root(spark, "stream_receiver_sessions", folder)
+    path = f"{root}/sessions"
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        new = sessions.receiver_sessions(batch).select("Receiver_ID", "session_start", "session_last", "claims")
+        earlier = read_batches(spark, path, _SESSIONS, before=batch_id)
+        own = earlier.join(batch.select("Receiver_ID").distinct(), "Receiver_ID", "left_semi")
+        write_batch_partition(sessions.merge_sessions(_latest_sessions(own).unionByName(new)), path, batch_id)
+
     claims = read_table_stream(spark, folder, "claims", files_per_batch)
-    return _run_complete(spark, folder, "stream_receiver_sessions", receiver_sessions(claims))
+    run_until_caught_up(claims.writeStream.foreachBatch(add_batch), f"{root}/checkpoint")
+    written = _latest_sessions(read_batches(spark, path, _SESSIONS))
+    return written.select("Receiver_ID", "session_start", "session_last", "claims")
 
 
 def stream_dedupe_claims(

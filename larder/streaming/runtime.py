@@ -22,7 +22,7 @@ from larder.sources.tables import table_path
 
 # Bumped whenever a job's state or output layout changes, so a new layout
 # never restarts from a checkpoint written by an older one.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def stream_root(spark: SparkSession, job: str, source_folder: str) -> str:

@@ -8,6 +8,7 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from larder.operators import changes, reports
 from larder.plans import jobs
@@ -15,6 +16,7 @@ from larder.sources.tables import Tables
 from larder.streaming import claims as claim_streams
 from larder.streaming import edits as edit_streams
 from larder.streaming import uploads as upload_streams
+from larder.streaming.runtime import stream_root
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -187,3 +189,29 @@ def test_upload_stream_resumes_without_loading_twice(spark):
         a = upload_streams.loaded_table(spark, folder, kind).drop("batch")
         b = upload_streams.loaded_table(spark, scratch, kind).drop("batch")
         assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+
+
+def test_batches_write_sessions_of_their_own_receivers_only(spark):
+    folder = data_dir(SCALE)
+    scratch = _split_copy(spark, folder, "claims", 4)
+    for table in ("receivers", "food_listings"):
+        os.symlink(os.path.join(folder, f"{table}.parquet"), os.path.join(scratch, f"{table}.parquet"))
+    moved, held = _hold_back(scratch, "claims", 2)
+    claim_streams.stream_receiver_sessions(spark, scratch, files_per_batch=1)
+    claim_streams.stream_city_completed_quantity(spark, scratch, files_per_batch=1)
+    _bring_back(scratch, "claims", moved, held)
+    got = claim_streams.stream_receiver_sessions(spark, scratch, files_per_batch=1)
+    assert_same_rows(_rows(got), _rows(claim_streams.stream_receiver_sessions(spark, folder)))
+    t = Tables(spark, folder)
+    cities = claim_streams.stream_city_completed_quantity(spark, scratch, files_per_batch=1)
+    assert_same_rows(_rows(cities), _rows(reports.claimed_quantity_by_city(t.claims, t.food_listings, t.receivers)))
+    written = spark.read.parquet(f"{stream_root(spark, 'stream_receiver_sessions', scratch)}/sessions")
+    receivers = {r.batch: r.n for r in written.groupBy("batch").agg(F.countDistinct("Receiver_ID").alias("n")).collect()}
+    parts = [spark.read.parquet(os.path.join(scratch, "claims.parquet", f)) for f in os.listdir(os.path.join(scratch, "claims.parquet")) if f.endswith(".parquet")]
+    assert sorted(receivers.values()) == sorted(p.agg(F.countDistinct("Receiver_ID")).first()[0] for p in parts)
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark):
+    edits = Tables(spark, data_dir(SCALE)).provider_edits
+    once = changes.compact_changes(edits)
+    assert_same_rows(_rows(changes.merge_changes(once, changes.compact_changes(edits.limit(50)))), _rows(once))
