@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.columns import utc_day
 from larder.functions.positions import carry_forward
 from larder.sources.tables import ROW_ORDER, added_order
 
@@ -125,6 +126,41 @@ def apply_provider_edits(providers: DataFrame, edits: DataFrame) -> DataFrame:
     return apply_changes(providers, compact_changes(edits), edits)
 
 
+def daily_changes(providers: DataFrame, edits: DataFrame) -> DataFrame:
+    """``day, provider_rows, added_rows, removed_rows, changed_rows`` for every UTC day with an
+    edit: the providers table after that day, and what the day did to it.
+
+    Nothing is applied day by day: an id's rows go on the day of its first deletion, and an
+    id's contact changes on a day whose last update differs from the contact before, which
+    for the first update is each row's stored one.
+    """
+    dated = edits.withColumn("day", utc_day("submitted_at"))
+    named = dated.filter(F.col("Provider_ID").isNotNull())
+    gone = named.filter(F.col("action") == DELETE).groupBy("Provider_ID").agg(F.min("day").alias("gone"))
+    updates = (
+        named.filter(F.col("action") == UPDATE_CONTACT)
+        .groupBy("Provider_ID", "day")
+        .agg(F.max(F.struct("submitted_at", "edit_id", "Contact")).alias("w"))
+        .withColumn("before", F.lag(F.struct("w.Contact")).over(Window.partitionBy("Provider_ID").orderBy("day")))
+    )
+    rows = providers.groupBy("Provider_ID", "Contact").agg(F.count(F.lit(1)).alias("n"))
+    removed = rows.join(gone, "Provider_ID").select(F.col("gone").alias("day"), F.col("n").alias("removed_rows"))
+    before = F.when(F.col("before").isNull(), F.col("Contact")).otherwise(F.col("before.Contact"))
+    changed = (
+        rows.join(updates, "Provider_ID")
+        .join(gone, "Provider_ID", "left")
+        .filter((F.col("gone").isNull() | (F.col("day") < F.col("gone"))) & ~before.eqNullSafe(F.col("w.Contact")))
+        .select("day", F.col("n").alias("changed_rows"))
+    )
+    added = dated.select("day", (F.col("action") == ADD).cast("long").alias("added_rows"))
+    parts = added.unionByName(removed, allowMissingColumns=True).unionByName(changed, allowMissingColumns=True)
+    counts = ("added_rows", "removed_rows", "changed_rows")
+    daily = parts.groupBy("day").agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+    # One row a day: a calendar bounds this window.
+    so_far = F.sum(F.col("added_rows") - F.col("removed_rows")).over(Window.orderBy("day"))
+    return daily.select("day", (so_far + providers.count()).alias("provider_rows"), *counts)
+
+
 def provider_edit_audit(providers: DataFrame, edits: DataFrame) -> DataFrame:
     """Per id named by contact updates or deletions: whether it exists, how
     many edits of each kind it got, its final contact and the outcome."""

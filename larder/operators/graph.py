@@ -111,7 +111,8 @@ def provider_receiver_components(listings: DataFrame, claims: DataFrame) -> Data
     """
     # Read three times below: computed once and cut from the claims lineage.
     pairs = provider_receiver_edges(listings, claims).checkpoint()
-    anchors = pairs.groupBy("Receiver_ID").agg(F.min("Provider_ID").alias("anchor"))
+    # Aggregated sides are dealt out anew before they are joined; see :func:`_smallest`.
+    anchors = pairs.groupBy("Receiver_ID").agg(F.min("Provider_ID").alias("anchor")).repartition("Receiver_ID", "anchor")
     links = (
         pairs.join(anchors, "Receiver_ID")
         .select(F.col("Provider_ID").alias("u"), F.col("anchor").alias("v"))
@@ -135,6 +136,7 @@ def provider_receiver_components(listings: DataFrame, claims: DataFrame) -> Data
         )
     )
     sizes = nodes.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    sizes = sizes.repartition("component_id", "component_size")
     return nodes.join(sizes, "component_id").select(
         "node_kind", "node_id", "component_id", "component_size"
     )
@@ -146,7 +148,7 @@ MIN_PHONE_DIGITS = 7
 
 def _star_links(keyed: DataFrame) -> DataFrame:
     """Link every id of a key group to the group's smallest id."""
-    smallest = keyed.groupBy("key").agg(F.min("Provider_ID").alias("v"))
+    smallest = keyed.groupBy("key").agg(F.min("Provider_ID").alias("v")).repartition("key", "v")
     return keyed.join(smallest, "key").select(F.col("Provider_ID").alias("u"), "v")
 
 

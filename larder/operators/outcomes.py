@@ -46,6 +46,40 @@ def clean_claims(claims: DataFrame, listings: DataFrame, receivers: DataFrame) -
     return kept.select(claims.columns), aside.select(claims.columns)
 
 
+def pickup_spans(windows: DataFrame) -> DataFrame:
+    """``Food_ID, start, end``: from when until when each listing can be fetched, from its
+    earliest listed_at to its latest pickup_by (NULL if it has none). Dealt out anew, so that a
+    join can split the claims of a listing that very many want."""
+    return (
+        windows.filter(F.col("Food_ID").isNotNull())
+        .groupBy("Food_ID")
+        .agg(F.min("listed_at").alias("start"), F.max("pickup_by").alias("end"))
+        .repartition("Food_ID", "start")
+    )
+
+
+def donation_ledger(listings: DataFrame, windows: DataFrame, claims: DataFrame) -> DataFrame:
+    """``Food_ID, Claim_ID, Receiver_ID, received_at, quantity, late_claims``: who really
+    received each listing.
+
+    ``claims`` has one current row per claim (see :func:`clean_claims`). Food goes to the
+    earliest completed claim in its time to be fetched, of equally early ones to the smallest
+    Claim_ID (NULL last), then Receiver_ID. ``late_claims`` counts the other completed claims
+    in that time, which got nothing. ``quantity`` sums a listing's different rows.
+    """
+    inside = (
+        claims.filter(F.col("Status") == COMPLETED)
+        .join(pickup_spans(windows), "Food_ID")
+        .filter(F.col("Claimed_At").between(F.col("start"), F.col("end")))
+    )
+    place = F.struct("Claimed_At", F.col("Claim_ID").isNull().alias("nameless"), "Claim_ID", "Receiver_ID")
+    received = inside.groupBy("Food_ID").agg(F.min(place).alias("first"), (F.count(F.lit(1)) - 1).alias("late_claims"))
+    offered = listings.distinct().groupBy("Food_ID").agg(F.sum("Quantity").alias("quantity"))
+    return received.join(offered, "Food_ID", "left").select(
+        "Food_ID", "first.Claim_ID", "first.Receiver_ID", F.col("first.Claimed_At").alias("received_at"), "quantity", "late_claims"
+    )
+
+
 def food_waste_by_city(listings: DataFrame, windows: DataFrame, claims: DataFrame) -> DataFrame:
     """``city, month, rescued_listings, wasted_listings, rescued_quantity,
     wasted_quantity`` of listings whose time to be fetched is over.
@@ -56,12 +90,7 @@ def food_waste_by_city(listings: DataFrame, windows: DataFrame, claims: DataFram
     ends; those without an end, or that end after the last claim, are left out.
     """
     last = claims.select(F.max("Claimed_At")).scalar()
-    spans = (
-        windows.filter(F.col("Food_ID").isNotNull())
-        .groupBy("Food_ID")
-        .agg(F.min("listed_at").alias("start"), F.max("pickup_by").alias("end"))
-        .filter(F.col("end") <= last)
-    )
+    spans = pickup_spans(windows).filter(F.col("end") <= last)
     fetched = (
         claims.filter(F.col("Status") == COMPLETED)
         .select("Food_ID", "Claimed_At")

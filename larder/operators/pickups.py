@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 from larder.functions.columns import COMPLETED
 from larder.functions.positions import number_rows_within
 from larder.functions.text import fold_text
+from larder.operators.outcomes import pickup_spans
 
 
 def open_listings(listings: DataFrame, windows: DataFrame, claims: DataFrame, now: Column) -> DataFrame:
     """Distinct listing rows that can be fetched at ``now`` and that no completed
     claim has taken since they were listed, with the end of their time as ``pickup_by``."""
     spans = (
-        windows.filter(F.col("Food_ID").isNotNull())
-        .groupBy("Food_ID")
-        .agg(F.min("listed_at").alias("start"), F.max("pickup_by").alias("pickup_by"))
-        .filter(now.between(F.col("start"), F.col("pickup_by")))
+        pickup_spans(windows).withColumnRenamed("end", "pickup_by").filter(now.between(F.col("start"), F.col("pickup_by")))
     )
     taken = (
         claims.filter((F.col("Status") == COMPLETED) & (F.col("Claimed_At") <= now))

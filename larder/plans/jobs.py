@@ -13,11 +13,12 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder import schemas
+from larder.functions.columns import utc_day
 from larder.operators import (
     activity,
     businesses,
@@ -37,7 +38,7 @@ from larder.operators import (
 from larder.plans import catalog
 from larder.sinks.store import TableStore
 from larder.sources import csv_files, uploads
-from larder.sources.tables import Tables, in_row_order, with_row_order
+from larder.sources.tables import Tables, in_row_order, read_table, with_row_order
 
 # Default city of the contact report when a job runs without a user choice.
 DEFAULT_CONTACT_CITY = "ostravstad"
@@ -231,6 +232,35 @@ def apply_provider_edits(spark: SparkSession, folder: str) -> DataFrame:
     return _change_providers(spark, folder, changes.apply_provider_edits)
 
 
+def nightly_provider_publish(spark: SparkSession, folder: str, keep: int = 7) -> DataFrame:
+    """One version of the providers table for each day with edits, of which the latest ``keep``
+    can be read, and what each day changed.
+
+    A version is written once, in full, before anything points to it; versions that are no
+    longer among the latest aren't written at all. :func:`providers_on` reads one.
+    """
+    providers, edits = (read_table(spark, folder, name) for name in ("providers", "provider_edits"))
+    store = TableStore.of(spark, folder)
+    daily = changes.daily_changes(providers, edits).withColumn(
+        "readable", F.row_number().over(Window.orderBy(F.col("day").desc())) <= keep
+    )
+    kept = [row.day for row in daily.filter("readable").select("day").sort("day").collect()]
+    for day in kept:
+        if store.current_version(f"providers_by_day/{day}") is None:
+            until = edits.filter(utc_day("submitted_at") <= F.lit(day))
+            version = changes.apply_provider_edits(with_row_order(providers), until)
+            store.save(in_row_order(version), f"providers_by_day/{day}")
+    return daily
+
+
+def providers_on(spark: SparkSession, folder: str, day: dt.date) -> DataFrame:
+    """The providers table as :func:`nightly_provider_publish` wrote it for a day."""
+    version = TableStore.of(spark, folder).current(f"providers_by_day/{day}")
+    if version is None:
+        raise ValueError(f"no version of the providers was written for {day}")
+    return version
+
+
 def contact_book_after_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Apply and publish the provider edits; the contact picker from the new table, with each
     name's contact before."""
@@ -269,6 +299,13 @@ def clean_claims(spark: SparkSession, folder: str) -> DataFrame:
     return TableStore.of(spark, folder).save_all({"clean_claims": kept, "claims_set_aside": aside})["clean_claims"]
 
 
+def donation_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Who really received each listing, each handed out once; writes the ledger."""
+    t = Tables(spark, folder)
+    ledger = outcomes.donation_ledger(t.food_listings, t.listing_windows, clean_claims(spark, folder))
+    return TableStore.of(spark, folder).save(ledger, "donation_ledger")
+
+
 def food_waste_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Listed food fetched in time and food gone to waste, per city and month."""
     t = Tables(spark, folder)

@@ -165,3 +165,30 @@ def test_merging_keeps_every_id_and_listing(spark):
     ids = t.providers.filter("Provider_ID is not null").select("Provider_ID").distinct()
     assert sum(r["merged_ids"] for r in merged) == ids.count()
     assert sum(r["listings"] for r in merged) == t.food_listings.join(ids, "Provider_ID").count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_each_listing_is_handed_out_once(spark, scale):
+    folder = data_dir(scale)
+    claims = [r for r in jobs.clean_claims(spark, folder).collect() if r.Status == "Completed" and r.Food_ID is not None]
+    t = Tables(spark, folder)
+    spans, quantity = {}, {}
+    for row in t.listing_windows.filter("Food_ID IS NOT NULL").collect():
+        start, end = spans.get(row.Food_ID, (row.listed_at, None))
+        ends = [e for e in (end, row.pickup_by) if e is not None]
+        spans[row.Food_ID] = (min(start, row.listed_at), max(ends, default=None))
+    for row in t.food_listings.distinct().collect():
+        known = [q for q in (quantity.get(row.Food_ID), row.Quantity) if q is not None]
+        quantity[row.Food_ID] = sum(known) if known else None
+    wanted = {}
+    for row in claims:
+        start, end = spans.get(row.Food_ID, (None, None))
+        if end is not None and start <= row.Claimed_At <= end:
+            place = (row.Claimed_At, row.Claim_ID is None, row.Claim_ID or 0, row.Receiver_ID)
+            wanted.setdefault(row.Food_ID, []).append((place, row))
+    expected = []
+    for food, rows in wanted.items():
+        first = min(rows, key=lambda x: x[0])[1]
+        expected.append((food, first.Claim_ID, first.Receiver_ID, first.Claimed_At, quantity.get(food), len(rows) - 1))
+    got = [tuple(row) for row in jobs.donation_ledger(spark, folder).collect()]
+    assert expected and sorted(got, key=repr) == sorted(expected, key=repr)

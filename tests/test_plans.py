@@ -126,6 +126,9 @@ _WRITING = {
     "refresh_dashboard_tables",
     "load_csv_files",
     "contact_book_after_edits",
+    "nightly_provider_publish",
+    "providers_on",
+    "donation_ledger",
     "publish_report_snapshots",
     "claim_completion_model",
 }
