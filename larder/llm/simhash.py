@@ -5,16 +5,18 @@ differ in few bits belong together, transitively. The search for such
 fingerprints runs over a hierarchy kept in Gray order:
 
 1. Equal fingerprints are one entry, so exact copies cost nothing further.
-2. Two fingerprints that differ in at most ``b`` bits agree in at least one of
-   ``b + 1`` bands of bits. Those bits, shared by all below them, are the top
-   nodes of the hierarchy and the key by which Spark deals out the work.
+2. Cut into more parts than bits may differ, two near fingerprints agree in all other
+   parts. Any choice of so many parts, shared by all below it, is a top node of the
+   hierarchy and a key by which Spark deals out the work. The more fingerprints there
+   are, the more parts are taken and the longer the keys get, so that the number of
+   others that a fingerprint meets stays about the same.
 3. Below a top node, fingerprints are sorted by Gray rank, in which neighbours
-   differ in few bits, and cut into leaves and small groups. Each keeps the bits
-   its members share. Differences between shared bits rule out whole leaves in
-   the join, then whole groups inside a pair of leaves; only what is left is
-   compared one by one.
+   differ in few bits, and cut into leaves, groups and smaller groups. Each keeps the bits
+   its members share. On the way down, a pair adds up the differences between bits that
+   both sides share, each bit once, and is dropped as a whole as soon as they are too
+   many. What is left at the bottom is compared in the bits that remain.
 
-A band value that a large part of the corpus shares is many leaves, spread by
+A key that a large part of the corpus shares is many leaves, spread by
 range over many tasks, and its pairs of leaves are a join that adaptive
 execution can split. Links found in a pair of leaves leave it as one edge for
 each fingerprint, never as all pairs.
@@ -23,6 +25,8 @@ each fingerprint, never as all pairs.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -36,7 +40,10 @@ from larder.operators.graph import connected_components
 
 SEED = 42
 LEAF_SIZE = 1024
-GROUP_SIZE = 32
+# Members of the groups in a leaf, level by level; each size divides the one before.
+GROUP_SIZES = (256, 32)
+# Others that a fingerprint meets on average, if theirs are spread evenly.
+PARTNERS = 50
 _BYTE_LOW_BITS = np.uint64(0x0101010101010101)
 
 
@@ -87,17 +94,27 @@ def _gray_rank(value: Column) -> Column:
     return value
 
 
-def _bands(value: Column, count: int) -> Column:
-    """The value's bits in each of ``count`` bands, led by the band's number."""
-    edges = [64 * i // count for i in range(count + 1)]
-    parts = [
-        F.struct(
-            F.lit(i).alias("band"),
-            F.shiftrightunsigned(F.shiftleft(value, 64 - high), 64 - high + low).alias("bits"),
-        )
-        for i, (low, high) in enumerate(zip(edges, edges[1:], strict=False))
-    ]
-    return F.array(*parts)
+def part_count(fingerprints: int, max_bits: int) -> int:
+    """Number of parts whose keys let a fingerprint meet :data:`PARTNERS` others at most."""
+    parts = max_bits + 1
+    while parts < 32:
+        shared = parts - max_bits
+        if comb(parts, shared) * fingerprints / 2 ** (64 * shared / parts) <= PARTNERS:
+            break
+        parts += 1
+    return parts
+
+
+def _keys(value: Column, parts: int, max_bits: int) -> Column:
+    """The bits of every choice of all but ``max_bits`` parts, led by the choice's number."""
+    edges = [64 * i // parts for i in range(parts + 1)]
+    masks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:], strict=False)]
+    found = []
+    for number, chosen in enumerate(combinations(masks, parts - max_bits)):
+        mask = sum(chosen)
+        bits = value.bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask))
+        found.append(F.struct(F.lit(number).alias("band"), bits.alias("bits")))
+    return F.array(*found)
 
 
 def _shared(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,6 +132,12 @@ def _leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         band, bits = rows["band"].to_numpy(), rows["bits"].to_numpy()
         new = np.flatnonzero((np.diff(band) != 0) | (np.diff(bits) != 0)) + 1
         edges = np.concatenate([[0], new, [len(values)]])
+        # A fingerprint alone with its key has nobody to meet, unless its key goes on in other rows.
+        alone = np.diff(edges) == 1
+        alone[[0, -1]] = False
+        kept = np.repeat(~alone, np.diff(edges))
+        values, band, bits = values[kept], band[kept], bits[kept]
+        edges = np.concatenate([[0], np.cumsum(np.diff(edges)[~alone])])
         starts = np.concatenate([np.arange(a, b, LEAF_SIZE) for a, b in zip(edges, edges[1:], strict=False)])
         mask, common = _shared(values, starts)
         yield pd.DataFrame(
@@ -131,21 +154,32 @@ def _leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def close_pairs(a: np.ndarray, b: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions in ``a`` and ``b`` of values that differ in at most ``max_bits`` bits."""
-    starts_a, starts_b = np.arange(0, len(a), GROUP_SIZE), np.arange(0, len(b), GROUP_SIZE)
-    (mask_a, common_a), (mask_b, common_b) = _shared(a, starts_a), _shared(b, starts_b)
-    apart = np.bitwise_count((common_a[:, None] ^ common_b) & mask_a[:, None] & mask_b)
-    groups_a, groups_b = np.nonzero(apart <= max_bits)
-    found = []
+    # Pairs of nodes, the bits that both have been compared in, and the differences so far.
+    size = max(len(a), len(b), 1)
+    left, right = np.zeros((2, 1), np.int64)
+    seen, apart = np.zeros(1, np.uint64), np.zeros(1, np.int64)
+    for smaller in GROUP_SIZES:
+        inner = np.arange(-(-size // smaller))
+        (mask_a, common_a), (mask_b, common_b) = (_shared(x, np.arange(0, len(x), smaller)) for x in (a, b))
+        at_a, at_b = left[:, None] * len(inner) + inner, right[:, None] * len(inner) + inner
+        there = (at_a < len(mask_a))[:, :, None] & (at_b < len(mask_b))[:, None, :]
+        at_a, at_b = np.minimum(at_a, len(mask_a) - 1), np.minimum(at_b, len(mask_b) - 1)
+        both = mask_a[at_a][:, :, None] & mask_b[at_b][:, None, :] & ~seen[:, None, None]
+        differ = (common_a[at_a][:, :, None] ^ common_b[at_b][:, None, :]) & both
+        total = apart[:, None, None] + np.bitwise_count(differ)
+        pair, i, j = np.nonzero((total <= max_bits) & there)
+        left, right, apart, seen = at_a[pair, i], at_b[pair, j], total[pair, i, j], seen[pair] | both[pair, i, j]
+        size = smaller
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
     step = 4096
-    for k in range(0, len(groups_a), step):
+    for k in range(0, len(left), step):
         # The last group is filled up with its last member; repeats do no harm.
-        at_a = np.minimum(starts_a[groups_a[k : k + step], None] + np.arange(GROUP_SIZE), len(a) - 1)
-        at_b = np.minimum(starts_b[groups_b[k : k + step], None] + np.arange(GROUP_SIZE), len(b) - 1)
-        g, i, j = np.nonzero(np.bitwise_count(a[at_a][:, :, None] ^ b[at_b][:, None, :]) <= max_bits)
+        at_a = np.minimum(left[k : k + step, None] * size + np.arange(size), len(a) - 1)
+        at_b = np.minimum(right[k : k + step, None] * size + np.arange(size), len(b) - 1)
+        rest = (a[at_a][:, :, None] ^ b[at_b][:, None, :]) & ~seen[k : k + step, None, None]
+        g, i, j = np.nonzero(apart[k : k + step, None, None] + np.bitwise_count(rest) <= max_bits)
         found.append((at_a[g, i], at_b[g, j]))
-    if not found:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    return np.concatenate([x for x, _ in found]), np.concatenate([y for _, y in found])
+    return tuple(np.concatenate(side) for side in zip(*found, strict=True))
 
 
 def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -187,10 +221,11 @@ def _links(max_bits: int):
 def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     """``u, v``: edges that connect all fingerprints linked by steps of at most
     ``max_bits`` bits. ``distinct`` has each ``fingerprint`` once."""
+    parts = part_count(distinct.count(), max_bits)
     banded = distinct.select(
         "fingerprint",
         _gray_rank(F.col("fingerprint")).alias("rank"),
-        F.explode(_bands(F.col("fingerprint"), max_bits + 1)).alias("key"),
+        F.explode(_keys(F.col("fingerprint"), parts, max_bits)).alias("key"),
     ).select("fingerprint", "rank", "key.*")
     leaves = (
         banded.repartitionByRange("band", "bits", "rank")
