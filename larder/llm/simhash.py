@@ -9,7 +9,7 @@ fingerprints runs over a hierarchy kept in Gray order:
    parts. Any choice of so many parts, shared by all below it, is a top node of the
    hierarchy and a key by which Spark deals out the work. The more fingerprints there
    are, the more parts are taken and the longer the keys get, so that the number of
-   others that a fingerprint meets stays about the same.
+   others that a fingerprint meets stays bounded.
 3. Below a top node, fingerprints are sorted by Gray rank, in which neighbours
    differ in few bits, and cut into leaves, groups and smaller groups. Each keeps the bits
    its members share. On the way down, a pair adds up the differences between bits that
@@ -42,8 +42,9 @@ SEED = 42
 LEAF_SIZE = 1024
 # Members of the groups in a leaf, level by level; each size divides the one before.
 GROUP_SIZES = (256, 32)
-# Others that a fingerprint meets on average, if theirs are spread evenly.
-PARTNERS = 50
+# Others that a fingerprint meets on average, if theirs are spread evenly. Longer keys are
+# more rows to sort, each of which costs as much as comparing some hundred pairs.
+PARTNERS = 1000
 _BYTE_LOW_BITS = np.uint64(0x0101010101010101)
 
 
