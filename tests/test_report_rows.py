@@ -10,7 +10,7 @@ import datetime as dt
 import pytest
 
 from larder import schemas
-from larder.operators import models, reports
+from larder.operators import models, reports, sessions
 from larder.streaming import claims as claim_streams
 
 T0 = dt.datetime(2025, 3, 3, 12)
@@ -79,8 +79,11 @@ def test_sessions_split_at_exactly_thirty_minutes(spark):
     claims = spark.createDataFrame(
         [(k, 1, 7, "Completed", T0 + dt.timedelta(minutes=m)) for k, m in enumerate(minutes)], schemas.CLAIMS
     )
-    got = sorted((r["session_start"], r["claims"]) for r in claim_streams.receiver_sessions(claims).collect())
-    assert got == [(T0, 2), (T0 + dt.timedelta(minutes=59), 2)]
+    # At once, and as a live view does it: in two batches whose sessions are merged.
+    batches = [sessions.receiver_sessions(claims.filter(f"Claim_ID % 2 = {k}")) for k in (0, 1)]
+    for found in (sessions.receiver_sessions(claims), sessions.merge_sessions(batches[0].unionByName(batches[1]))):
+        got = sorted((r["session_start"], r["claims"]) for r in found.collect())
+        assert got == [(T0, 2), (T0 + dt.timedelta(minutes=59), 2)]
 
 
 def test_forecast_has_every_city_and_day(tables):
