@@ -25,12 +25,13 @@ from larder.sinks.store import write_table
 from larder.sources.tables import READ_PUBLISHED
 from larder.streaming import claims as claim_streams
 from larder.streaming import edits as edit_streams
+from larder.streaming import pickups as pickup_streams
 from larder.streaming import uploads as upload_streams
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
-    for module in (jobs, claim_streams, edit_streams, upload_streams):
+    for module in (jobs, claim_streams, edit_streams, pickup_streams, upload_streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if (

@@ -147,13 +147,11 @@ def claim_status_variants(claims: DataFrame) -> DataFrame:
     )
 
 
-def city_name_variants(
-    providers: DataFrame, receivers: DataFrame, listings: DataFrame
-) -> DataFrame:
-    """City spellings that fold to the same canonical text (NFC, trimmed,
-    lower case) as another spelling, with their occurrence counts across
-    providers.City, receivers.City and listings.Location."""
-    values = (
+def city_spellings(providers: DataFrame, receivers: DataFrame, listings: DataFrame) -> DataFrame:
+    """``variant, rows, canonical``: each spelling in providers.City, receivers.City and
+    listings.Location, how often it occurs there, and its folded text (NFC, trimmed,
+    lower case)."""
+    return (
         providers.select(F.col("City").alias("variant"))
         .unionByName(receivers.select(F.col("City").alias("variant")))
         .unionByName(listings.select(F.col("Location").alias("variant")))
@@ -162,6 +160,14 @@ def city_name_variants(
         .agg(F.count(F.lit(1)).alias("rows"))
         .withColumn("canonical", fold_text("variant"))
     )
+
+
+def city_name_variants(
+    providers: DataFrame, receivers: DataFrame, listings: DataFrame
+) -> DataFrame:
+    """City spellings that fold to the same canonical text as another spelling, with
+    their occurrence counts (see :func:`city_spellings`)."""
+    values = city_spellings(providers, receivers, listings)
     spread = (
         values.groupBy("canonical")
         .agg(F.count(F.lit(1)).alias("_variants"))

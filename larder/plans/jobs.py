@@ -23,6 +23,7 @@ from larder.operators import (
     activity,
     businesses,
     changes,
+    cleaning,
     contacts,
     estimates,
     explore,
@@ -329,17 +330,20 @@ def plan_pickups(spark: SparkSession, folder: str, as_of: dt.datetime | None = N
 
 def merge_duplicate_providers(spark: SparkSession, folder: str) -> DataFrame:
     """One record per business; writes the merged providers and their repointed listings."""
-    t = Tables(spark, folder)
+    merged, tables = _merged_tables(Tables(spark, folder))
+    TableStore.of(spark, folder).save_all(tables)
+    return merged
+
+
+def _merged_tables(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The record of each business, and the providers and listings tables that follow from them."""
     ids = businesses.business_ids(t.providers).checkpoint()
     merged = businesses.merge_providers(t.providers, t.food_listings, ids).checkpoint()
     nameless = t.providers.filter(F.col("Provider_ID").isNull())
-    TableStore.of(spark, folder).save_all(
-        {
-            "providers": merged.select(t.providers.columns).unionByName(nameless),
-            "food_listings": businesses.repoint_listings(t.food_listings, ids),
-        }
-    )
-    return merged
+    return merged, {
+        "providers": merged.select(t.providers.columns).unionByName(nameless),
+        "food_listings": businesses.repoint_listings(t.food_listings, ids),
+    }
 
 
 def provider_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -565,6 +569,30 @@ def report_chart_series(
     return catalog.report_chart_series(Tables(spark, folder), city)
 
 
+def dashboard_on_clean_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every charted number on the stored tables and on cleaned ones, side by side.
+
+    Cleaned tables hold one current row per claim, one provider per business, one
+    spelling per city and no repeated rows. They are published in a store of their own,
+    so that other jobs go on with the stored tables.
+    """
+    t = Tables(spark, folder)
+    claims, _ = outcomes.clean_claims(t.claims, t.food_listings, t.receivers)
+    _, merged = _merged_tables(t)
+    usual = cleaning.usual_spellings(t.providers, t.receivers, t.food_listings).checkpoint()
+    respelled = {
+        "providers": cleaning.respell(merged["providers"], "City", usual),
+        "receivers": cleaning.respell(t.receivers, "City", usual),
+        "food_listings": cleaning.respell(merged["food_listings"], "Location", usual),
+    }
+    store = TableStore(spark, f"{TableStore.of(spark, folder).root}/clean")
+    store.save_all({"claims": claims} | {name: df.distinct() for name, df in respelled.items()})
+    return cleaning.compare_series(
+        catalog.report_chart_series(t, DEFAULT_CONTACT_CITY),
+        catalog.report_chart_series(Tables(spark, folder, store), DEFAULT_CONTACT_CITY),
+    )
+
+
 def publish_report_snapshots(
     spark: SparkSession,
     folder: str,
