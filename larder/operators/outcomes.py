@@ -34,16 +34,21 @@ def clean_claims(claims: DataFrame, listings: DataFrame, receivers: DataFrame) -
         rows.filter(F.col("Claim_ID").isNotNull()).groupBy("Claim_ID").agg(F.max(F.struct(*order)).alias("last")).select("Claim_ID", "last.*")
     )
     nameless = rows.filter(F.col("Claim_ID").isNull()).distinct()
-    current = latest.unionByName(nameless).select(claims.columns).checkpoint()
-    # Plain key columns on the right: both sides come straight from a shuffle,
-    # so a listing or receiver with very many claims can be split.
-    foods, known_receivers = listings.select("Food_ID"), receivers.select("Receiver_ID")
-    offered = current.join(foods, "Food_ID", "left_semi")
-    kept = offered.join(known_receivers, "Receiver_ID", "left_semi")
-    aside = current.join(foods, "Food_ID", "left_anti").unionByName(
-        offered.join(known_receivers, "Receiver_ID", "left_anti")
-    )
-    return kept.select(claims.columns), aside.select(claims.columns)
+    offered = _mark_known(latest.unionByName(nameless), listings, "Food_ID", "offered")
+    marked = _mark_known(offered, receivers, "Receiver_ID", "known").checkpoint()
+    whole = F.col("offered").isNotNull() & F.col("known").isNotNull()
+    return marked.filter(whole).select(claims.columns), marked.filter(~whole).select(claims.columns)
+
+
+def _mark_known(rows: DataFrame, table: DataFrame, key: str, mark: str) -> DataFrame:
+    """``rows`` with ``mark``: true if ``table`` has their ``key``, else NULL.
+
+    The keys grow with the table, so they are merged and never collected for a broadcast.
+    They are dealt out anew, so that both sides come straight from a shuffle and the rows
+    of a very common key can be split.
+    """
+    keys = table.select(key).distinct().withColumn(mark, F.lit(True)).repartition(key, mark)
+    return rows.join(keys.hint("merge"), key, "left")
 
 
 def pickup_spans(windows: DataFrame) -> DataFrame:

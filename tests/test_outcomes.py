@@ -62,6 +62,14 @@ def test_clean_claims(spark):
     assert sorted(map(tuple, again.collect()), key=str) == got and none.isEmpty()
 
 
+def test_known_keys_are_not_collected_for_a_broadcast(spark):
+    claims = spark.createDataFrame([(1, 1, 1, None, at(0)), (2, 5, 1, None, at(0)), (3, None, 1, None, at(0))], schemas.CLAIMS)
+    marked = outcomes._mark_known(claims, listing(spark, [(1, 1, "Oslo"), (1, 2, "Oslo"), (None, 1, "Oslo")]), "Food_ID", "offered")
+    assert {(r["Claim_ID"], r["offered"]) for r in marked.collect()} == {(1, True), (2, None), (3, None)}
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_food_waste(spark):
     listings = listing(
         spark,
