@@ -70,17 +70,18 @@ def donation_ledger(listings: DataFrame, windows: DataFrame, claims: DataFrame)
     ``claims`` has one current row per claim (see :func:`clean_claims`). Food goes to the
     earliest completed claim in its time to be fetched, of equally early ones to the smallest
     Claim_ID (NULL last), then Receiver_ID. ``late_claims`` counts the other completed claims
-    in that time, which got nothing. ``quantity`` sums a listing's different rows.
+    in that time, which got nothing. ``quantity`` sums a listing's different rows. Windows and
+    listings are merged with the claims, never collected for a broadcast.
     """
     inside = (
         claims.filter(F.col("Status") == COMPLETED)
-        .join(pickup_spans(windows), "Food_ID")
+        .join(pickup_spans(windows).hint("merge"), "Food_ID")
         .filter(F.col("Claimed_At").between(F.col("start"), F.col("end")))
     )
     place = F.struct("Claimed_At", F.col("Claim_ID").isNull().alias("nameless"), "Claim_ID", "Receiver_ID")
     received = inside.groupBy("Food_ID").agg(F.min(place).alias("first"), (F.count(F.lit(1)) - 1).alias("late_claims"))
     offered = listings.distinct().groupBy("Food_ID").agg(F.sum("Quantity").alias("quantity"))
-    return received.join(offered, "Food_ID", "left").select(
+    return received.join(offered.hint("merge"), "Food_ID", "left").select(
         "Food_ID", "first.Claim_ID", "first.Receiver_ID", F.col("first.Claimed_At").alias("received_at"), "quantity", "late_claims"
     )
 

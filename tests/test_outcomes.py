@@ -70,6 +70,15 @@ def test_known_keys_are_not_collected_for_a_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_the_ledger_merges_windows_and_listings(spark):
+    listings = listing(spark, [(1, 5, "Oslo"), (1, 5, "Oslo")])
+    windows = spark.createDataFrame([(1, at(0), at(2))], schemas.LISTING_WINDOWS)
+    claims = spark.createDataFrame([(1, 1, 1, "Completed", at(1)), (2, 1, 2, "Completed", at(2))], schemas.CLAIMS)
+    ledger = outcomes.donation_ledger(listings, windows, claims)
+    assert [tuple(row) for row in ledger.collect()] == [(1, 1, 1, at(1), 5, 1)]
+    assert "Broadcast" not in ledger._jdf.queryExecution().executedPlan().toString()
+
+
 def test_food_waste(spark):
     listings = listing(
         spark,
