@@ -110,6 +110,16 @@ def test_files_are_read_by_their_own_header(spark, tmp_path):
     assert {r["_row_order"]["file"].rsplit("/", 1)[1] for r in ordered.collect()} == {"a.csv", "b.csv"}
 
 
+def test_files_of_all_headers_are_read_by_one_scan(spark, tmp_path):
+    from larder.sources.csv_files import read_csv_table
+
+    for k, header in enumerate(("Receiver_ID,Name", "Name,Receiver_ID", "Name,City,Receiver_ID")):
+        (tmp_path / f"{k}.csv").write_text(f"{header}\n" + ",".join("7" for _ in header.split(",")) + "\n")
+    rows = read_csv_table(spark, str(tmp_path), "receivers")
+    assert sorted(map(tuple, rows.collect()), key=str) == [(7, "7", "7", None), (7, "7", None, None), (7, "7", None, None)]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count(" csv") == 1
+
+
 def test_unreadable_timestamps_are_rejected(spark, tmp_path):
     from larder.sources.csv_files import read_csv_table, rejected_csv_rows
 
