@@ -64,6 +64,9 @@ def filter_listings(
 
 PROVIDER_DETAILS = ["Name", "Type", "Address", "City", "Contact"]
 
+# Tasks that pair the listings and providers without a Provider_ID.
+NAMELESS_SHARES = 200
+
 
 def filtered_donations(
     listings: DataFrame,
@@ -86,9 +89,15 @@ def filtered_donations(
     kept_providers = filter_providers(providers, city, name).select(
         F.col("Provider_ID").alias("_pid"), *PROVIDER_DETAILS, *(F.col(f"`{c}`").alias(own) for c, own in names.items())
     )
-    return kept_listings.join(
-        kept_providers, kept_listings["Provider_ID"].eqNullSafe(kept_providers["_pid"])
-    ).drop("_pid")
+    known = kept_listings.join(kept_providers, kept_listings["Provider_ID"] == kept_providers["_pid"])
+    # Listings without an id pair with every provider without one. They are dealt out in
+    # shares that each get all these providers, or one task would make all the pairs.
+    share = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in kept_listings.columns)), F.lit(NAMELESS_SHARES))
+    nameless = kept_listings.filter(F.col("Provider_ID").isNull()).withColumn("_share", share)
+    shares = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(NAMELESS_SHARES - 1).cast("long")))
+    others = kept_providers.filter(F.col("_pid").isNull()).withColumn("_share", shares)
+    pairs = nameless.repartition(NAMELESS_SHARES, "_share").join(others, "_share")
+    return known.drop("_pid").unionByName(pairs.drop("_pid", "_share"))
 
 
 FILTER_PROVIDERS_SQL = """
