@@ -46,9 +46,10 @@ def claims_enriched(
     receiver_side = receivers.filter(F.col("Receiver_ID").isNotNull()).select(
         "Receiver_ID", F.col("Name").alias("receiver_name"), F.col("City").alias("receiver_city")
     )
+    # Receivers first: they add less to the rows that the second join shuffles.
     return (
-        claims.join(listing_side, "Food_ID", "left")
-        .join(receiver_side, "Receiver_ID", "left")
+        claims.join(receiver_side, "Receiver_ID", "left")
+        .join(listing_side, "Food_ID", "left")
         .select(
             "Claim_ID",
             "Food_ID",

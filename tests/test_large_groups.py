@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from larder import schemas
-from larder.operators import explore
+from larder.operators import activity, explore
 
 
 def test_pairs_without_an_id_are_made_by_many_tasks(spark):
@@ -21,3 +21,10 @@ def test_pairs_without_an_id_are_made_by_many_tasks(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert sorted((r["Food_ID"], r["Name"]) for r in rows) == [(f, n) for f in range(500) for n in "abc"]
     assert len({r["task"] for r in rows}) > 50
+
+
+def test_receivers_are_joined_before_the_wider_listings(spark):
+    tables = [spark.createDataFrame([], s) for s in (schemas.CLAIMS, schemas.FOOD_LISTINGS, schemas.PROVIDERS, schemas.RECEIVERS)]
+    plan = activity.claims_enriched(*tables)._jdf.queryExecution().analyzed().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert "Food_ID" in joins[0] and "Receiver_ID" in joins[1]
