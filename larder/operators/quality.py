@@ -179,40 +179,23 @@ def city_name_variants(
 
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per column of each table: rows, NULLs, empty or blank texts (0 for
-    non-text columns) and distinct non-NULL values. One pass per table."""
+    non-text columns) and distinct non-NULL values. Each column is counted by
+    itself, so that a task holds single values and not whole rows."""
     parts = []
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, field in enumerate(df.schema.fields):
-            c = F.col(field.name)
-            aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"_null{i}"))
-            if isinstance(field.dataType, T.StringType):
-                aggs.append(F.count(F.when(trim_unicode(c) == "", 1)).alias(f"_empty{i}"))
-            else:
-                aggs.append(F.lit(0).cast("bigint").alias(f"_empty{i}"))
-            aggs.append(F.count_distinct(c).alias(f"_distinct{i}"))
-        wide = df.agg(*aggs)
-        rows = F.array(
-            *[
-                F.struct(
+        for field in df.schema.fields:
+            values = df.groupBy(F.col(field.name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            blank = trim_unicode("value") == "" if isinstance(field.dataType, T.StringType) else F.lit(False)
+            parts.append(
+                values.agg(
+                    F.lit(name).alias("table_name"),
                     F.lit(field.name).alias("column_name"),
-                    F.col(f"_null{i}").alias("nulls"),
-                    F.col(f"_empty{i}").alias("empties"),
-                    F.col(f"_distinct{i}").alias("distinct_values"),
+                    F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                    F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+                    F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).alias("empties"),
+                    F.count("value").alias("distinct_values"),
                 )
-                for i, field in enumerate(df.schema.fields)
-            ]
-        )
-        parts.append(
-            wide.select(F.col("_rows").alias("rows"), F.explode(rows).alias("c")).select(
-                F.lit(name).alias("table_name"),
-                "c.column_name",
-                "rows",
-                "c.nulls",
-                "c.empties",
-                "c.distinct_values",
             )
-        )
     return reduce(DataFrame.unionByName, parts)
 
 

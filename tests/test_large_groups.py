@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from larder import schemas
-from larder.operators import activity, explore
+from larder.operators import activity, explore, quality
 
 
 def test_pairs_without_an_id_are_made_by_many_tasks(spark):
@@ -28,3 +28,15 @@ def test_receivers_are_joined_before_the_wider_listings(spark):
     plan = activity.claims_enriched(*tables)._jdf.queryExecution().analyzed().toString()
     joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
     assert "Food_ID" in joins[0] and "Receiver_ID" in joins[1]
+
+
+def test_each_column_is_profiled_by_itself(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, " "), (None, None), (2, "")], "k long, t string")
+    profile = quality.null_profile({"x": rows, "none": rows.limit(0)})
+    assert {tuple(r) for r in profile.collect()} == {
+        ("x", "k", 4, 1, 0, 2),
+        ("x", "t", 4, 1, 2, 3),
+        ("none", "k", 0, 0, 0, 0),
+        ("none", "t", 0, 0, 0, 0),
+    }
+    assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
