@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.spread import spread
 from larder.operators.reports import claim_counts_by
 from larder.sources.tables import row_order_key
 
@@ -30,12 +31,15 @@ def approx_distinct_receivers_by_location(claims: DataFrame, listings: DataFrame
     many tasks, then a count per Location. A HyperLogLog sketch is no
     cheaper here and can miss a small group by one (a register collision),
     more than a few percent of a count of ten.
+
+    Most pairs occur once, so they are compared only after they are spread out,
+    and claims pass by the (much fewer) listings without being sorted.
     """
-    claimed = claims.filter(F.col("Food_ID").isNotNull()).select("Food_ID", "Receiver_ID").distinct()
+    claimed = claims.filter(F.col("Food_ID").isNotNull()).select("Food_ID", "Receiver_ID")
     located = listings.filter(F.col("Food_ID").isNotNull()).select("Food_ID", "Location").distinct()
+    pairs = claimed.join(located.hint("shuffle_hash"), "Food_ID").select("Location", "Receiver_ID")
     return (
-        claimed.join(located, "Food_ID")
-        .select("Location", "Receiver_ID")
+        spread(pairs, "Location", "Receiver_ID")
         .distinct()
         .groupBy("Location")
         .agg(F.count("Receiver_ID").alias("receivers_estimate"))

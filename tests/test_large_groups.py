@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from larder import schemas
-from larder.operators import activity, explore, quality
+from larder.operators import activity, estimates, explore, quality
 
 
 def test_pairs_without_an_id_are_made_by_many_tasks(spark):
@@ -40,3 +40,15 @@ def test_each_column_is_profiled_by_itself(spark):
         ("none", "t", 0, 0, 0, 0),
     }
     assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_claimed_pairs_are_spread_before_they_are_compared(spark):
+    claims = spark.createDataFrame([(n, n % 3, n % 2, None, None) for n in range(12)] + [(99, 1, None, None, None)], schemas.CLAIMS)
+    listings = spark.createDataFrame([(f, None, None, None, None, "ab"[f % 2], None, None) for f in range(3)], schemas.FOOD_LISTINGS)
+    counts = estimates.approx_distinct_receivers_by_location(claims, listings)
+    assert sorted(map(tuple, counts.collect())) == [("a", 2), ("b", 2)]
+    steps = counts._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    spread = next(n for n, line in enumerate(steps) if "RepartitionByExpression" in line)
+    join = next(n for n, line in enumerate(steps) if "Join Inner" in line)
+    assert spread < join
+    assert sum("Aggregate" in line for line in steps[join:]) == 1  # of the listings only
