@@ -4,10 +4,11 @@ Grouping by key and sorting each group would put a key holding a large
 share of all events into one task. :func:`sessionize` instead works on the
 global order of ``(key, time)``:
 
-1. repeated events at the same time collapse into one row with a count;
-2. rows are range-partitioned on ``(key, time)``, so one key's timeline
-   spreads over as many tasks as its size needs, and checkpointed so every
-   later step sees the same layout;
+1. events are range-partitioned on ``(key, time)``, so one key's timeline
+   spreads over as many tasks as its size needs;
+2. repeated events at the same time, now in one partition, collapse into one
+   row with a count, and the rows are checkpointed so every later step sees
+   the same layout;
 3. each row's predecessor is found inside its partition; the first row of a
    partition takes the last row of the nearest earlier partition from a
    table of one row per partition, broadcast to every task;
@@ -73,13 +74,11 @@ def sessionize(events: DataFrame, key: str, time: str, gap_seconds: int) -> Data
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_type = events.schema[key].dataType
 
-    points = (
-        events.filter(F.col(key).isNotNull() & F.col(time).isNotNull())
-        .groupBy(key, F.unix_micros(time).alias("_t"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    points = events.filter(F.col(key).isNotNull() & F.col(time).isNotNull()).select(key, F.unix_micros(time).alias("_t"))
     ordered = (
         points.repartitionByRange(partitions, key, "_t")
+        .groupBy(key, "_t")
+        .agg(F.count(F.lit(1)).alias("_n"))
         .sortWithinPartitions(key, "_t")
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint()
@@ -169,17 +168,23 @@ def merge_sessions(parts: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     sessions for its claims, a bounded number in any span of time."""
     by_start = Window.partitionBy("Receiver_ID").orderBy("session_start", "session_last")
     before = F.max("session_last").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    so_far = by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     apart = F.unix_micros("session_start") - F.unix_micros(before) >= gap_seconds * 1_000_000
-    starts = parts.withColumn("_starts", F.coalesce(apart, F.lit(True)).cast("int"))
-    numbered = starts.withColumn("_session", F.sum("_starts").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    starts = parts.select(
+        "*", F.coalesce(apart, F.lit(True)).alias("_starts"), F.sum("claims").over(so_far).alias("_total")
+    )
+    # The last part of a session knows all of it from the parts so far, in the order they
+    # already have: times and totals only grow from one session to the next.
     return (
-        numbered.groupBy("Receiver_ID", "_session")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_last").alias("session_last"),
-            F.sum("claims").alias("claims"),
+        starts.select(
+            "Receiver_ID",
+            F.max(F.when(F.col("_starts"), F.col("session_start"))).over(so_far).alias("session_start"),
+            F.max("session_last").over(so_far).alias("session_last"),
+            (F.col("_total") - F.max(F.when(F.col("_starts"), F.col("_total") - F.col("claims"))).over(so_far)).alias("claims"),
+            F.lead("_starts", 1, True).over(by_start).alias("_ends"),
         )
-        .drop("_session")
+        .filter("_ends")
+        .drop("_ends")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from larder import schemas
-from larder.operators import activity, estimates, explore, quality
+from larder.operators import activity, estimates, explore, quality, sessions
 
 
 def test_pairs_without_an_id_are_made_by_many_tasks(spark):
@@ -52,3 +52,19 @@ def test_claimed_pairs_are_spread_before_they_are_compared(spark):
     join = next(n for n, line in enumerate(steps) if "Join Inner" in line)
     assert spread < join
     assert sum("Aggregate" in line for line in steps[join:]) == 1  # of the listings only
+
+
+def test_parts_of_sessions_are_merged_in_one_sort(spark):
+    minute = "timestamp'2025-03-30 12:00:00' + make_interval(0, 0, 0, 0, 0, {}, 0)"
+    parts = [(1, 0, 50, 4), (1, 10, 20, 2), (1, 79, 79, 1), (1, 109, 110, 3), (2, 5, 5, 1)]
+    rows = spark.createDataFrame(parts, "Receiver_ID long, a int, b int, claims long").selectExpr(
+        "Receiver_ID", f"{minute.format('a')} AS session_start", f"{minute.format('b')} AS session_last", "claims"
+    )
+    merged = sessions.merge_sessions(rows)
+    clock = merged.selectExpr("Receiver_ID", "date_format(session_start, 'HH:mm')", "date_format(session_last, 'HH:mm')", "claims")
+    assert sorted(map(tuple, clock.collect())) == [
+        (1, "12:00", "13:19", 7),
+        (1, "13:49", "13:50", 3),
+        (2, "12:05", "12:05", 1),
+    ]
+    assert "Aggregate" not in merged._jdf.queryExecution().optimizedPlan().toString()
