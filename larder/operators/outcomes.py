@@ -26,6 +26,13 @@ def clean_claims(claims: DataFrame, listings: DataFrame, receivers: DataFrame) -
     rows of one Claim_ID the latest stays; ties go to the largest Food_ID,
     Receiver_ID and Status, NULL lowest. Rows without a Claim_ID stay apart.
     """
+    marked = current_claims(claims, listings, receivers).checkpoint()
+    return marked.filter("whole").drop("whole"), marked.filter(~F.col("whole")).drop("whole")
+
+
+def current_claims(claims: DataFrame, listings: DataFrame, receivers: DataFrame) -> DataFrame:
+    """The claims of :func:`clean_claims`, both kinds in one table, and in ``whole`` whether
+    the listing and the receiver exist. Nothing is stored on the way."""
     known = F.lower(trim_unicode("Status"))
     status = reduce(lambda rest, s: F.when(known == s.lower(), s).otherwise(rest), (COMPLETED, PENDING, CANCELLED), F.lit(None))
     order = ["Claimed_At", "Food_ID", "Receiver_ID", "Status"]
@@ -35,9 +42,9 @@ def clean_claims(claims: DataFrame, listings: DataFrame, receivers: DataFrame) -
     )
     nameless = rows.filter(F.col("Claim_ID").isNull()).distinct()
     offered = _mark_known(latest.unionByName(nameless), listings, "Food_ID", "offered")
-    marked = _mark_known(offered, receivers, "Receiver_ID", "known").checkpoint()
+    marked = _mark_known(offered, receivers, "Receiver_ID", "known")
     whole = F.col("offered").isNotNull() & F.col("known").isNotNull()
-    return marked.filter(whole).select(claims.columns), marked.filter(~whole).select(claims.columns)
+    return marked.select(*claims.columns, whole.alias("whole"))
 
 
 def _mark_known(rows: DataFrame, table: DataFrame, key: str, mark: str) -> DataFrame:

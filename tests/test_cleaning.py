@@ -71,3 +71,11 @@ def test_raw_side_is_the_stored_dashboard_and_stays_so(spark):
     statuses = sum(clean or 0 for (report, _), (_, clean) in got.items() if report == "claim_status_share")
     assert statuses == jobs.clean_claims(spark, folder).count()
     assert Tables(spark, folder).providers.count() == before
+
+
+def test_claims_are_stored_once(spark, monkeypatch):
+    frame, stored = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *args: stored.append(df.columns) or checkpoint(df, *args))
+    jobs.dashboard_on_clean_data(spark, data_dir("sf0.001"))
+    assert stored and not any("Claim_ID" in columns for columns in stored)
