@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.columns import digits_only
+from larder.functions.spread import spread_in_order
 from larder.functions.text import fold_text
 
 
@@ -35,8 +36,8 @@ def _oriented(edges: DataFrame) -> DataFrame:
 def _smallest(edges: DataFrame, smallest: F.Column) -> DataFrame:
     """``u, m``: one row for each node. It is dealt out anew, so that a join with
     the edges gets both sides straight from a shuffle and can split the edges of
-    a node that very many others link to."""
-    return edges.groupBy("u").agg(smallest.alias("m")).repartition("u", "m")
+    a node that very many others link to. The edges, far more than nodes, aren't sorted."""
+    return edges.groupBy("u").agg(smallest.alias("m")).repartition("u", "m").hint("shuffle_hash")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -71,7 +72,12 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of an edge list ``u, v``;
     ``component`` is the smallest node of the node's component."""
-    current = _oriented(edges).checkpoint()
+    return _components(_oriented(edges))
+
+
+def _components(oriented: DataFrame) -> DataFrame:
+    """:func:`connected_components` of different edges (larger, smaller)."""
+    current = oriented.checkpoint()
     while not _is_star_forest(current):
         current = _small_star(_large_star(current)).checkpoint()
     # Every edge now links a node to the root of its star.
@@ -82,19 +88,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def provider_receiver_edges(listings: DataFrame, claims: DataFrame) -> DataFrame:
     """Distinct (Provider_ID, Receiver_ID) pairs linked by a claim on one of
-    the provider's listings; claims are reduced to distinct (Food_ID,
-    Receiver_ID) pairs before the join."""
-    claimed = (
-        claims.filter(F.col("Food_ID").isNotNull() & F.col("Receiver_ID").isNotNull())
-        .select("Food_ID", "Receiver_ID")
-        .distinct()
-    )
+    the provider's listings. Most pairs occur once, so they are compared only after
+    they are spread out."""
+    claimed = claims.filter(F.col("Food_ID").isNotNull() & F.col("Receiver_ID").isNotNull()).select("Food_ID", "Receiver_ID")
     offered = (
         listings.filter(F.col("Food_ID").isNotNull() & F.col("Provider_ID").isNotNull())
         .select("Food_ID", "Provider_ID")
         .distinct()
     )
-    return claimed.join(offered, "Food_ID").select("Provider_ID", "Receiver_ID").distinct()
+    pairs = claimed.join(offered.hint("shuffle_hash"), "Food_ID").select("Provider_ID", "Receiver_ID")
+    return spread_in_order(pairs, "Receiver_ID", "Provider_ID").distinct()
 
 
 def provider_receiver_components(listings: DataFrame, claims: DataFrame) -> DataFrame:
@@ -114,11 +117,12 @@ def provider_receiver_components(listings: DataFrame, claims: DataFrame) -> Data
     # Aggregated sides are dealt out anew before they are joined; see :func:`_smallest`.
     anchors = pairs.groupBy("Receiver_ID").agg(F.min("Provider_ID").alias("anchor")).repartition("Receiver_ID", "anchor")
     links = (
-        pairs.join(anchors, "Receiver_ID")
+        pairs.join(anchors.hint("shuffle_hash"), "Receiver_ID")
         .select(F.col("Provider_ID").alias("u"), F.col("anchor").alias("v"))
         .filter(F.col("u") != F.col("v"))
     )
-    linked = connected_components(links)
+    # An anchor is smaller than the others, so every link already points to the smaller id.
+    linked = _components(spread_in_order(links, "u", "v").distinct())
     providers = (
         pairs.select("Provider_ID")
         .distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from larder import schemas
-from larder.operators import activity, estimates, explore, quality, sessions
+from larder.operators import activity, estimates, explore, graph, quality, sessions
 
 
 def test_pairs_without_an_id_are_made_by_many_tasks(spark):
@@ -54,6 +54,14 @@ def test_claimed_pairs_are_spread_before_they_are_compared(spark):
     assert sum("Aggregate" in line for line in steps[join:]) == 1  # of the listings only
 
 
+def test_linked_pairs_are_compared_by_many_tasks(spark):
+    claims = spark.range(4000).selectExpr("id AS Claim_ID", "id % 500 AS Food_ID", "id % 1000 AS Receiver_ID")
+    listings = spark.range(500).selectExpr("id AS Food_ID", "id % 50 AS Provider_ID")
+    pairs = graph.provider_receiver_edges(listings, claims).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r["Provider_ID"], r["Receiver_ID"]) for r in pairs) == sorted((n % 50, n) for n in range(1000))
+    assert len({r["task"] for r in pairs}) > 4
+
+
 def test_parts_of_sessions_are_merged_in_one_sort(spark):
     minute = "timestamp'2025-03-30 12:00:00' + make_interval(0, 0, 0, 0, 0, {}, 0)"
     parts = [(1, 0, 50, 4), (1, 10, 20, 2), (1, 79, 79, 1), (1, 109, 110, 3), (2, 5, 5, 1)]
