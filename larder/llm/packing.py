@@ -25,13 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.llm.batches import runs
-from larder.llm.word_encoder import word_encoder
+from larder.llm.word_encoder import RUN_BYTES, word_encoder
 
 # Cost of a document of n tokens: n + n * n / LINEAR_TOKENS. The two parts are
 # equal for a document of this many tokens.
 LINEAR_TOKENS = 8192
 WINDOW_TOKENS = 1_000_000
-RUN_BYTES = 8_000_000
 
 
 def assign(lengths: list[int], capacity: int) -> list[tuple[int, int, int, int, int]]:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from larder.llm.batches import map_column
-from larder.llm.word_encoder import word_encoder
+from larder.llm.word_encoder import RUN_BYTES, word_encoder
 
 CHUNK = 65_536
 OVERLAP = 256
@@ -96,4 +96,4 @@ def count_tokens(
     chosen = docs.select(
         F.col(id_col), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"), text.alias("_text")
     )
-    return map_column(chosen, "_text", make, "n_tokens long")
+    return map_column(chosen, "_text", make, "n_tokens long", RUN_BYTES)

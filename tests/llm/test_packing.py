@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from larder.llm import packing
+from larder.llm import packing, word_encoder
 from larder.llm.word_encoder import WordEncoder
 from tests.llm.test_token_counts import odd_texts, tokenizer_file
 
@@ -16,10 +16,38 @@ END = 2
 
 def test_words_are_encoded_as_in_whole_texts(tokenizer_file):
     tokenizer, encoder = Tokenizer.from_str(tokenizer_file), WordEncoder(tokenizer_file)
-    texts = [*odd_texts(3000), "end. end, end., End", "ΑΣ ΑΣ. Σ"]
+    texts = [*odd_texts(3000), "end. end, end., End", "ΑΣ ΑΣ. Σ", "क़. abक़, İ!"]
     assert encoder.encode(pa.array(texts)).to_pylist() == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_a_word_is_encoded_once_whatever_follows_it(tokenizer_file):
+    tokenizer, encoder, given = Tokenizer.from_str(tokenizer_file), WordEncoder(tokenizer_file), []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(word for text in texts for word in text.split())
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Recorder()
+    words, marks = ["harbour", "Harbour", "lantern", "été"], ["", "!", "...", "$$$", "),", "'", "2", "|>"]
+    texts = [word + mark for word in words for mark in marks]
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    for _ in range(2):
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected
+    assert sorted(given) == sorted({"harbour", "lantern", "été", *marks[1:]} - {"..."})
+
+
+def test_forgotten_words_are_encoded_again(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(word_encoder, "REMEMBERED_BYTES", 500)
+    tokenizer, encoder, rng = Tokenizer.from_str(tokenizer_file), WordEncoder(tokenizer_file), random.Random(5)
+    texts = odd_texts(300)
+    for _ in range(60):
+        some = rng.sample(texts, 7)
+        expected = [e.ids for e in tokenizer.encode_batch(some, add_special_tokens=False)]
+        assert encoder.encode(pa.array(some)).to_pylist() == expected
+    assert encoder.words.nbytes < 5000
+
+
 def test_tokenizers_that_join_words_are_refused():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         with pytest.raises((ValueError, KeyError, TypeError)):
