@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,22 @@ from larder.operators import metrics, reports
 from larder.sinks.store import TableStore
 from larder.sources.tables import Tables
 
+
+@dataclass(frozen=True)
+class SummedTables(Tables):
+    """Tables for a run of all reports, with their claims summed once for those that share sums."""
+
+    claim_sums: reports.ClaimSums | None = None
+
+    @classmethod
+    def of(cls, t: Tables) -> SummedTables:
+        return cls(t.spark, t.folder, t.store, reports.sum_claims(t.claims, t.food_listings))
+
+
+def _claims(t: Tables) -> DataFrame | reports.ClaimSums:
+    return t.claim_sums if isinstance(t, SummedTables) else t.claims
+
+
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     "providers_by_city": lambda t, **_: reports.providers_by_city(t.providers),
     "receivers_by_city": lambda t, **_: reports.receivers_by_city(t.receivers),
@@ -36,23 +53,23 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "top_city_by_listings": lambda t, **_: reports.top_city_by_listings(t.food_listings),
     "quantity_by_food_type": lambda t, **_: reports.quantity_by_food_type(t.food_listings),
     "claims_per_food_item": lambda t, **_: reports.claims_per_food_item(
-        t.claims, t.food_listings
+        _claims(t), t.food_listings
     ),
     "top_provider_by_completed_claims": lambda t, **_: reports.top_provider_by_completed_claims(
-        t.claims, t.food_listings, t.providers
+        _claims(t), t.food_listings, t.providers
     ),
     "claim_status_share": lambda t, **_: reports.claim_status_share(t.claims),
     "avg_quantity_per_receiver": lambda t, **_: reports.avg_quantity_per_receiver(
-        t.claims, t.food_listings, t.receivers
+        _claims(t), t.food_listings, t.receivers
     ),
     "top_meal_type_by_claims": lambda t, **_: reports.top_meal_type_by_claims(
-        t.claims, t.food_listings
+        _claims(t), t.food_listings
     ),
     "quantity_per_provider": lambda t, **_: reports.quantity_per_provider(
         t.food_listings, t.providers
     ),
     "top_city_by_claimed_quantity": lambda t, **_: reports.top_city_by_claimed_quantity(
-        t.claims, t.food_listings, t.receivers
+        _claims(t), t.food_listings, t.receivers
     ),
 }
 
@@ -79,10 +96,11 @@ def chart_series(name: str, df: DataFrame) -> DataFrame | None:
 
 def report_chart_series(tables: Tables, city: str | None) -> DataFrame:
     """Chart data of every chartable report, one row per report row."""
+    summed = SummedTables.of(tables)
     parts = [
         series
         for name in REPORTS
-        if (series := chart_series(name, run_report(tables, name, city))) is not None
+        if (series := chart_series(name, run_report(summed, name, city))) is not None
     ]
     out = parts[0]
     for p in parts[1:]:

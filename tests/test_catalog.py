@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import tempfile
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from larder import schemas
 from larder.plans import catalog, jobs
 from larder.sinks.store import TableStore
 from larder.sources.tables import READ_PUBLISHED, Tables
+from tests.compare import assert_same_rows
 from tests.conftest import data_dir
+from tests.test_plans import plan_text
 
 
 def test_run_by_name(spark):
@@ -42,6 +47,57 @@ def test_chart_series_covers_numeric_reports(spark):
     assert series.filter("report = 'quantity_by_food_type'").count() == food
 
 
+def _small_tables(spark):
+    """Made-up tables with repeated and unknown ids, missing values and an odd status."""
+    at = dt.datetime(2025, 3, 30, 12)
+    rows = {
+        "providers": [(1, "Bakery", "Shop", "a", "Oslo", "100"), (1, "Bakery", "Shop", "a", "Oslo", "100"), (2, None, None, None, None, None)],
+        "receivers": [(1, "Haven", "Oslo", "7"), (1, "Haven", "Oslo", "7"), (2, "Hope", None, "8"), (3, None, "Bergen", "9"), (None, "x", "x", "x")],
+        "food_listings": [
+            (1, "soup", 5, 1, "Shop", "Oslo", "Vegan", "Lunch"),
+            (1, "soup", 5, 1, "Shop", "Oslo", "Vegan", "Lunch"),
+            (2, None, None, 2, None, None, None, None),
+            (3, "bread", 7, 9, "Farm", "Bergen", "Vegan", None),
+            (None, "rice", 9, None, "Farm", "Bergen", "Vegan", "Dinner"),
+        ],
+        "claims": [
+            (1, 1, 1, "Completed", at),
+            (1, 1, 1, "Completed", at),
+            (None, 1, 2, "Completed", at),
+            (None, 3, 3, "Completed", at),
+            (2, 2, 2, "Completed", at),
+            (3, 2, 3, None, at),
+            (4, 3, 1, " completed", at),
+            (5, 3, None, "Completed", at),
+            (6, None, 2, "Completed", at),
+            (7, 8, 9, "Pending", at),
+        ],
+    }
+    folder = tempfile.mkdtemp(prefix="larder-sums-")
+    for name, values in rows.items():
+        spark.createDataFrame(values, schemas.TABLES[name]).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return Tables(spark, folder)
+
+
+@pytest.mark.parametrize("stored", ["all", "no claims", "only a claim without listing"])
+def test_reports_on_summed_claims_are_those_on_the_claims(spark, stored):
+    t = _small_tables(spark)
+    if stored != "all":
+        kept = t.claims.filter("Food_ID = 8" if "only" in stored else "false").localCheckpoint()
+        kept.write.mode("overwrite").parquet(os.path.join(t.folder, "claims.parquet"))
+    summed = catalog.SummedTables.of(t)
+    for name in catalog.REPORTS:
+        own, shared = (catalog.run_report(tables, name, "oslo") for tables in (t, summed))
+        assert shared.schema == own.schema, name
+        assert_same_rows([tuple(r) for r in shared.collect()], [tuple(r) for r in own.collect()])
+
+
+def test_charts_share_the_sums_of_claims(spark):
+    plan = plan_text(catalog.report_chart_series(_small_tables(spark), "oslo"))
+    # Only claims by status and by receiver are counted from the claims themselves.
+    assert plan.count("claims.parquet") == 2
+
+
 def test_snapshots_replace_only_their_date(spark):
     folder = data_dir("sf0.001")
     first = dt.date(2025, 7, 1)
@@ -75,8 +131,6 @@ def test_empty_reports_are_published_and_a_failure_changes_nothing(spark, monkey
 
 
 def test_reports_read_the_published_providers(spark):
-    import tempfile
-
     folder = data_dir("odd")
     store = TableStore(spark, tempfile.mkdtemp(prefix="larder-overlay-"))
     t = Tables(spark, folder)
@@ -97,8 +151,6 @@ def test_reports_read_the_published_providers(spark):
 
 
 def test_reports_read_loaded_tables(spark):
-    import tempfile
-
     folder = data_dir("sf0.01")
     previous = spark.conf.get("larder.workspace")
     spark.conf.set("larder.workspace", tempfile.mkdtemp(prefix="larder-loaded-"))
@@ -114,8 +166,6 @@ def test_reports_read_loaded_tables(spark):
 
 
 def test_changes_build_on_published_tables_when_asked(spark):
-    import tempfile
-
     folder = data_dir("sf0.001")
     previous = spark.conf.get("larder.workspace")
     spark.conf.set("larder.workspace", tempfile.mkdtemp(prefix="larder-published-"))
