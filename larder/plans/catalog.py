publish_report_snapshots: sum claims once for all snapshots

Symptom: Each snapshot is a job of its own, so eight scans read all claims, and the same counts by listing were made twice.
Evidence: Over 7,070,000 claims, publish_report_snapshots read 64,058,196 rows and shuffled 309 MB.
Fix: Claims are summed by listing and by receiver before the snapshots are written, and the five reports that join claims with listings start from these sums.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 756 -> 773 s, shuffle 2.73 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 1.63 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 621 -> 654 MB; at 6 GB of input CPU 3621 -> 2928 s, shuffle 20.52 -> 18.42 GB, spill 0.00 -> 0.00 GB, read 18.63 -> 9.74 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 772 -> 822 MB; with hot keys, at 1 GB of input CPU 803 -> 719 s, shuffle 2.48 -> 2.08 GB, spill 0.05 -> 0.07 GB, read 2.95 -> 1.55 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 706 -> 806 MB.

@@ -123,7 +123,8 @@ def publish_report_snapshots(
     date's earlier results whole, and other dates are untouched. Read one with
     :func:`snapshot`.
     """
-    results = {name: run_report(tables, name, city) for name in REPORTS}
+    summed = SummedTables.of(tables)
+    results = {name: run_report(summed, name, city) for name in REPORTS}
     results["headline_metrics"] = metrics.headline_metrics(
         tables.providers, tables.receivers, tables.food_listings
     )

@@ -98,6 +98,19 @@ def test_charts_share_the_sums_of_claims(spark):
     assert plan.count("claims.parquet") == 2
 
 
+def test_snapshots_share_the_sums_of_claims(spark, monkeypatch):
+    t, reading, save_all = _small_tables(spark), set(), TableStore.save_all
+
+    def watch(store, results):
+        reading.update(name.rsplit("/", 1)[1] for name, df in results.items() if "claims.parquet" in plan_text(df))
+        return save_all(store, results)
+
+    monkeypatch.setattr(TableStore, "save_all", watch)
+    counts = {r["report"]: r["rows"] for r in jobs.publish_report_snapshots(spark, t.folder, dt.date(2025, 7, 4)).collect()}
+    assert reading == {"top_receivers_by_claims", "claim_status_share"}
+    assert counts["avg_quantity_per_receiver"] == catalog.run_report(t, "avg_quantity_per_receiver").count()
+
+
 def test_snapshots_replace_only_their_date(spark):
     folder = data_dir("sf0.001")
     first = dt.date(2025, 7, 1)
