@@ -89,12 +89,13 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
     """Rows written by :func:`write_batch_partition` (optionally only from
-    batches before ``before``); empty when nothing was written yet."""
+    batches before ``before``); empty when nothing was written yet, in a way that
+    Spark knows when it plans, so that it reads nothing to join with it."""
     try:
         df = spark.read.schema(f"{schema}, batch bigint").parquet(path)
         df.inputFiles()
     except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, batch bigint")
+        return spark.createDataFrame([], f"{schema}, batch bigint").limit(0)
     if before is not None:
         df = df.filter(F.col("batch") < before)
     return df

@@ -3,6 +3,7 @@ restart after new files arrive resumes without losing or repeating rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,15 +11,17 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from larder import schemas
 from larder.operators import changes, reports
 from larder.plans import jobs
 from larder.sources.tables import Tables
 from larder.streaming import claims as claim_streams
 from larder.streaming import edits as edit_streams
 from larder.streaming import uploads as upload_streams
-from larder.streaming.runtime import stream_root
+from larder.streaming.runtime import read_batches, stream_root
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
+from tests.test_plans import plan_text
 
 SCALE = "odd"
 
@@ -211,6 +214,28 @@ def test_batches_write_sessions_of_their_own_receivers_only(spark):
     assert sorted(receivers.values()) == sorted(p.agg(F.countDistinct("Receiver_ID")).first()[0] for p in parts)
 
 
+def test_latest_sessions_are_found_in_one_pass(spark):
+    # Made-up claims: one receiver comes back late and joins two sessions, one stays in its
+    # batch, and rows repeat or lack a receiver.
+    at = [dt.datetime(2025, 3, 30, 12, minute) for minute in (0, 20, 40)]
+    batches = [[(1, at[0]), (1, at[2]), (2, at[0]), (2, at[0]), (None, at[0])], [(1, at[1]), (None, at[1])], [(None, at[2])]]
+    folder = tempfile.mkdtemp(prefix="larder-late-")
+    for rows in batches:
+        claims = [(k, 1, receiver, None, time) for k, (receiver, time) in enumerate(rows)]
+        spark.createDataFrame(claims, schemas.TABLES["claims"]).coalesce(1).write.mode("append").parquet(f"{folder}/claims.parquet")
+    got = claim_streams.stream_receiver_sessions(spark, folder, files_per_batch=1)
+    assert_same_rows(_rows(got), [(1, at[0], at[2], 3), (2, at[0], at[0], 2)])
+    assert plan_text(got).count("Location: ") == 1
+
+
+def test_nothing_is_read_to_join_with_no_earlier_batches(spark):
+    earlier = read_batches(spark, f"{tempfile.mkdtemp(prefix='larder-none-')}/sums", "Receiver_ID bigint")
+    claims = Tables(spark, data_dir(SCALE)).claims.select("Receiver_ID").distinct()
+    joined = earlier.join(claims, "Receiver_ID", "left_semi")
+    assert joined.columns == ["Receiver_ID", "batch"] and joined.count() == 0
+    assert "claims.parquet" not in plan_text(joined)
+
+
 def test_a_batch_that_runs_again_changes_nothing(spark):
     edits = Tables(spark, data_dir(SCALE)).provider_edits
     once = changes.compact_changes(edits)
